@@ -14,9 +14,14 @@ ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 MISSING_TEXTS = ("null", "n/a")
 
 
+# Characters removed around fields: space, tab, line feed, carriage return,
+# vertical tab and form feed.
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+
+
 def strip_space(text: Column) -> Column:
     """Remove leading and trailing white space, carriage returns included."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def unquote(text: Column) -> Column:
@@ -56,4 +61,8 @@ def to_iso_date(text: Column) -> Column:
 
 def is_missing_text(text: Column) -> Column:
     """True for an empty field or one holding ``null`` or ``n/a`` in any case."""
-    return text.isNull() | (text == "") | F.lower(text).isin(*MISSING_TEXTS)
+    lowered = F.lower(text)
+    missing = text.isNull() | (text == "")
+    for word in MISSING_TEXTS:
+        missing = missing | (lowered == word)
+    return missing

@@ -35,47 +35,53 @@ LINE_REASONS = ("field_count", "missing_value", "bad_date", "bad_number")
 
 
 def parse_landing_lines(lines: DataFrame) -> DataFrame:
-    """Classifies every line: ``skip``, a typed bar, or a ``reason``."""
+    """Classifies every line: ``skip``, a typed bar, or a ``reason``.
+
+    Built in stages (fields, field texts, typed values, verdict) so that each
+    field is split, trimmed and parsed once per line, and the verdict's
+    checks read typed columns only.
+    """
     text = strip_space(F.col("line"))
-    fields = F.transform(F.split(F.col("line"), ",", -1), lambda f: unquote(strip_space(f)))
-    in_store = F.col("file_path").startswith(STORE_PREFIX)
-    staged = lines.select(
+    split = lines.select(
         "file_path", "line_no",
-        in_store.alias("in_store"),
-        fields.alias("f"),
+        F.col("file_path").startswith(STORE_PREFIX).alias("in_store"),
         ((text == "") | text.startswith("#")).alias("blank"),
+        F.transform(F.transform(F.split(F.col("line"), ",", -1), strip_space), unquote).alias("f"),
     )
     f = F.col("f")
-    header = f[0].isin("Symbol", "Date")
-    width = F.when(F.col("in_store"), F.lit(6)).otherwise(F.lit(7))
     offset = F.when(F.col("in_store"), F.lit(0)).otherwise(F.lit(1))
-    symbol = F.when(
-        F.col("in_store"), F.regexp_extract(F.col("file_path"), STORE_SYMBOL_PATTERN, 1)
-    ).otherwise(f[0])
-
-    def field(i: int) -> Column:
-        return F.get(f, offset + i)
-
-    date_text, volume_text = field(0), field(5)
-    prices = [to_double(field(i)) for i in range(1, 5)]
-    volume = to_whole_number(volume_text)
-    day = to_iso_date(date_text)
-    missing = is_missing_text(symbol) | F.exists(f, is_missing_text)
+    texts = split.select(
+        "file_path", "line_no", "blank",
+        f[0].isin("Symbol", "Date").alias("header"),
+        (F.size(f) != F.when(F.col("in_store"), F.lit(6)).otherwise(F.lit(7))).alias("wrong_width"),
+        F.when(F.col("in_store"), F.regexp_extract(F.col("file_path"), STORE_SYMBOL_PATTERN, 1))
+        .otherwise(f[0]).alias("symbol"),
+        F.exists(f, is_missing_text).alias("has_missing"),
+        *[F.get(f, offset + i).alias(f"t{i}") for i in range(6)],
+    )
+    typed = texts.select(
+        "file_path", "line_no", "blank", "header", "wrong_width", "symbol",
+        (F.col("has_missing") | is_missing_text(F.col("symbol"))).alias("has_missing"),
+        to_iso_date(F.col("t0")).alias("trade_date"),
+        to_double(F.col("t1")).alias("open"),
+        to_double(F.col("t2")).alias("high"),
+        to_double(F.col("t3")).alias("low"),
+        to_double(F.col("t4")).alias("close"),
+        to_whole_number(F.col("t5")).alias("volume"),
+    )
+    numbers_ok = F.col("open").isNotNull() & F.col("high").isNotNull() & F.col("low").isNotNull() \
+        & F.col("close").isNotNull() & F.col("volume").isNotNull()
     reason = (
-        F.when(F.size(f) != width, F.lit("field_count"))
-        .when(missing, F.lit("missing_value"))
-        .when(day.isNull(), F.lit("bad_date"))
-        .when(F.exists(F.array(*prices, volume.cast("double")), lambda x: x.isNull()), F.lit("bad_number"))
+        F.when(F.col("wrong_width"), F.lit("field_count"))
+        .when(F.col("has_missing"), F.lit("missing_value"))
+        .when(F.col("trade_date").isNull(), F.lit("bad_date"))
+        .when(~numbers_ok, F.lit("bad_number"))
     )
-    return staged.select(
+    return typed.select(
         "file_path", "line_no",
-        (F.col("blank") | header).alias("skip"),
+        (F.col("blank") | F.col("header")).alias("skip"),
         reason.alias("reason"),
-        symbol.alias("symbol"),
-        day.alias("trade_date"),
-        prices[0].alias("open"), prices[1].alias("high"),
-        prices[2].alias("low"), prices[3].alias("close"),
-        volume.alias("volume"),
+        "symbol", "trade_date", "open", "high", "low", "close", "volume",
     )
 
 
