@@ -82,21 +82,34 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         "fetch_id", "requested_symbol", *carry, reason.alias("reason"),
         symbol.alias("symbol"), series.alias("series"),
     )
-    entries = classified.select(
-        "fetch_id", "requested_symbol", *carry, "reason", "symbol",
-        F.explode_outer(F.when(F.col("reason").isNull(), F.col("series"))).alias("date_key", "entry"),
+    # Each series entry is typed inside the generator's input, so filters on
+    # the typed columns cannot be pushed below it and re-run the extraction.
+    def texts(entry):
+        return F.struct(
+            entry["key"].alias("date_key"),
+            *[F.try_variant_get(entry["value"], _path(k), "string").alias(f"t{i}") for i, k in enumerate(FIELD_KEYS)],
+        )
+
+    def typed(t):
+        return F.struct(
+            t["date_key"].alias("date_key"),
+            to_iso_date(t["date_key"]).alias("trade_date"),
+            to_double(t["t0"]).alias("open"),
+            to_double(t["t1"]).alias("high"),
+            to_double(t["t2"]).alias("low"),
+            to_double(t["t3"]).alias("close"),
+            to_whole_number(t["t4"]).alias("volume"),
+        )
+
+    good_series = F.when(F.col("reason").isNull(), F.col("series"))
+    parsed_entries = F.transform(F.transform(F.map_entries(good_series), texts), typed)
+    bars = classified.select(
+        "fetch_id", "requested_symbol", *carry, "reason", "symbol", F.inline_outer(parsed_entries),
     )
-    texts = [F.try_variant_get(F.col("entry"), _path(k), "string") for k in FIELD_KEYS]
-    bars = entries.select(
-        "fetch_id", "requested_symbol", *carry, "reason", "symbol", "date_key",
-        to_iso_date(F.col("date_key")).alias("trade_date"),
-        to_double(texts[0]).alias("open"),
-        to_double(texts[1]).alias("high"),
-        to_double(texts[2]).alias("low"),
-        to_double(texts[3]).alias("close"),
-        to_whole_number(texts[4]).alias("volume"),
-    )
-    ok = F.col("reason").isNull()
+    # Only entries of good payloads carry values, so validity needs no look at
+    # ``reason``; a filter on it would be pushed below the generator and
+    # parse every body a second time.
+    ok = F.lit(True)
     for c in ("trade_date", "open", "high", "low", "close", "volume"):
         ok = ok & F.col(c).isNotNull()
     return bars.withColumn("bar_ok", ok)
