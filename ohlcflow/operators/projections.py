@@ -85,3 +85,9 @@ def feature_vectors(bars: DataFrame, columns: Sequence[str] = ("open", "high", "
         F.col("trade_date").alias("Date"),
         F.array(*[F.col(c).cast("double") for c in columns]).alias("features"),
     )
+
+
+def with_run_date(df: DataFrame, day=None, name: str = "run_date") -> DataFrame:
+    """Adds the day being loaded as ``yyyy-MM-dd`` text; the session's current date when ``day`` is None."""
+    value = F.lit(day).cast("date") if day is not None else F.current_date()
+    return df.withColumn(name, F.date_format(value, "yyyy-MM-dd"))

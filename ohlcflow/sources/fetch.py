@@ -10,6 +10,7 @@ any credential itself: no key ever enters a column, a plan or a log.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import time
 import urllib.error
 import urllib.parse
@@ -73,27 +74,31 @@ class HttpTransport:
 
 
 class FileTransport:
-    """Serves recorded responses from files, for offline runs and tests.
+    """Serves recorded responses from a folder, for offline runs and tests.
 
-    A response for symbol ``s`` lives in ``<root>/<hex of s's UTF-8>.json``;
-    a missing file answers 404.
+    The response for symbol ``s`` is the text of the file in
+    ``<root>/key=<hex of s's UTF-8 bytes>/`` (the layout Spark's text writer
+    leaves when partitioning by ``key``), without its final line break; a
+    missing folder answers 404. ``root`` must be readable from every executor.
     """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
     @staticmethod
-    def file_name(symbol: str) -> str:
-        return symbol.encode("utf-8").hex() + ".json"
+    def key(symbol: str) -> str:
+        return symbol.encode("utf-8").hex()
 
     def __call__(self, url: str) -> tuple[int, str]:
-        query = urllib.parse.parse_qs(urllib.parse.urlsplit(url).query)
+        query = urllib.parse.parse_qs(urllib.parse.urlsplit(url).query, keep_blank_values=True)
         symbol = query.get("symbol", [""])[0]
-        try:
-            with open(f"{self.root}/{self.file_name(symbol)}", encoding="utf-8") as fh:
-                return 200, fh.read()
-        except FileNotFoundError:
+        folder = os.path.join(self.root, f"key={self.key(symbol)}")
+        if not os.path.isdir(folder):
             return 404, '{"Error Message": "unknown symbol"}'
+        parts = sorted(f for f in os.listdir(folder) if not f.startswith((".", "_")))
+        with open(os.path.join(folder, parts[0]), encoding="utf-8") as fh:
+            text = fh.read()
+        return 200, text[:-1] if text.endswith("\n") else text
 
 
 def fetch_payloads(requests: DataFrame, transport: Transport, concurrency: int = 4) -> DataFrame:

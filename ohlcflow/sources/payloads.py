@@ -186,3 +186,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line")
     )
+
+
+def unwrap_payloads(payloads: DataFrame) -> DataFrame:
+    """Replaces ``body`` by the JSON object it holds, decoding bodies saved as a JSON string.
+
+    Bodies that are not one JSON document become NULL.
+    """
+    return payloads.withColumn("body", F.to_json(unwrap_document(F.col("body"))))
