@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ohlcflow.functions.prices import intraday_range
-from ohlcflow.functions.stats import pearson, self_pearson
+from ohlcflow.functions.stats import pearson
 from ohlcflow.functions.text import strip_space
 
 # Bar columns in correlation output, spelled as reports show them.
@@ -74,12 +74,34 @@ def sector_volume_trend(bars: DataFrame, tickers: DataFrame) -> DataFrame:
     )
 
 
-def _matrix_rows(pairs: dict[tuple[str, str], object]) -> object:
-    return F.array(
-        *[
-            F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), expr.alias("corr"))
-            for (x, y), expr in pairs.items()
-        ]
+def pairwise_pearson(df: DataFrame, by: Sequence[str], cells: Sequence[tuple[str, Column, str, Column]]) -> DataFrame:
+    """Pearson correlation of many column pairs per group: ``(<by>, x, y, corr)``.
+
+    Each row is unpivoted into one ``(x, y, x value, y value)`` cell per pair
+    and a single small aggregation (three covariances on the same rows) runs
+    per group and pair, instead of one very wide aggregation. Partial
+    aggregation leaves one row per group, pair and task for the shuffle.
+    Values count where both sides are present; NULL when fewer than two such
+    rows or when a side is constant. A series against an identical series
+    gives exactly 1, because all three covariances then run the same
+    arithmetic.
+    """
+    unpivoted = df.select(
+        *by,
+        F.inline(F.array(*[
+            F.struct(F.lit(nx).alias("x"), F.lit(ny).alias("y"),
+                     cx.cast("double").alias("xv"), cy.cast("double").alias("yv"))
+            for nx, cx, ny, cy in cells
+        ])),
+    )
+    both = F.col("xv").isNotNull() & F.col("yv").isNotNull()
+    xs, ys = F.when(both, F.col("xv")), F.when(both, F.col("yv"))
+    stats = unpivoted.groupBy(*by, "x", "y").agg(
+        F.covar_samp(xs, ys).alias("cxy"), F.covar_samp(xs, xs).alias("cxx"), F.covar_samp(ys, ys).alias("cyy")
+    )
+    r = F.try_divide(F.col("cxy"), F.sqrt(F.col("cxx") * F.col("cyy")))
+    return stats.select(
+        *by, "x", "y", F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("corr")
     )
 
 
@@ -87,40 +109,27 @@ def correlation_matrix(bars: DataFrame, columns: Sequence[str] = CORRELATION_COL
                        by: Sequence[str] = ("symbol",)) -> DataFrame:
     """Pearson correlation matrix of each group's columns as long rows ``(<by>, x, y, corr)``.
 
-    Each pair is computed once in a single aggregation over the group's
-    rows where both values are present; the matrix is symmetric by
-    construction and its diagonal is 1 or NULL.
+    Each unordered pair is computed once and mirrored, so the matrix is
+    exactly symmetric; the diagonal is 1 or NULL.
     """
-    aggs = {}
-    for i, x in enumerate(columns):
-        for y in columns[i:]:
-            if x == y:
-                both = F.col(x)
-                aggs[(x, y)] = self_pearson(both).alias(f"c_{x}_{y}")
-            else:
-                aggs[(x, y)] = pearson(F.col(x), F.col(y)).alias(f"c_{x}_{y}")
-    stats = bars.groupBy(*by).agg(*aggs.values())
-    cells = {}
-    for x in columns:
-        for y in columns:
-            key = (x, y) if (x, y) in aggs else (y, x)
-            cells[(x, y)] = F.col(f"c_{key[0]}_{key[1]}")
-    return stats.select(*by, F.inline(_matrix_rows(cells)))
+    half = [(x, F.col(x), y, F.col(y)) for i, x in enumerate(columns) for y in columns[i:]]
+    upper = pairwise_pearson(bars, by, half)
+    lower = upper.where(F.col("x") != F.col("y")).select(
+        *by, F.col("y").alias("x"), F.col("x").alias("y"), "corr"
+    )
+    return upper.unionByName(lower)
 
 
 def cross_correlation(pairs: DataFrame, columns: Sequence[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Pearson correlation of every ``a_<x>`` against every ``b_<y>`` over aligned pairs.
 
-    ``pairs`` comes from :func:`ohlcflow.operators.joins.align_pair`. One
-    global aggregation computes all cells; output is ``(x, y, corr)``.
+    ``pairs`` comes from :func:`ohlcflow.operators.joins.align_pair`; output is
+    ``(x, y, corr)``, all 25 cells even when undefined.
     """
-    cells = {
-        (x, y): pearson(F.col(f"a_{x.lower()}"), F.col(f"b_{y.lower()}"))
-        for x in columns
-        for y in columns
-    }
-    stats = pairs.agg(*[e.alias(f"c_{x}_{y}") for (x, y), e in cells.items()])
-    return stats.select(F.inline(_matrix_rows({k: F.col(f"c_{k[0]}_{k[1]}") for k in cells})))
+    cells = [(x, F.col(f"a_{x.lower()}"), y, F.col(f"b_{y.lower()}")) for x in columns for y in columns]
+    found = pairwise_pearson(pairs, [], cells)
+    grid = pairs.sparkSession.createDataFrame([(x, y) for x in columns for y in columns], "x STRING, y STRING")
+    return grid.join(found, ["x", "y"], "left")
 
 
 def daily_closes(bars: DataFrame) -> DataFrame:

@@ -50,6 +50,20 @@ def new_keys_only(bars: DataFrame, stored: DataFrame) -> DataFrame:
     return bars.join(stored.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti")
 
 
+def symbols_in(bars: DataFrame) -> list[str]:
+    """The distinct symbols of a batch of new bars.
+
+    A batch names at most the ticker universe, so the list is small; it
+    lets the store scan open only those symbols' folders.
+    """
+    return sorted(r[0] for r in bars.select("symbol").distinct().collect())
+
+
+def stored_keys_for(spark: SparkSession, store: str, bars: DataFrame) -> DataFrame:
+    """Stored keys of the symbols present in ``bars``, read from their folders only."""
+    return read_store(spark, store, symbols_in(bars)).select(*KEY_COLUMNS)
+
+
 def full_history_load(payloads: DataFrame, store: str, quarantine: str, work: str) -> DataFrame:
     """Loads every payload's whole history, replacing only the symbols that arrive.
 
@@ -61,8 +75,7 @@ def full_history_load(payloads: DataFrame, store: str, quarantine: str, work: st
     payload_rejects(parsed, keep=("run_date",)).write.mode("append").parquet(quarantine)
     loaded = latest_versions(payload_bars(parsed, keep=("fetched_at",)))
     replace_symbols(loaded, store)
-    symbols = payload_bars(parsed).select("symbol").distinct()
-    return read_store(parsed.sparkSession, store).join(symbols, "symbol", "left_semi")
+    return read_store(parsed.sparkSession, store, symbols_in(payload_bars(parsed)))
 
 
 def history_bars(payloads: DataFrame) -> DataFrame:
@@ -92,7 +105,9 @@ def daily_load(payloads: DataFrame, store: str, quarantine: str, work: str,
         return spark.createDataFrame([], read_store(spark, store).schema)
     parsed = _stage_parsed(payloads.where(F.col("run_date") == F.lit(day)), work)
     payload_rejects(parsed, keep=("run_date",)).write.mode("append").parquet(quarantine)
-    fresh = new_keys_only(daily_candidates(parsed), read_store(spark, store))
+    candidates = daily_candidates(parsed)
+    stored = stored_keys_for(spark, store, candidates).where(F.col("trade_date") == F.lit(day))
+    fresh = new_keys_only(candidates, stored)
     appended = stage(fresh.select(*BAR_COLUMNS), f"{work}/appended")
     append_store(appended, store)
     return appended
@@ -125,7 +140,9 @@ def backfill(payloads: DataFrame, store: str, quarantine: str, work: str, progre
         todays = payloads.where(F.col("run_date").isin(batch))
         parsed = _stage_parsed(todays, batch_dir)
         payload_rejects(parsed, keep=("run_date",)).write.mode("append").parquet(quarantine)
-        fresh = new_keys_only(daily_candidates(parsed), read_store(spark, store))
+        candidates = daily_candidates(parsed)
+        stored = stored_keys_for(spark, store, candidates).where(F.col("trade_date").isin(batch))
+        fresh = new_keys_only(candidates, stored)
         rows = stage(fresh.select(*BAR_COLUMNS), f"{batch_dir}/appended")
         append_store(rows, store)
         spark.createDataFrame([(d,) for d in batch], "run_date DATE").write.mode("append").parquet(progress)
@@ -147,7 +164,8 @@ def landing_import(lines: DataFrame, store: str, quarantine: str, work: str) ->
     spark = lines.sparkSession
     parsed = stage(parse_landing_lines(lines), f"{work}/parsed")
     landing_rejects(parsed).write.mode("append").parquet(quarantine)
-    fresh = new_keys_only(first_landed(landing_bars(parsed)), read_store(spark, store))
+    candidates = first_landed(landing_bars(parsed))
+    fresh = new_keys_only(candidates, stored_keys_for(spark, store, candidates))
     appended = stage(fresh.select(*BAR_COLUMNS), f"{work}/appended")
     append_store(appended, store)
     return appended

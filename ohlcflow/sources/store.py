@@ -15,19 +15,22 @@ from pyspark.sql.types import StructType
 from ohlcflow.schema import BAR_COLUMNS, STORE_FILE_SCHEMA
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
+def read_store(spark: SparkSession, path: str, symbols: Sequence[str] | None = None) -> DataFrame:
     """Scan the symbol-partitioned store, recovering ``symbol`` from folder names.
 
-    A filter on ``symbol`` prunes folders (``PartitionFilters``) before any
-    file is opened.
+    With ``symbols``, only those symbols' folders are listed and read
+    (``PartitionFilters``); any filter on ``symbol`` prunes the same way.
     """
-    return (
+    df = (
         spark.read.schema(STORE_FILE_SCHEMA)
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .csv(path)
         .select(*BAR_COLUMNS)
     )
+    if symbols is not None:
+        df = df.where(df["symbol"].isin(list(symbols)))
+    return df
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql.utils import AnalysisException
 from ohlcflow.operators.aggregations import volume_trend
 from ohlcflow.operators.topk import latest
 from ohlcflow.operators.watchlist import default_watchlist, listed_ranks
-from ohlcflow.plans.loads import new_keys_only
+from ohlcflow.plans.loads import new_keys_only, stored_keys_for
 from ohlcflow.plans.reports import report_order, report_rows
 from ohlcflow.schema import BAR_COLUMNS, LANDING_LINE_SCHEMA, PAYLOAD_SCHEMA, REPORT_COLUMNS
 from ohlcflow.sinks.store import append_store
@@ -180,12 +180,19 @@ class StoreIngest:
         if logged is None:
             bars, rejects = self.candidates(batch)
             rejects.write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch_id}")
-            fresh = new_keys_only(bars, read_store(spark, self.store)).select(*BAR_COLUMNS)
+            staged = f"{self.work}/candidates/{batch_id}-{uuid.uuid4().hex[:8]}"
+            bars.select(*BAR_COLUMNS).write.parquet(staged)
+            bars = spark.read.parquet(staged)
+            fresh = new_keys_only(bars, stored_keys_for(spark, self.store, bars))
             fresh.write.mode("overwrite").parquet(self.batch_log(batch_id))
-            logged = spark.read.parquet(self.batch_log(batch_id))
-        pending_path = f"{self.work}/pending/{batch_id}-{uuid.uuid4().hex[:8]}"
-        new_keys_only(logged, read_store(spark, self.store)).write.parquet(pending_path)
-        append_store(spark.read.parquet(pending_path), self.store)
+            pending = spark.read.parquet(self.batch_log(batch_id))
+        else:
+            # A retried batch: append only what the earlier attempt did not.
+            pending_path = f"{self.work}/pending/{batch_id}-{uuid.uuid4().hex[:8]}"
+            new_keys_only(logged, stored_keys_for(spark, self.store, logged)).write.parquet(pending_path)
+            pending = spark.read.parquet(pending_path)
+        append_store(pending, self.store)
+        logged = spark.read.parquet(self.batch_log(batch_id))
         for view in self.views:
             view.advance(spark, batch_id, logged)
 
