@@ -185,3 +185,73 @@ def run_widest_range_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_intraday_range_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of each symbol's intraday range."""
     return agg.range_quantiles(tables.bar_store(spark, data_dir))
+
+
+CLOSE_TO_CLOSE_RETURN_SQL = """
+WITH daily AS (
+  SELECT symbol, trade_date, avg(close) AS close FROM bar_store
+  WHERE close IS NOT NULL GROUP BY symbol, trade_date
+), paired AS (
+  SELECT symbol, trade_date, close,
+         lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev_close
+  FROM daily
+)
+SELECT symbol AS Symbol, trade_date AS Date, close AS Close, prev_close AS PrevClose,
+       CASE WHEN prev_close <> 0 THEN (close - prev_close) / prev_close * 100 END AS ReturnPct
+FROM paired
+"""
+
+ROLLING_VOLATILITY_20_SQL = f"""
+SELECT Symbol, Date,
+       stddev_samp(ReturnPct) OVER w AS volatility_20,
+       count(ReturnPct) OVER w AS n_returns
+FROM ({CLOSE_TO_CLOSE_RETURN_SQL})
+WINDOW w AS (PARTITION BY Symbol ORDER BY Date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+
+def close_to_close_returns(bars: DataFrame) -> DataFrame:
+    """Each symbol's daily close against its previous stored day, in percent.
+
+    ``(Symbol, Date, Close, PrevClose, ReturnPct)``: the day's close is the
+    mean of its non-NULL stored closes; days without a close are left out;
+    the first day and a zero previous close give NULL. This is the daily
+    return proper, unlike the intraday range reported as ``daily_return``.
+    Bars are reduced to one row per symbol-day before the window.
+    """
+    from pyspark.sql import Window
+
+    daily = agg.daily_closes(bars)
+    prev = F.lag("close").over(Window.partitionBy("symbol").orderBy("trade_date"))
+    paired = daily.select("symbol", "trade_date", "close", prev.alias("prev_close"))
+    return paired.select(
+        F.col("symbol").alias("Symbol"), F.col("trade_date").alias("Date"),
+        F.col("close").alias("Close"), F.col("prev_close").alias("PrevClose"),
+        (F.try_divide(F.col("close") - F.col("prev_close"), F.col("prev_close")) * F.lit(100.0)).alias("ReturnPct"),
+    )
+
+
+def rolling_volatility(bars: DataFrame, n: int = 20) -> DataFrame:
+    """Sample deviation of the close-to-close return over each symbol's last ``n`` trading days.
+
+    ``(Symbol, Date, volatility_<n>, n_returns)``; NULL with fewer than two returns.
+    """
+    from pyspark.sql import Window
+
+    frame = Window.partitionBy("Symbol").orderBy("Date").rowsBetween(-(n - 1), 0)
+    returns = close_to_close_returns(bars)
+    return returns.select(
+        "Symbol", "Date",
+        F.stddev_samp("ReturnPct").over(frame).alias(f"volatility_{n}"),
+        F.count("ReturnPct").over(frame).alias("n_returns"),
+    )
+
+
+def run_close_to_close_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily close-to-close return of every stored symbol."""
+    return close_to_close_returns(tables.bar_store(spark, data_dir))
+
+
+def run_rolling_volatility_20(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty-day rolling deviation of close-to-close returns per symbol."""
+    return rolling_volatility(tables.bar_store(spark, data_dir), 20)

@@ -21,6 +21,8 @@ CASES = [
     (analytics.run_moving_averages_50_200, analytics.MOVING_AVERAGES_SQL),
     (analytics.run_sector_volume_trend, analytics.SECTOR_VOLUME_TREND_SQL),
     (analytics.run_widest_range_per_day, analytics.WIDEST_RANGE_PER_DAY_SQL),
+    (analytics.run_close_to_close_return, analytics.CLOSE_TO_CLOSE_RETURN_SQL),
+    (analytics.run_rolling_volatility_20, analytics.ROLLING_VOLATILITY_20_SQL),
     (audits.run_store_duplicate_audit, audits.STORE_DUPLICATE_AUDIT_SQL),
     (audits.run_symbol_history_summary, audits.SYMBOL_HISTORY_SUMMARY_SQL),
     (audits.run_ohlc_consistency_check, audits.OHLC_CONSISTENCY_CHECK_SQL),
