@@ -81,3 +81,34 @@ def read_payload_documents(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("document STRING, symbol STRING").text(path, wholetext=True).select(
         "symbol", "document"
     )
+
+
+def conform_bars(df: DataFrame) -> DataFrame:
+    """Imposes the bar schema on a frame of bar-like columns.
+
+    Accepts the store's names or the capitalised export names in any case
+    (``Symbol``/``symbol``, ``Date``/``trade_date``, ``Open`` .. ``Volume``),
+    typed or as text. Dates parse from ``yyyy-MM-dd``; prices become doubles;
+    volume must be a whole number however written (``445.0`` -> 445). Values
+    that do not parse become NULL.
+    """
+    from pyspark.sql import functions as F
+
+    from ohlcflow.functions.text import strip_space, to_double, to_iso_date, to_whole_number
+
+    names = {c.lower(): c for c in df.columns}
+    date_name = names.get("trade_date") or names.get("date")
+
+    def text(name: str):
+        return strip_space(F.col(names[name]).cast("string"))
+
+    if dict(df.dtypes)[date_name] == "date":
+        day = F.col(date_name)
+    else:
+        day = to_iso_date(strip_space(F.col(date_name).cast("string")))
+    return df.select(
+        F.col(names["symbol"]).cast("string").alias("symbol"),
+        day.alias("trade_date"),
+        *[to_double(text(c)).alias(c) for c in ("open", "high", "low", "close")],
+        to_whole_number(text("volume")).alias("volume"),
+    )

@@ -68,3 +68,18 @@ def test_headerless_csv(spark, tmp_path):
     path.write_text("AAA.X,2024-01-02,1,2,1,2,10\nB&B.X,2024-01-02,3,4,3,4,20\n")
     df = read_headerless_csv(spark, str(path), ["Symbol", "Date", "Open", "High", "Low", "Close", "Volume"])
     assert df.count() == 2 and df.columns[0] == "Symbol"
+
+
+def test_conform_bars_types_text_columns(spark):
+    from ohlcflow.schema import BAR_SCHEMA
+    from ohlcflow.sources.store import conform_bars
+
+    # Made-up export rows written as text.
+    rows = [("AAA.X", "2024-01-02", "10", "12.5", "8", "11", "445.0"),
+            ("0500", "2024-02-30", "x", "1", "1", "1", "4.1169394E7")]
+    df = spark.createDataFrame(rows, "Symbol STRING, Date STRING, Open STRING, High STRING, Low STRING, Close STRING, Volume STRING")
+    out = conform_bars(df)
+    assert out.schema == BAR_SCHEMA
+    got = {r.symbol: r for r in out.collect()}
+    assert got["AAA.X"].volume == 445 and got["AAA.X"].high == 12.5
+    assert got["0500"].trade_date is None and got["0500"].open is None and got["0500"].volume == 41169394
