@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import sys
 import time
 import urllib.error
 import urllib.parse
@@ -18,6 +19,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,6 +112,10 @@ def fetch_payloads(requests: DataFrame, transport: Transport, concurrency: int =
     does not change what was loaded.
     """
 
+    # Ship this module's code with the task, so executors need not have the
+    # package installed to run the built-in transports.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
