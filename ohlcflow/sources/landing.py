@@ -37,8 +37,8 @@ LINE_REASONS = ("field_count", "missing_value", "bad_date", "bad_number")
 def parse_landing_lines(lines: DataFrame) -> DataFrame:
     """Classifies every line: ``skip``, a typed bar, or a ``reason``.
 
-    Built in stages (fields, field texts, typed values, verdict) so that each
-    field is split, trimmed and parsed once per line, and the verdict's
+    Built in stages (fields, field texts, typed values, classification) so that each
+    field is split, trimmed and parsed once per line, and the classification's
     checks read typed columns only.
     """
     text = strip_space(F.col("line"))
