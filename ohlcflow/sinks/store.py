@@ -13,13 +13,14 @@ from ohlcflow.schema import BAR_COLUMNS
 
 
 def _store_layout(bars: DataFrame) -> DataFrame:
-    """Range-partitions bars by symbol and date before a partitioned write.
+    """Rebalances bars by symbol before a partitioned write.
 
-    Each symbol lands in few, contiguous tasks, so it gets few files, while a
-    symbol holding a large share of all rows is still split by date across
-    tasks rather than landing in one.
+    Rows are hash-distributed by symbol so each symbol gets few files; with
+    adaptive execution the rebalance also splits a symbol holding a large
+    share of all rows over several tasks and merges small partitions, so no
+    task gets a skewed share and no extra sampling pass runs.
     """
-    return bars.select(*BAR_COLUMNS).repartitionByRange("symbol", "trade_date")
+    return bars.select(*BAR_COLUMNS).hint("rebalance", "symbol")
 
 
 def _write_store(bars: DataFrame, path: str, mode: str, overwrite_mode: str = "static") -> None:
