@@ -23,30 +23,26 @@ def _store_layout(bars: DataFrame) -> DataFrame:
     return bars.select(*BAR_COLUMNS).hint("rebalance", "symbol")
 
 
-def _write_store(bars: DataFrame, path: str, mode: str, overwrite_mode: str = "static") -> None:
-    (
-        _store_layout(bars)
-        .write.mode(mode)
-        .option("header", True)
-        .option("partitionOverwriteMode", overwrite_mode)
-        .partitionBy("symbol")
-        .csv(path)
-    )
+def _write_store(bars: DataFrame, path: str, mode: str, overwrite_mode: str = "static", fmt: str = "csv") -> None:
+    writer = _store_layout(bars).write.mode(mode).option("partitionOverwriteMode", overwrite_mode)
+    if fmt == "csv":
+        writer = writer.option("header", True)
+    writer.partitionBy("symbol").format(fmt).save(path)
 
 
-def overwrite_store(bars: DataFrame, path: str) -> None:
+def overwrite_store(bars: DataFrame, path: str, fmt: str = "csv") -> None:
     """Replaces the whole store with ``bars``; symbols absent from ``bars`` disappear."""
-    _write_store(bars, path, "overwrite", "static")
+    _write_store(bars, path, "overwrite", "static", fmt)
 
 
-def replace_symbols(bars: DataFrame, path: str) -> None:
+def replace_symbols(bars: DataFrame, path: str, fmt: str = "csv") -> None:
     """Replaces only the folders of symbols present in ``bars``; other symbols stay."""
-    _write_store(bars, path, "overwrite", "dynamic")
+    _write_store(bars, path, "overwrite", "dynamic", fmt)
 
 
-def append_store(bars: DataFrame, path: str) -> None:
+def append_store(bars: DataFrame, path: str, fmt: str = "csv") -> None:
     """Adds ``bars`` to the store as new files; existing rows, repeats included, stay."""
-    _write_store(bars, path, "append")
+    _write_store(bars, path, "append", fmt=fmt)
 
 
 def overwrite_csv(df: DataFrame, path: str) -> None:

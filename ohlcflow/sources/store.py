@@ -15,19 +15,19 @@ from pyspark.sql.types import StructType
 from ohlcflow.schema import BAR_COLUMNS, STORE_FILE_SCHEMA
 
 
-def read_store(spark: SparkSession, path: str, symbols: Sequence[str] | None = None) -> DataFrame:
+def read_store(spark: SparkSession, path: str, symbols: Sequence[str] | None = None,
+               fmt: str = "csv") -> DataFrame:
     """Scan the symbol-partitioned store, recovering ``symbol`` from folder names.
 
     With ``symbols``, only those symbols' folders are listed and read
     (``PartitionFilters``); any filter on ``symbol`` prunes the same way.
+    ``fmt="parquet"`` reads a store written as Parquet, which adds column
+    pruning, pushed-down filters and vectorised reads.
     """
-    df = (
-        spark.read.schema(STORE_FILE_SCHEMA)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-        .select(*BAR_COLUMNS)
-    )
+    reader = spark.read.schema(STORE_FILE_SCHEMA)
+    if fmt == "csv":
+        reader = reader.option("header", True).option("mode", "PERMISSIVE")
+    df = reader.format(fmt).load(path).select(*BAR_COLUMNS)
     if symbols is not None:
         df = df.where(df["symbol"].isin(list(symbols)))
     return df

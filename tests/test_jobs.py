@@ -165,3 +165,12 @@ def test_refresh_publishes_same_rows_twice(spark, small_dir, tmp_path):
     two = sorted(map(tuple, refresh_and_publish(payloads, lists, store, target, str(tmp_path / "w2")).collect()))
     assert one == two
     assert one == sorted(map(tuple, profit_loss_report(read_store(spark, store), lists).collect()))
+
+
+def test_parquet_store_round_trip(spark, odd_bars, tmp_path):
+    path = str(tmp_path / "pq")
+    overwrite_store(odd_bars, path, fmt="parquet")
+    back = read_store(spark, path, fmt="parquet")
+    assert rows_of(back) == rows_of(odd_bars)
+    plan = back.where("volume > 1").select("symbol", "volume")._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(volume), GreaterThan(volume,1)]" in plan
