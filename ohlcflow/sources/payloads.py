@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ohlcflow.functions.text import to_double, to_iso_date, to_whole_number
+from ohlcflow.functions.text import strip_space, to_double, to_iso_date, to_whole_number
 
 # Keys of the quote service's daily time-series document.
 META_KEY = "Meta Data"
@@ -36,7 +36,7 @@ def single_document(text: Column) -> Column:
     JSON lines, trailing junk and empty text, which a plain parse would
     silently cut at the first value.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), strip_space(text), F.lit("]")))
     items = F.try_variant_get(wrapped, "$", "array<variant>")
     return F.when(F.size(items) == 1, items[0])
 
