@@ -46,8 +46,13 @@ def _stage_parsed(payloads: DataFrame, work: str) -> DataFrame:
 
 
 def new_keys_only(bars: DataFrame, stored: DataFrame) -> DataFrame:
-    """Bars whose ``(symbol, trade_date)`` the store does not hold yet (a left anti-join)."""
-    return bars.join(stored.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti")
+    """Bars whose ``(symbol, trade_date)`` the store does not hold yet (a left anti-join).
+
+    Stored keys are made distinct first; the partial aggregation collapses a
+    day stored many times before the shuffle, and its hash partitioning on
+    the key is the one the join needs.
+    """
+    return bars.join(stored.select(*KEY_COLUMNS).distinct(), KEY_COLUMNS, "left_anti")
 
 
 def symbols_in(bars: DataFrame) -> list[str]:
