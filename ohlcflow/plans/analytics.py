@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ohlcflow.functions.prices import intraday_range
+from ohlcflow.functions.text import strip_space
 from ohlcflow.operators import aggregations as agg
 from ohlcflow.operators.joins import align_pair, bars_of
 from ohlcflow.operators.projections import feature_vectors, price_series, trend_series
@@ -255,3 +256,73 @@ def run_close_to_close_return(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_rolling_volatility_20(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty-day rolling deviation of close-to-close returns per symbol."""
     return rolling_volatility(tables.bar_store(spark, data_dir), 20)
+
+
+CLOSE_DRAWDOWN_SQL = """
+WITH daily AS (
+  SELECT symbol, trade_date, avg(close) AS close FROM bar_store
+  WHERE close IS NOT NULL GROUP BY symbol, trade_date
+), highs AS (
+  SELECT symbol, trade_date, close,
+         max(close) OVER (PARTITION BY symbol ORDER BY trade_date
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_high
+  FROM daily
+)
+SELECT symbol AS Symbol, trade_date AS Date, close AS Close, running_high AS RunningHigh,
+       CASE WHEN running_high <> 0 THEN (close - running_high) / running_high * 100 END AS DrawdownPct
+FROM highs
+"""
+
+SECTOR_PROFIT_LOSS_SQL = """
+SELECT coalesce(lower(trim(t.sector, ' \t\n\r')), 'unknown') AS sector, b.trade_date AS Date,
+       sum(b.close - b.open) AS total_PL, avg(b.close - b.open) AS mean_PL,
+       count(b.close - b.open) AS bars
+FROM bar_store b JOIN tickers t ON b.symbol = t.symbol
+GROUP BY 1, 2
+"""
+
+
+def close_drawdown(bars: DataFrame) -> DataFrame:
+    """Each symbol's daily close against its running high, as a percentage fall.
+
+    ``(Symbol, Date, Close, RunningHigh, DrawdownPct)``; the day's close is the
+    mean of its non-NULL stored closes. The running maximum is a single
+    ordered pass over one row per symbol-day.
+    """
+    from pyspark.sql import Window
+
+    daily = agg.daily_closes(bars)
+    upto = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
+    highs = daily.select("symbol", "trade_date", "close", F.max("close").over(upto).alias("running_high"))
+    return highs.select(
+        F.col("symbol").alias("Symbol"), F.col("trade_date").alias("Date"),
+        F.col("close").alias("Close"), F.col("running_high").alias("RunningHigh"),
+        (F.try_divide(F.col("close") - F.col("running_high"), F.col("running_high")) * F.lit(100.0)).alias("DrawdownPct"),
+    )
+
+
+def sector_profit_loss(bars: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Per sector and day, total and mean same-day profit or loss per share.
+
+    ``(sector, Date, total_PL, mean_PL, bars)`` over bars whose PL is defined;
+    sectors are compared trimmed and in lower case, a missing one is ``unknown``.
+    """
+    from ohlcflow.functions.prices import profit_loss
+
+    sectors = tickers.select(
+        "symbol", F.coalesce(F.lower(strip_space(F.col("sector"))), F.lit("unknown")).alias("sector")
+    )
+    pl = profit_loss(F.col("close"), F.col("open"))
+    return bars.join(sectors, "symbol").groupBy("sector", F.col("trade_date").alias("Date")).agg(
+        F.sum(pl).alias("total_PL"), F.avg(pl).alias("mean_PL"), F.count(pl).alias("bars")
+    )
+
+
+def run_close_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's daily close against its running high."""
+    return close_drawdown(tables.bar_store(spark, data_dir))
+
+
+def run_sector_profit_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total and mean same-day profit or loss per sector and day."""
+    return sector_profit_loss(tables.bar_store(spark, data_dir), tables.tickers(spark, data_dir))

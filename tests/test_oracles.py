@@ -23,6 +23,8 @@ CASES = [
     (analytics.run_widest_range_per_day, analytics.WIDEST_RANGE_PER_DAY_SQL),
     (analytics.run_close_to_close_return, analytics.CLOSE_TO_CLOSE_RETURN_SQL),
     (analytics.run_rolling_volatility_20, analytics.ROLLING_VOLATILITY_20_SQL),
+    (analytics.run_close_drawdown, analytics.CLOSE_DRAWDOWN_SQL),
+    (analytics.run_sector_profit_loss, analytics.SECTOR_PROFIT_LOSS_SQL),
     (audits.run_store_duplicate_audit, audits.STORE_DUPLICATE_AUDIT_SQL),
     (audits.run_symbol_history_summary, audits.SYMBOL_HISTORY_SUMMARY_SQL),
     (audits.run_ohlc_consistency_check, audits.OHLC_CONSISTENCY_CHECK_SQL),
