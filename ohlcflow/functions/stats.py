@@ -18,8 +18,3 @@ def pearson(x: Column, y: Column) -> Column:
     r = F.try_divide(F.covar_samp(xs, ys), F.sqrt(F.covar_samp(xs, xs) * F.covar_samp(ys, ys)))
     return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
-
-def self_pearson(x: Column) -> Column:
-    """Pearson correlation of a column with itself: 1, or NULL when undefined."""
-    xs = x.cast("double")
-    return F.when(F.covar_samp(xs, xs) > 0, F.lit(1.0)).otherwise(F.lit(None).cast("double"))

@@ -83,3 +83,12 @@ def test_conform_bars_types_text_columns(spark):
     got = {r.symbol: r for r in out.collect()}
     assert got["AAA.X"].volume == 445 and got["AAA.X"].high == 12.5
     assert got["0500"].trade_date is None and got["0500"].open is None and got["0500"].volume == 41169394
+
+
+def test_command_line_lists_jobs(capsys):
+    from ohlcflow.__main__ import available, main
+
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out
+    assert "watchlist_profit_loss_report:" in listed and "run_dir" not in listed
+    assert len(available()) >= 50
