@@ -35,14 +35,14 @@ from ohlcflow.sources.payloads import (
 from ohlcflow.sources.store import read_csv, read_store
 
 # Columns kept when parsed payloads are staged: everything but the raw document.
-_PARSED_COLUMNS = [
+PARSED_COLUMNS = [
     "fetch_id", "requested_symbol", "run_date", "fetched_at", "reason", "symbol", "date_key",
     "trade_date", "open", "high", "low", "close", "volume", "bar_ok",
 ]
 
 
 def _stage_parsed(payloads: DataFrame, work: str) -> DataFrame:
-    return stage(parse_payloads(payloads).select(*_PARSED_COLUMNS), f"{work}/parsed")
+    return stage(parse_payloads(payloads).select(*PARSED_COLUMNS), f"{work}/parsed")
 
 
 def new_keys_only(bars: DataFrame, stored: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ from pyspark.sql.utils import AnalysisException
 from ohlcflow.operators.aggregations import volume_trend
 from ohlcflow.operators.topk import latest
 from ohlcflow.operators.watchlist import default_watchlist, listed_ranks
-from ohlcflow.plans.loads import new_keys_only, stored_keys_for
+from ohlcflow.plans.common import stage
+from ohlcflow.plans.loads import PARSED_COLUMNS, new_keys_only, stored_keys_for
 from ohlcflow.plans.reports import report_order, report_rows
 from ohlcflow.schema import BAR_COLUMNS, LANDING_LINE_SCHEMA, PAYLOAD_SCHEMA, REPORT_COLUMNS
 from ohlcflow.sinks.store import append_store
@@ -66,15 +67,18 @@ def landing_line_stream(spark: SparkSession, landing: str, max_files_per_trigger
     return reader.parquet(landing)
 
 
-def payload_candidates(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Payload batch → (one bar per key from the smallest fetch id, rejects)."""
-    parsed = parse_payloads(batch)
+def payload_candidates(batch: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
+    """Payload batch → (one bar per key from the smallest fetch id, rejects).
+
+    The batch is parsed once and staged under ``work``; both outputs read the staged copy.
+    """
+    parsed = stage(parse_payloads(batch).select(*PARSED_COLUMNS), f"{work}/parsed")
     return first_versions(payload_bars(parsed)), payload_rejects(parsed)
 
 
-def landing_candidates(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Landing batch → (one bar per key from the first file and line, rejects)."""
-    parsed = parse_landing_lines(batch)
+def landing_candidates(batch: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
+    """Landing batch → (one bar per key from the first file and line, rejects), parsed once."""
+    parsed = stage(parse_landing_lines(batch), f"{work}/parsed")
     return first_landed(landing_bars(parsed)), landing_rejects(parsed)
 
 
@@ -163,7 +167,7 @@ class StoreIngest:
     """``foreachBatch`` handler appending each batch's new bars to the store exactly once."""
 
     def __init__(self, store: str, work: str, quarantine: str,
-                 candidates: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+                 candidates: Callable[[DataFrame, str], tuple[DataFrame, DataFrame]],
                  views: Sequence[IncrementalView] = ()):
         self.store = store
         self.work = work.rstrip("/")
@@ -178,11 +182,10 @@ class StoreIngest:
         spark = batch.sparkSession
         logged = _read_parquet(spark, self.batch_log(batch_id))
         if logged is None:
-            bars, rejects = self.candidates(batch)
+            attempt = f"{self.work}/attempts/{batch_id}-{uuid.uuid4().hex[:8]}"
+            bars, rejects = self.candidates(batch, attempt)
             rejects.write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch_id}")
-            staged = f"{self.work}/candidates/{batch_id}-{uuid.uuid4().hex[:8]}"
-            bars.select(*BAR_COLUMNS).write.parquet(staged)
-            bars = spark.read.parquet(staged)
+            bars = stage(bars.select(*BAR_COLUMNS), f"{attempt}/candidates")
             fresh = new_keys_only(bars, stored_keys_for(spark, self.store, bars))
             fresh.write.mode("overwrite").parquet(self.batch_log(batch_id))
             pending = spark.read.parquet(self.batch_log(batch_id))
