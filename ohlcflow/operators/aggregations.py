@@ -66,7 +66,7 @@ def sector_volume_trend(bars: DataFrame, tickers: DataFrame) -> DataFrame:
     per_symbol = (
         bars.join(sectors, "symbol")
         .groupBy("sector", "trade_date", "symbol")
-        .agg(F.sum("volume").alias("v"), F.count("volume").alias("n"))
+        .agg(F.sum(F.col("volume").cast("decimal(38,0)")).alias("v"), F.count("volume").alias("n"))
     )
     return per_symbol.groupBy("sector", F.col("trade_date").alias("Date")).agg(
         F.try_divide(F.sum("v").cast("double"), F.sum("n").cast("double")).alias("AverageVolume"),

@@ -25,7 +25,7 @@ def moving_averages(bars: DataFrame, sizes: Sequence[int] = (50,), column: str =
     window sum in one pass, independent of summation order. The per-day
     averages are then joined back to the bars.
     """
-    exact = F.col(column).cast(f"decimal({18 + scale},{scale})")
+    exact = F.col(column).cast(f"decimal(38,{scale})")
     daily = bars.groupBy("symbol", "trade_date").agg(
         F.coalesce(F.sum(exact), F.lit(0)).alias("s"), F.count(column).alias("c")
     )

@@ -48,7 +48,7 @@ FROM bar_store
 # summation order; the mean is then taken in double precision.
 MOVING_AVERAGES_SQL = """
 WITH daily AS (
-  SELECT symbol, trade_date, sum(CAST(close AS DECIMAL(28,10))) AS s, count(close) AS c
+  SELECT symbol, trade_date, sum(CAST(close AS DECIMAL(38,10))) AS s, count(close) AS c
   FROM bar_store GROUP BY 1, 2
 ), framed AS (
   SELECT symbol, trade_date,
