@@ -82,29 +82,26 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         "fetch_id", "requested_symbol", *carry, reason.alias("reason"),
         symbol.alias("symbol"), series.alias("series"),
     )
-    # Each series entry is typed inside the generator's input, so filters on
-    # the typed columns cannot be pushed below it and re-run the extraction.
-    def texts(entry):
-        return F.struct(
-            entry["key"].alias("date_key"),
-            *[F.try_variant_get(entry["value"], _path(k), "string").alias(f"t{i}") for i, k in enumerate(FIELD_KEYS)],
-        )
-
-    def typed(t):
-        return F.struct(
-            t["date_key"].alias("date_key"),
-            to_iso_date(t["date_key"]).alias("trade_date"),
-            to_double(t["t0"]).alias("open"),
-            to_double(t["t1"]).alias("high"),
-            to_double(t["t2"]).alias("low"),
-            to_double(t["t3"]).alias("close"),
-            to_whole_number(t["t4"]).alias("volume"),
-        )
-
-    good_series = F.when(F.col("reason").isNull(), F.col("series"))
-    parsed_entries = F.transform(F.transform(F.map_entries(good_series), texts), typed)
-    bars = classified.select(
-        "fetch_id", "requested_symbol", *carry, "reason", "symbol", F.inline_outer(parsed_entries),
+    entries = classified.select(
+        "fetch_id", "requested_symbol", *carry, "reason", "symbol",
+        F.explode_outer(F.when(F.col("reason").isNull(), F.col("series"))).alias("date_key", "entry"),
+    )
+    texts = entries.select(
+        "fetch_id", "requested_symbol", *carry, "reason", "symbol", "date_key",
+        *[F.try_variant_get(F.col("entry"), _path(k), "string").alias(f"t{i}") for i, k in enumerate(FIELD_KEYS)],
+    )
+    # The typed values are built inside a one-element generator, so filters on
+    # them stay above it instead of being pushed down to re-run the parsing.
+    typed = F.struct(
+        to_iso_date(F.col("date_key")).alias("trade_date"),
+        to_double(F.col("t0")).alias("open"),
+        to_double(F.col("t1")).alias("high"),
+        to_double(F.col("t2")).alias("low"),
+        to_double(F.col("t3")).alias("close"),
+        to_whole_number(F.col("t4")).alias("volume"),
+    )
+    bars = texts.select(
+        "fetch_id", "requested_symbol", *carry, "reason", "symbol", "date_key", F.inline(F.array(typed)),
     )
     # Only entries of good payloads carry values, so validity needs no look at
     # ``reason``; a filter on it would be pushed below the generator and
