@@ -59,15 +59,21 @@ def parse_landing_lines(lines: DataFrame) -> DataFrame:
         F.exists(f, is_missing_text).alias("has_missing"),
         *[F.get(f, offset + i).alias(f"t{i}") for i in range(6)],
     )
+    # Typed values are built inside a one-element generator: a filter on them
+    # (valid bars, rejects) then stays above it instead of being pushed down
+    # to split and parse every line a second time.
     typed = texts.select(
-        "file_path", "line_no", "blank", "header", "wrong_width", "symbol",
-        (F.col("has_missing") | is_missing_text(F.col("symbol"))).alias("has_missing"),
-        to_iso_date(F.col("t0")).alias("trade_date"),
-        to_double(F.col("t1")).alias("open"),
-        to_double(F.col("t2")).alias("high"),
-        to_double(F.col("t3")).alias("low"),
-        to_double(F.col("t4")).alias("close"),
-        to_whole_number(F.col("t5")).alias("volume"),
+        "file_path", "line_no",
+        F.inline(F.array(F.struct(
+            "blank", "header", "wrong_width", "symbol",
+            (F.col("has_missing") | is_missing_text(F.col("symbol"))).alias("has_missing"),
+            to_iso_date(F.col("t0")).alias("trade_date"),
+            to_double(F.col("t1")).alias("open"),
+            to_double(F.col("t2")).alias("high"),
+            to_double(F.col("t3")).alias("low"),
+            to_double(F.col("t4")).alias("close"),
+            to_whole_number(F.col("t5")).alias("volume"),
+        ))),
     )
     numbers_ok = F.col("open").isNotNull() & F.col("high").isNotNull() & F.col("low").isNotNull() \
         & F.col("close").isNotNull() & F.col("volume").isNotNull()
