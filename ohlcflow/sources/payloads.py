@@ -48,6 +48,17 @@ def unwrap_document(body: Column) -> Column:
     return F.when(is_text, single_document(F.try_variant_get(first, "$", "string"))).otherwise(first)
 
 
+def _documents(df: DataFrame, text: Column, keep: list[str], out: str) -> DataFrame:
+    """Adds ``out``: the single JSON value ``text`` holds, else NULL (see :func:`single_document`).
+
+    Two projections, so each text is parsed once per row however often the
+    result is used.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), strip_space(text), F.lit("]")))
+    staged = df.select(*keep, F.try_variant_get(wrapped, "$", "array<variant>").alias("_items"))
+    return staged.select(*keep, F.when(F.size("_items") == 1, F.col("_items")[0]).alias(out))
+
+
 def _path(*keys: str) -> str:
     return "$" + "".join(f"['{k}']" for k in keys)
 
@@ -62,9 +73,15 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     ``date_key`` (raw), the typed bar columns and ``bar_ok``.
     """
     carry = [c for c in ("run_date", "fetched_at") if c in payloads.columns]
-    doc = unwrap_document(F.col("body"))
-    staged = payloads.select("fetch_id", "requested_symbol", *carry, doc.alias("doc"),
-                             F.col("body").isNull().alias("no_body"))
+    keep = ["fetch_id", "requested_symbol", *carry]
+    with_body = payloads.select(*keep, "body", F.col("body").isNull().alias("no_body"))
+    first = _documents(with_body, F.col("body"), keep + ["no_body"], "first")
+    typed = first.select(*keep, "no_body", "first",
+                         (F.schema_of_variant("first") == F.lit("STRING")).alias("is_text"))
+    inner = _documents(typed, F.when(F.col("is_text"), F.try_variant_get("first", "$", "string")),
+                       keep + ["no_body", "first", "is_text"], "inner")
+    staged = inner.select(*keep, "no_body",
+                          F.when(F.col("is_text"), F.col("inner")).otherwise(F.col("first")).alias("doc"))
     series = F.try_variant_get(F.col("doc"), _path(SERIES_KEY), "map<string,variant>")
     symbol_value = F.try_variant_get(F.col("doc"), _path(META_KEY, SYMBOL_KEY), "variant")
     symbol = F.when(
@@ -163,9 +180,9 @@ def merge_json_lines(payloads: DataFrame) -> DataFrame:
     lines = payloads.where(F.col("body").isNotNull()).select(
         "fetch_id", F.posexplode(F.split(F.col("body"), "\n")).alias("pos", "line")
     )
-    objects = lines.select(
-        "fetch_id", "pos",
-        F.try_variant_get(single_document(F.col("line")), "$", "map<string,variant>").alias("obj"),
+    parsed = _documents(lines, F.col("line"), ["fetch_id", "pos"], "value")
+    objects = parsed.select(
+        "fetch_id", "pos", F.try_variant_get("value", "$", "map<string,variant>").alias("obj")
     )
     keyed = objects.select("fetch_id", "pos", F.explode("obj").alias("key", "value"))
     return keyed.groupBy("fetch_id", "key").agg(F.max_by(F.to_json("value"), F.col("pos")).alias("value"))
