@@ -180,7 +180,10 @@ def merge_json_lines(payloads: DataFrame) -> DataFrame:
     lines = payloads.where(F.col("body").isNotNull()).select(
         "fetch_id", F.posexplode(F.split(F.col("body"), "\n")).alias("pos", "line")
     )
-    parsed = _documents(lines, F.col("line"), ["fetch_id", "pos"], "value")
+    # Only a line that starts with "{" and ends with "}" can alone be an
+    # object; the cheap test spares parsing the lines of pretty-printed bodies.
+    candidates = lines.where(F.col("line").rlike(r"^\s*\{.*\}\s*$"))
+    parsed = _documents(candidates, F.col("line"), ["fetch_id", "pos"], "value")
     objects = parsed.select(
         "fetch_id", "pos", F.try_variant_get("value", "$", "map<string,variant>").alias("obj")
     )

@@ -174,3 +174,24 @@ def test_parquet_store_round_trip(spark, odd_bars, tmp_path):
     assert rows_of(back) == rows_of(odd_bars)
     plan = back.where("volume > 1").select("symbol", "volume")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(volume), GreaterThan(volume,1)]" in plan
+
+
+def test_backfill_resumes_from_first_unfinished_day(spark, small_dir, tmp_path):
+    bars = tables.bar_store(spark, small_dir)
+    payloads = tables.quote_payloads(spark, small_dir)
+    days = sorted(r[0] for r in payloads.select("run_date").distinct().collect())
+    cut = days[len(days) // 2]
+    whole_store = str(tmp_path / "whole")
+    overwrite_store(bars, whole_store)
+    whole = rows_of(loads.backfill(payloads, whole_store, str(tmp_path / "q0"), str(tmp_path / "w0"),
+                                   str(tmp_path / "p0")))
+    store = str(tmp_path / "store")
+    overwrite_store(bars, store)
+    progress = str(tmp_path / "progress")
+    # A replay stopped after the first half of the days, then started again on all of them.
+    first = loads.backfill(payloads.where(F.col("run_date") < cut), store, str(tmp_path / "q"),
+                           str(tmp_path / "w1"), progress, 1)
+    rest = loads.backfill(payloads, store, str(tmp_path / "q"), str(tmp_path / "w2"), progress, 1)
+    done = {r[0] for r in spark.read.parquet(progress).collect()}
+    assert done == set(days)
+    assert rows_of(first.unionByName(rest)) == whole
