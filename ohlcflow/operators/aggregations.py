@@ -127,9 +127,10 @@ def cross_correlation(pairs: DataFrame, columns: Sequence[str] = CORRELATION_COL
     ``(x, y, corr)``, all 25 cells even when undefined.
     """
     cells = [(x, F.col(f"a_{x.lower()}"), y, F.col(f"b_{y.lower()}")) for x in columns for y in columns]
-    found = pairwise_pearson(pairs, [], cells)
-    grid = pairs.sparkSession.createDataFrame([(x, y) for x in columns for y in columns], "x STRING, y STRING")
-    return grid.join(found, ["x", "y"], "left")
+    # One all-NULL row joins the pairs so every cell exists even without
+    # shared days; NULLs add nothing to the covariances.
+    null_row = pairs.sparkSession.range(1).select(*[F.lit(None).cast(t).alias(n) for n, t in pairs.dtypes])
+    return pairwise_pearson(pairs.unionByName(null_row), [], cells)
 
 
 def daily_closes(bars: DataFrame) -> DataFrame:

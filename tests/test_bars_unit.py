@@ -149,3 +149,12 @@ def test_volatility_report_takes_newest(bars):
         ("AAA.X", dt.date(2024, 1, 4)), ("AAA.X", dt.date(2024, 1, 5)),
         ("B&B.X", dt.date(2024, 1, 3)), ("B&B.X", dt.date(2024, 1, 5)), ("ZZZ.X", dt.date(2024, 1, 5)),
     ]
+
+
+def test_cross_correlation_without_shared_days(bars):
+    a = bars.where("symbol = 'AAA.X'")
+    z = bars.where("symbol = 'NONE'")
+    cells = agg.cross_correlation(align_pair(a, z)).collect()
+    assert len(cells) == 25 and all(c.corr is None for c in cells)
+    same = agg.cross_correlation(align_pair(a, a)).collect()
+    assert {(c.x, c.y): c.corr for c in same}[("Close", "Close")] == 1.0
