@@ -149,13 +149,16 @@ def watchlist_pair_correlation(bars: DataFrame, watchlists: DataFrame) -> DataFr
     ``symbol_b`` by code point. Each distinct symbol pair is correlated once,
     however many lists share it, and the per-pair result is joined back to the lists.
     """
-    stored = bars.select("symbol").distinct()
+    # One aggregation of the bars per symbol-day serves both which symbols are
+    # stored and their daily closes (the plan reuses its shuffle).
+    per_day = bars.groupBy("symbol", "trade_date").agg(F.avg("close").alias("close"))
+    stored = per_day.select("symbol").distinct()
     entries = watchlists.select("watchlist_id", "symbol").distinct().join(stored, "symbol", "left_semi")
     a = entries.select("watchlist_id", F.col("symbol").alias("symbol_a"))
     b = entries.select("watchlist_id", F.col("symbol").alias("symbol_b"))
     list_pairs = a.join(b, "watchlist_id").where(F.col("symbol_a") < F.col("symbol_b"))
     pairs = list_pairs.select("symbol_a", "symbol_b").distinct()
-    closes = daily_closes(bars)
+    closes = per_day.where(F.col("close").isNotNull())
     ca = closes.select(F.col("symbol").alias("symbol_a"), "trade_date", F.col("close").alias("close_a"))
     cb = closes.select(F.col("symbol").alias("symbol_b"), "trade_date", F.col("close").alias("close_b"))
     aligned = pairs.join(ca, "symbol_a").join(cb, ["symbol_b", "trade_date"])

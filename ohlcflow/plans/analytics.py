@@ -326,3 +326,29 @@ def run_close_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_sector_profit_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and mean same-day profit or loss per sector and day."""
     return sector_profit_loss(tables.bar_store(spark, data_dir), tables.tickers(spark, data_dir))
+
+
+WATCHLIST_PAIR_CORRELATION_SQL = """
+WITH closes AS (
+  SELECT symbol, trade_date, avg(close) AS close FROM bar_store GROUP BY 1, 2
+), stored AS (
+  SELECT DISTINCT symbol FROM bar_store
+), entries AS (
+  SELECT DISTINCT w.watchlist_id, w.symbol FROM watchlists w JOIN stored s ON w.symbol = s.symbol
+), pairs AS (
+  SELECT a.watchlist_id, a.symbol AS symbol_a, b.symbol AS symbol_b
+  FROM entries a JOIN entries b ON a.watchlist_id = b.watchlist_id AND a.symbol < b.symbol
+), stats AS (
+  SELECT p.symbol_a, p.symbol_b, count(*) AS n_days,
+         covar_samp(ca.close, cb.close) AS c, var_samp(ca.close) AS va, var_samp(cb.close) AS vb
+  FROM (SELECT DISTINCT symbol_a, symbol_b FROM pairs) p
+  JOIN closes ca ON ca.symbol = p.symbol_a AND ca.close IS NOT NULL
+  JOIN closes cb ON cb.symbol = p.symbol_b AND cb.trade_date = ca.trade_date AND cb.close IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT p.watchlist_id, p.symbol_a, p.symbol_b,
+       CASE WHEN s.n_days >= 2 AND s.va > 0 AND s.vb > 0
+            THEN greatest(-1.0, least(1.0, s.c / sqrt(s.va * s.vb))) END AS corr,
+       coalesce(s.n_days, 0) AS n_days
+FROM pairs p LEFT JOIN stats s USING (symbol_a, symbol_b)
+"""
