@@ -352,3 +352,39 @@ SELECT p.watchlist_id, p.symbol_a, p.symbol_b,
        coalesce(s.n_days, 0) AS n_days
 FROM pairs p LEFT JOIN stats s USING (symbol_a, symbol_b)
 """
+
+
+def _pearson_sql(x: str, y: str) -> str:
+    """DuckDB text of a guarded Pearson correlation over rows where both values are present."""
+    both = f"({x}) IS NOT NULL AND ({y}) IS NOT NULL"
+    xs, ys = f"CASE WHEN {both} THEN CAST({x} AS DOUBLE) END", f"CASE WHEN {both} THEN CAST({y} AS DOUBLE) END"
+    c, vx, vy = f"covar_samp({xs}, {ys})", f"covar_samp({xs}, {xs})", f"covar_samp({ys}, {ys})"
+    return f"CASE WHEN {vx} > 0 AND {vy} > 0 THEN greatest(-1.0, least(1.0, {c} / sqrt({vx} * {vy}))) END"
+
+
+# Column names of the correlation outputs and the bar columns they read.
+_CORRELATED = (("Open", "open"), ("High", "high"), ("Low", "low"), ("Close", "close"), ("Volume", "volume"))
+
+CORRELATION_MATRIX_SQL = "\nUNION ALL\n".join(
+    f"SELECT symbol AS Symbol, '{nx}' AS x, '{ny}' AS y, {_pearson_sql(cx, cy)} AS corr FROM bar_store GROUP BY symbol"
+    for nx, cx in _CORRELATED
+    for ny, cy in _CORRELATED
+)
+
+CROSS_CORRELATION_SQL = """
+WITH listed AS (
+  SELECT * FROM watchlists WHERE watchlist_id = (SELECT min(watchlist_id) FROM watchlists)
+), a AS (
+  SELECT b.* FROM bar_store b WHERE b.symbol IN (SELECT symbol FROM listed WHERE rank = 1)
+), b AS (
+  SELECT b.* FROM bar_store b WHERE b.symbol IN (SELECT symbol FROM listed WHERE rank = 2)
+), pairs AS (
+  SELECT a.open AS a_open, a.high AS a_high, a.low AS a_low, a.close AS a_close, a.volume AS a_volume,
+         b.open AS b_open, b.high AS b_high, b.low AS b_low, b.close AS b_close, b.volume AS b_volume
+  FROM a JOIN b ON a.trade_date = b.trade_date
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{nx}' AS x, '{ny}' AS y, {_pearson_sql('a_' + cx, 'b_' + cy)} AS corr FROM pairs"
+    for nx, cx in _CORRELATED
+    for ny, cy in _CORRELATED
+)
