@@ -388,3 +388,18 @@ WITH listed AS (
     for nx, cx in _CORRELATED
     for ny, cy in _CORRELATED
 )
+
+
+ALIGN_PAIR_SQL = """
+WITH listed AS (
+  SELECT * FROM watchlists WHERE watchlist_id = (SELECT min(watchlist_id) FROM watchlists)
+), a AS (
+  SELECT b.* FROM bar_store b WHERE b.symbol IN (SELECT symbol FROM listed WHERE rank = 1)
+), b AS (
+  SELECT b.* FROM bar_store b WHERE b.symbol IN (SELECT symbol FROM listed WHERE rank = 2)
+)
+SELECT a.trade_date, a.open AS a_open, a.high AS a_high, a.low AS a_low, a.close AS a_close,
+       a.volume AS a_volume, b.open AS b_open, b.high AS b_high, b.low AS b_low, b.close AS b_close,
+       b.volume AS b_volume
+FROM a JOIN b ON a.trade_date = b.trade_date
+"""

@@ -36,6 +36,13 @@ LIMIT 20
 
 STORE_ROUND_TRIP_SQL = "SELECT symbol, trade_date, open, high, low, close, volume FROM bar_store"
 
+STORE_COMPACTION_SQL = """
+SELECT DISTINCT symbol, trade_date, open, high, low, close, volume FROM bar_store b
+WHERE (SELECT count(*) FROM (
+         SELECT DISTINCT open, high, low, close, volume FROM bar_store c
+         WHERE c.symbol = b.symbol AND c.trade_date = b.trade_date)) = 1
+"""
+
 def as_uri(path: str) -> str:
     """A path with a file-system scheme; plain paths become ``file://`` URIs."""
     return path if "://" in path else f"file://{path}"

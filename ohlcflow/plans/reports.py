@@ -60,6 +60,8 @@ ORDER BY b.trade_date DESC, b.symbol ASC, b.open ASC NULLS FIRST, b.high ASC NUL
 LIMIT 150
 """
 
+REPORT_APPEND_SQL = f"SELECT * FROM ({PROFIT_LOSS_REPORT_SQL}) UNION ALL SELECT * FROM ({PROFIT_LOSS_REPORT_SQL})"
+
 PROFIT_LOSS_REPORT_30_SQL = """
 WITH default_list AS (
   SELECT symbol, min(rank) AS rank FROM watchlists

@@ -36,6 +36,10 @@ CASES = [
     (audits.run_watchlist_symbol_check, audits.WATCHLIST_SYMBOL_CHECK_SQL),
     (jobs.run_store_round_trip, jobs.STORE_ROUND_TRIP_SQL),
     (jobs.run_store_preview, jobs.STORE_PREVIEW_SQL),
+    (jobs.run_store_compaction, jobs.STORE_COMPACTION_SQL),
+    (analytics.run_align_pair, analytics.ALIGN_PAIR_SQL),
+    (reports.run_report_append, reports.REPORT_APPEND_SQL),
+    (jobs.run_published_table_read, reports.PROFIT_LOSS_REPORT_SQL),
 ]
 
 
