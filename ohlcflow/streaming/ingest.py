@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ohlcflow.operators.aggregations import volume_trend
 from ohlcflow.operators.topk import latest
 from ohlcflow.operators.watchlist import default_watchlist, listed_ranks
 from ohlcflow.plans.common import stage

@@ -124,7 +124,7 @@ def parse_landing_line(path, line):
 
 
 def merge_lines(body):
-    merged, order = {}, {}
+    merged = {}
     for pos, line in enumerate(body.split("\n")):
         try:
             obj = json.loads(line)

@@ -3,7 +3,6 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from ohlcflow.schema import PAYLOAD_SCHEMA
 from ohlcflow.sources import tables
 from ohlcflow.sources.payloads import merge_json_lines, parse_payloads, payload_bars, payload_rejects
 from tests.bruteforce import merge_lines, parse_payload

@@ -1,6 +1,5 @@
 """Streaming ingest: restarts from the checkpoint give the batch results."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from ohlcflow.operators.aggregations import volume_trend
