@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 def default_watchlist(watchlists: DataFrame) -> DataFrame:
     """Entries of the default list, the one with the smallest ``watchlist_id``.
 
-    The smallest id is found by a global aggregate and matched with an
-    equi-join against that single row, so the choice stays on the executors.
+    Written as a filter against a scalar subquery, so the list's symbols are a
+    selective filter: a join of the list with a symbol-partitioned store then
+    prunes the store's folders at run time (dynamic partition pruning) and
+    reads only the listed symbols.
     """
-    first = watchlists.agg(F.min("watchlist_id").alias("watchlist_id"))
-    return watchlists.join(first, "watchlist_id")
+    first = watchlists.select(F.min("watchlist_id")).scalar()
+    return watchlists.where(F.col("watchlist_id") == first)
 
 
 def listed_ranks(entries: DataFrame, *by: str) -> DataFrame:

@@ -56,3 +56,12 @@ def test_no_products_and_no_python(spark, small_dir, run):
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_report_on_store_reads_only_listed_symbols(spark, small_dir, tmp_path):
+    path = str(tmp_path / "store")
+    overwrite_store(tables.bar_store(spark, small_dir), path)
+    report = reports.profit_loss_report(read_store(spark, path), tables.watchlists(spark, small_dir))
+    report.collect()
+    plan = plan_of(report)
+    assert "dynamicpruningexpression(symbol" in plan
