@@ -167,13 +167,15 @@ def reports_for_all_lists(bars: DataFrame, watchlists: DataFrame, k: int = 150)
     """The report for every watchlist at once: ``watchlist_id`` then the report's columns.
 
     A list's newest ``k`` bars contain at most each symbol's own newest ``k``,
-    so bars are first cut to ``k`` per symbol (a per-group limit applied
-    before the shuffle); only those are joined to the lists and ranked per list.
+    so bars of listed symbols are first cut to ``k`` per symbol (a per-group
+    limit applied before the shuffle); only those are joined to the lists and
+    ranked per list.
     """
+    ranks = listed_ranks(watchlists, "watchlist_id")
+    listed = bars.join(ranks.select("symbol").distinct(), "symbol", "left_semi")
     per_symbol = first_per_group(
-        bars, ["symbol"], bar_order("trade_date", None), k, "_n"
+        listed, ["symbol"], bar_order("trade_date", None), k, "_n"
     ).drop("_n")
-    ranks = listed_ranks(watchlists, "watchlist_id")
     rows = report_rows(per_symbol, ranks, "watchlist_id")
     top = first_per_group(rows, ["watchlist_id"], report_order(), k, "_n")
     return top.select("watchlist_id", *REPORT_COLUMNS)
