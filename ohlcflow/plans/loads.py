@@ -45,6 +45,33 @@ def _stage_parsed(payloads: DataFrame, work: str) -> DataFrame:
     return stage(parse_payloads(payloads).select(*PARSED_COLUMNS), f"{work}/parsed")
 
 
+def quarantine_payload_rejects(parsed: DataFrame, quarantine: str) -> None:
+    """Writes the rejects of parsed payloads, partitioned by run day.
+
+    Only the run days present are replaced, so loading a day again replaces
+    that day's rejects instead of listing them twice.
+    """
+    (
+        payload_rejects(parsed, keep=("run_date",))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_date")
+        .parquet(quarantine)
+    )
+
+
+def quarantine_line_rejects(rejects: DataFrame, quarantine: str, work: str) -> None:
+    """Adds rejected landing lines not quarantined yet (keyed by file and line)."""
+    spark = rejects.sparkSession
+    try:
+        known = spark.read.parquet(quarantine).select("file_path", "line_no")
+        rejects = rejects.join(known, ["file_path", "line_no"], "left_anti")
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+    stage(rejects, f"{work}/new_rejects").write.mode("append").parquet(quarantine)
+
+
 def new_keys_only(bars: DataFrame, stored: DataFrame) -> DataFrame:
     """Bars whose ``(symbol, trade_date)`` the store does not hold yet (a left anti-join).
 
@@ -77,7 +104,7 @@ def full_history_load(payloads: DataFrame, store: str, quarantine: str, work: st
     Returns the stored content of the loaded symbols.
     """
     parsed = _stage_parsed(payloads, work)
-    payload_rejects(parsed, keep=("run_date",)).write.mode("append").parquet(quarantine)
+    quarantine_payload_rejects(parsed, quarantine)
     loaded = latest_versions(payload_bars(parsed, keep=("fetched_at",)))
     replace_symbols(loaded, store)
     return read_store(parsed.sparkSession, store, symbols_in(payload_bars(parsed)))
@@ -109,7 +136,7 @@ def daily_load(payloads: DataFrame, store: str, quarantine: str, work: str,
     if day is None:
         return spark.createDataFrame([], read_store(spark, store).schema)
     parsed = _stage_parsed(payloads.where(F.col("run_date") == F.lit(day)), work)
-    payload_rejects(parsed, keep=("run_date",)).write.mode("append").parquet(quarantine)
+    quarantine_payload_rejects(parsed, quarantine)
     candidates = daily_candidates(parsed)
     stored = stored_keys_for(spark, store, candidates).where(F.col("trade_date") == F.lit(day))
     fresh = new_keys_only(candidates, stored)
@@ -144,7 +171,7 @@ def backfill(payloads: DataFrame, store: str, quarantine: str, work: str, progre
         batch_dir = f"{work}/batch-{i // size:05d}"
         todays = payloads.where(F.col("run_date").isin(batch))
         parsed = _stage_parsed(todays, batch_dir)
-        payload_rejects(parsed, keep=("run_date",)).write.mode("append").parquet(quarantine)
+        quarantine_payload_rejects(parsed, quarantine)
         candidates = daily_candidates(parsed)
         stored = stored_keys_for(spark, store, candidates).where(F.col("trade_date").isin(batch))
         fresh = new_keys_only(candidates, stored)
@@ -168,7 +195,7 @@ def landing_import(lines: DataFrame, store: str, quarantine: str, work: str) ->
     """
     spark = lines.sparkSession
     parsed = stage(parse_landing_lines(lines), f"{work}/parsed")
-    landing_rejects(parsed).write.mode("append").parquet(quarantine)
+    quarantine_line_rejects(landing_rejects(parsed), quarantine, work)
     candidates = first_landed(landing_bars(parsed))
     fresh = new_keys_only(candidates, stored_keys_for(spark, store, candidates))
     appended = stage(fresh.select(*BAR_COLUMNS), f"{work}/appended")
@@ -177,9 +204,12 @@ def landing_import(lines: DataFrame, store: str, quarantine: str, work: str) ->
 
 
 def compact_store(bars: DataFrame, store: str, quarantine: str) -> DataFrame:
-    """Writes a compacted store (one row per key) and quarantines conflicting keys' rows."""
+    """Writes a compacted store (one row per key) and quarantines conflicting keys' rows.
+
+    The quarantine is replaced: it lists the conflicts of this compaction.
+    """
     compacted, conflicts = compaction_split(bars)
-    conflicts.write.mode("append").parquet(quarantine)
+    conflicts.write.mode("overwrite").parquet(quarantine)
     overwrite_store(compacted, store)
     return read_store(bars.sparkSession, store)
 

@@ -195,3 +195,19 @@ def test_backfill_resumes_from_first_unfinished_day(spark, small_dir, tmp_path):
     done = {r[0] for r in spark.read.parquet(progress).collect()}
     assert done == set(days)
     assert rows_of(first.unionByName(rest)) == whole
+
+
+def test_rerun_does_not_repeat_quarantine(spark, small_dir, tmp_path):
+    store = str(tmp_path / "store")
+    overwrite_store(tables.bar_store(spark, small_dir), store)
+    payloads = tables.quote_payloads(spark, small_dir)
+    lines = tables.landing_files(spark, small_dir)
+    q, lq = str(tmp_path / "q"), str(tmp_path / "lq")
+    for i in range(2):
+        loads.full_history_load(payloads, store, q, str(tmp_path / f"f{i}"))
+        loads.landing_import(lines, store, lq, str(tmp_path / f"l{i}"))
+    from ohlcflow.sources.landing import landing_rejects, parse_landing_lines
+    from ohlcflow.sources.payloads import payload_rejects
+
+    assert spark.read.parquet(q).count() == payload_rejects(parse_payloads(payloads)).count()
+    assert spark.read.parquet(lq).count() == landing_rejects(parse_landing_lines(lines)).count()
