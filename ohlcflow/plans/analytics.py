@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ohlcflow.functions.prices import intraday_range
+from ohlcflow.functions.stats import pearson
 from ohlcflow.functions.text import strip_space
 from ohlcflow.operators import aggregations as agg
 from ohlcflow.operators.joins import align_pair, bars_of
@@ -403,3 +404,55 @@ SELECT a.trade_date, a.open AS a_open, a.high AS a_high, a.low AS a_low, a.close
        b.volume AS b_volume
 FROM a JOIN b ON a.trade_date = b.trade_date
 """
+
+
+WATCHLIST_INDEX_CORRELATION_SQL = """
+WITH closes AS (
+  SELECT symbol, trade_date, avg(close) AS close FROM bar_store GROUP BY 1, 2
+), stored AS (
+  SELECT DISTINCT symbol FROM bar_store
+), entries AS (
+  SELECT DISTINCT w.watchlist_id, w.symbol FROM watchlists w JOIN stored s ON w.symbol = s.symbol
+), members AS (
+  SELECT e.watchlist_id, e.symbol, c.trade_date, c.close
+  FROM entries e JOIN closes c ON c.symbol = e.symbol WHERE c.close IS NOT NULL
+), idx AS (
+  SELECT watchlist_id, trade_date, avg(close) AS index_close FROM members GROUP BY 1, 2
+), stats AS (
+  SELECT m.watchlist_id, m.symbol, count(*) AS n_days,
+         covar_samp(m.close, i.index_close) AS c, covar_samp(m.close, m.close) AS va,
+         covar_samp(i.index_close, i.index_close) AS vb
+  FROM members m JOIN idx i USING (watchlist_id, trade_date)
+  GROUP BY 1, 2
+)
+SELECT e.watchlist_id, e.symbol,
+       CASE WHEN s.va > 0 AND s.vb > 0 THEN greatest(-1.0, least(1.0, s.c / sqrt(s.va * s.vb))) END AS corr,
+       coalesce(s.n_days, 0) AS n_days
+FROM entries e LEFT JOIN stats s USING (watchlist_id, symbol)
+"""
+
+
+def watchlist_index_correlation(bars: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """Per list and stored symbol, the correlation of its daily close with the list's average close.
+
+    ``(watchlist_id, symbol, corr, n_days)``. The list's index on a day is the
+    mean close of its stored symbols that traded that day. Unlike pairwise
+    correlations, the work is linear in the list's size: each member is
+    joined once with its list's daily index.
+    """
+    per_day = bars.groupBy("symbol", "trade_date").agg(F.avg("close").alias("close"))
+    stored = per_day.select("symbol").distinct()
+    entries = watchlists.select("watchlist_id", "symbol").distinct().join(stored, "symbol", "left_semi")
+    members = entries.join(per_day.where(F.col("close").isNotNull()), "symbol")
+    index = members.groupBy("watchlist_id", "trade_date").agg(F.avg("close").alias("index_close"))
+    stats = members.join(index, ["watchlist_id", "trade_date"]).groupBy("watchlist_id", "symbol").agg(
+        pearson(F.col("close"), F.col("index_close")).alias("corr"), F.count("*").alias("n_days")
+    )
+    return entries.join(stats, ["watchlist_id", "symbol"], "left").select(
+        "watchlist_id", "symbol", "corr", F.coalesce(F.col("n_days"), F.lit(0)).cast("long").alias("n_days")
+    )
+
+
+def run_watchlist_index_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of each listed symbol's close with its watchlist's average close."""
+    return watchlist_index_correlation(tables.bar_store(spark, data_dir), tables.watchlists(spark, data_dir))
