@@ -211,3 +211,12 @@ def test_rerun_does_not_repeat_quarantine(spark, small_dir, tmp_path):
 
     assert spark.read.parquet(q).count() == payload_rejects(parse_payloads(payloads)).count()
     assert spark.read.parquet(lq).count() == landing_rejects(parse_landing_lines(lines)).count()
+
+
+def test_file_manifest_counts_every_stored_row(spark, odd_dir, tmp_path):
+    bars = tables.bar_store(spark, odd_dir)
+    path = str(tmp_path / "store")
+    overwrite_store(bars, path)
+    got = {r.symbol: r.row_count for r in file_manifest(spark, path).collect()}
+    want = {r.symbol: r["count"] for r in bars.groupBy("symbol").count().collect()}
+    assert got == want
