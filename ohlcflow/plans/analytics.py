@@ -456,3 +456,51 @@ def watchlist_index_correlation(bars: DataFrame, watchlists: DataFrame) -> DataF
 def run_watchlist_index_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of each listed symbol's close with its watchlist's average close."""
     return watchlist_index_correlation(tables.bar_store(spark, data_dir), tables.watchlists(spark, data_dir))
+
+
+MAX_DRAWDOWN_SUMMARY_SQL = f"""
+WITH series AS ({CLOSE_DRAWDOWN_SQL}),
+trough AS (
+  SELECT Symbol, min(DrawdownPct) AS max_drawdown_pct FROM series
+  WHERE DrawdownPct IS NOT NULL GROUP BY Symbol
+), trough_day AS (
+  SELECT t.Symbol, t.max_drawdown_pct, min(s.Date) AS trough_date
+  FROM trough t JOIN series s ON s.Symbol = t.Symbol AND s.DrawdownPct = t.max_drawdown_pct
+  GROUP BY 1, 2
+), high_at AS (
+  SELECT d.Symbol, d.max_drawdown_pct, d.trough_date, s.RunningHigh
+  FROM trough_day d JOIN series s ON s.Symbol = d.Symbol AND s.Date = d.trough_date
+)
+SELECT h.Symbol, h.max_drawdown_pct, min(s.Date) AS peak_date, h.trough_date
+FROM high_at h JOIN series s ON s.Symbol = h.Symbol AND s.Date <= h.trough_date AND s.Close = h.RunningHigh
+GROUP BY h.Symbol, h.max_drawdown_pct, h.trough_date
+"""
+
+
+def max_drawdown_summary(bars: DataFrame) -> DataFrame:
+    """Per symbol, the deepest fall of the daily close from its running high.
+
+    ``(Symbol, max_drawdown_pct, peak_date, trough_date)``: the trough is the
+    earliest day with the lowest drawdown (0 when the close never fell below
+    its high), the peak the earliest day up to the trough whose close set the
+    high in force at the trough. Every step joins on the symbol over one row
+    per symbol-day, so the cost is linear in the daily series.
+    """
+    series = close_drawdown(bars)
+    trough = series.where(F.col("DrawdownPct").isNotNull()).groupBy("Symbol").agg(
+        F.min_by(F.struct("DrawdownPct", "Date", "RunningHigh"), F.struct("DrawdownPct", "Date")).alias("t")
+    ).select(
+        "Symbol", F.col("t.DrawdownPct").alias("max_drawdown_pct"),
+        F.col("t.Date").alias("trough_date"), F.col("t.RunningHigh").alias("high"),
+    )
+    peaks = series.join(trough, "Symbol").where(
+        (F.col("Date") <= F.col("trough_date")) & (F.col("Close") == F.col("high"))
+    )
+    return peaks.groupBy("Symbol", "max_drawdown_pct", "trough_date").agg(
+        F.min("Date").alias("peak_date")
+    ).select("Symbol", "max_drawdown_pct", "peak_date", "trough_date")
+
+
+def run_max_drawdown_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deepest fall from a running high per symbol, with its peak and trough days."""
+    return max_drawdown_summary(tables.bar_store(spark, data_dir))

@@ -29,6 +29,7 @@ CASES = [
     (analytics.run_close_drawdown, analytics.CLOSE_DRAWDOWN_SQL),
     (analytics.run_sector_profit_loss, analytics.SECTOR_PROFIT_LOSS_SQL),
     (analytics.run_watchlist_index_correlation, analytics.WATCHLIST_INDEX_CORRELATION_SQL),
+    (analytics.run_max_drawdown_summary, analytics.MAX_DRAWDOWN_SUMMARY_SQL),
     (audits.run_store_duplicate_audit, audits.STORE_DUPLICATE_AUDIT_SQL),
     (audits.run_symbol_history_summary, audits.SYMBOL_HISTORY_SUMMARY_SQL),
     (audits.run_ohlc_consistency_check, audits.OHLC_CONSISTENCY_CHECK_SQL),
