@@ -117,10 +117,13 @@ class IncrementalView:
         self.merge(previous, new_bars).write.mode("overwrite").parquet(self._version(batch_id))
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """The newest version, presented."""
-        versions = spark.read.parquet(self.path)
-        newest = versions.agg(F.max("v").alias("v"))
-        return self.present(versions.join(newest, "v").drop("v"))
+        """The newest version, presented.
+
+        The newest version number comes from the folder names alone (a
+        partition column), so only that version's files are read.
+        """
+        newest = spark.read.parquet(self.path).select("v").distinct().agg(F.max("v")).first()[0]
+        return self.present(spark.read.parquet(self._version(newest)))
 
 
 class VolumeTrendView(IncrementalView):
