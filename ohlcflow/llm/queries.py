@@ -13,6 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ohlcflow.llm.packing import pack
+from ohlcflow.llm.repeated_lines import drop_repeated_lines
+from ohlcflow.llm.sharding import interleave
+from ohlcflow.llm.urls import judge_urls
+
+#: Host, path and verdict of the listed addresses.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,3 +42,30 @@ def run_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def run_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the later copies of line passages of 50 words or more."""
+    return drop_repeated_lines(table(spark, data_dir, "documents"), min_words=50)
+
+
+def run_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 40 shards that differ by one document at most and share one source mixture."""
+    text = F.coalesce("text", F.lit(""))
+    rows = table(spark, data_dir, "documents").select(
+        "doc_id",
+        "source",
+        (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
+    )
+    return interleave(rows, shards=40).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def run_url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's host, path and verdict under the listed addresses."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    pages = table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
