@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ohlcflow.llm.packing import pack
 from ohlcflow.llm.repeated_lines import drop_repeated_lines
 from ohlcflow.llm.sharding import interleave
+from ohlcflow.llm.toxicity import fit_toxicity, with_toxicity
 from ohlcflow.llm.urls import judge_urls
 
 #: Host, path and verdict of the listed addresses.
@@ -69,3 +70,16 @@ def run_url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     pages = table(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity; a fifth of the labels is held out of the fit by a checksum of the id."""
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0).alias("held_out")
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    model = fit_toxicity(documents, table(spark, data_dir, "labels").where(~held_out))
+    return with_toxicity(documents, model).select(
+        "doc_id",
+        held_out,
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
