@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ohlcflow.llm.near_duplicates import near_duplicates
 from ohlcflow.llm.packing import pack
 from ohlcflow.llm.repeated_lines import drop_repeated_lines
 from ohlcflow.llm.sharding import interleave
@@ -83,3 +84,8 @@ def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates: at least 0.8 of all two-word shingles shared."""
+    return near_duplicates(table(spark, data_dir, "documents"), similarity=0.8, words=2)

@@ -119,7 +119,8 @@ def repeated_runs(
     named = staging.keep(named)
     interval = ["size", "head", "tail"]
     earliest = named.groupBy(*interval).agg(F.min(F.struct("doc", "start")).alias("earliest"), F.count(F.lit(1)).alias("n"))
-    copies = named.join(earliest.where("n > 1"), interval).where(F.struct("doc", "start") > F.col("earliest"))
+    # Staged, so that the join reads both sides afresh and can split an interval with very many members.
+    copies = named.join(staging.keep(earliest.where("n > 1").drop("n")), interval).where(F.struct("doc", "start") > F.col("earliest"))
     covered = copies.select("doc", F.explode(F.sequence("start", "end")).alias("seq")).distinct()
     by_doc = Window.partitionBy("doc").orderBy("seq")
     return (

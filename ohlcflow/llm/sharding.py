@@ -23,7 +23,9 @@ def _placed(rows: DataFrame, groups: list[str], cell: str, order: list[str], nam
     sizes = rows.groupBy(*groups, cell).agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.partitionBy(*groups).orderBy(cell).rowsBetween(Window.unboundedPreceding, -1)
     begins = sizes.select(*groups, cell, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_begin"))
-    within = rows.withColumn("_row", F.row_number().over(Window.partitionBy(*groups, cell).orderBy(*order)))
+    # Dealt by cell, or the window would take over a coarser partitioning and sort a whole group in one task.
+    dealt = rows.repartition(*groups, cell)
+    within = dealt.withColumn("_row", F.row_number().over(Window.partitionBy(*groups, cell).orderBy(*order)))
     return (
         within.join(begins, [*groups, cell])
         .withColumn(name, F.col("_begin") + F.col("_row") - 1)
