@@ -159,22 +159,48 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, similarit
     )
 
 
-def _rooted(members: DataFrame, links: DataFrame, staging: Staging) -> DataFrame:
-    """Members of bands that still hold more than one component, with their roots and some member of the band."""
-    roots = components(links, staging)
-    placed = staging.keep(
-        members.join(roots.withColumnRenamed("node", "set"), "set", "left").select(
-            "band", "set", F.coalesce("root", "set").alias("root")
-        )
-    )
-    anyone = F.min_by(F.struct("set", "root"), F.xxhash64("band", "set"))
-    open_bands = staging.keep(
-        placed.groupBy("band")
-        .agg(F.min("root").alias("low"), F.max("root").alias("high"), anyone.alias("other"))
-        .where("low <> high")
-        .select("band", "other")
+def _compared(groups: DataFrame, sets: DataFrame, similarity: float, block_shingles: int = 500_000) -> DataFrame:
+    """The links between sets of one group ``lead`` that have different roots, from the full sets.
+
+    A group is dealt into blocks of about ``block_shingles`` hashes, and a task
+    compares two blocks by one matrix product. Only links leave the task.
+    """
+    sizes = groups.groupBy("lead").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
+    dealt = groups.join(sizes, "lead").withColumn("block", F.pmod(F.xxhash64("set"), "blocks"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    both = (
+        dealt.withColumn("other", every)
+        .select("lead", "set", "root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+        .join(sets, "set")
     )
-    return placed.join(open_bands, "band")
+
+    def compare(table):
+        import numpy as np
+        import pyarrow as pa
+
+        names = table.column("set").to_numpy()
+        values = table.column("members").combine_chunks()
+        counts = values.value_lengths().to_numpy()
+        _, place, seen = np.unique(values.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        row = np.repeat(np.arange(len(names)), counts)
+        common = seen[place] > 1
+        number = np.cumsum(seen > 1) - 1
+        row, column = row[common], number[place[common]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        shared = np.zeros((len(names), len(names)), np.float32)
+        for low in range(0, int(number[-1]) + 1 if len(number) else 0, 4096):
+            a, b = np.searchsorted(column, (low, low + 4096))
+            held = np.zeros((len(names), 4096), np.float32)
+            held[row[a:b], column[a:b] - low] = 1
+            shared += held @ held.T
+        every = counts[:, None] + counts[None, :] - shared
+        root = table.column("root").to_numpy()
+        new = (root[:, None] != root[None, :]) & (100 * shared >= round(100 * similarity) * every)
+        one, two = np.nonzero(np.triu(new, 1))
+        return pa.table({"a": names[one], "b": names[two]})
+
+    return both.groupBy("lead", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(
@@ -195,9 +221,9 @@ def near_duplicates(
 
     Documents with equal sets count as one from the start. Candidates share one
     of 25 bands of 5 registers; a pair at 0.8 is missed with a chance below
-    0.0001. A band's members are compared with one of them, then with another
-    one picked by a hash (twice), and only members that are still in different
-    components with each other.
+    0.0001. A band's members are compared with the one that shares most bands
+    with others. Where that leaves them in several components, all members of
+    the bands with the same lead are compared, in blocks.
     """
     staging = Staging(documents.sparkSession, "near-duplicates")
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
@@ -208,26 +234,29 @@ def near_duplicates(
         *[F.xxhash64(F.lit(k), F.substring("sketch", 1 + 2 * ROWS * k, 2 * ROWS)) for k in range(BANDS)]
     )
     spread = classes.select("set", F.explode(bands).alias("band"))
-    shared = staging.keep(spread.groupBy("band").agg(F.min("set").alias("lead"), F.count(F.lit(1)).alias("n")).where("n > 1").select("band", "lead"))
-    members = staging.keep(spread.join(shared, "band").select("band", "set", "lead"))
+    shared = staging.keep(spread.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    members = staging.keep(spread.join(shared, "band"))
+    # The text that others were copied from shares bands with all of them, so it has most company.
+    company = members.groupBy("set").agg(F.sum("n").alias("company"))
+    members = staging.keep(members.select("band", "set").join(company, "set"))
+    leads = staging.keep(members.groupBy("band").agg(F.max(F.struct("company", "set")).alias("lead")))
+    led = staging.keep(members.join(leads, "band").select("set", F.col("lead.set").alias("lead")).distinct())
     involved = members.select("set").distinct()
     chosen = rows.join(involved, "set", "left_semi").groupBy("set").agg(F.min(F.struct("id", "text_hash")).alias("text_key"))
     keyed = texts.select(F.struct("id", F.xxhash64("text").alias("text_hash")).alias("text_key"), "text")
     sets = staging.keep(_full_sets(keyed.join(chosen, "text_key").select("set", "text"), words).dropDuplicates(["set"]))
 
-    links = _confirmed(
-        members.where("set <> lead").select(F.col("set").alias("a"), F.col("lead").alias("b")).distinct(),
-        sketches, sets, similarity, staging,
+    pairs = led.where("set <> lead").select(F.least("set", "lead").alias("a"), F.greatest("set", "lead").alias("b"))
+    links = _confirmed(pairs.distinct(), sketches, sets, similarity, staging)
+    roots = components(links, staging).withColumnRenamed("node", "set")
+    placed = staging.keep(
+        led.join(roots, "set", "left")
+        .withColumn("root", F.coalesce("root", "set"))
+        .join(classes.select("set", "n_shingles"), "set")
     )
-    for _ in range(2):
-        still = _rooted(members, links, staging).where("root <> other.root")
-        more = still.select(F.least("set", "other.set").alias("a"), F.greatest("set", "other.set").alias("b")).distinct()
-        links = links.unionByName(_confirmed(more, sketches, sets, similarity, staging))
-    still = _rooted(members, links, staging)
-    one = still.select("band", F.col("set").alias("a"), F.col("root").alias("root_a"))
-    two = still.select("band", F.col("set").alias("b"), F.col("root").alias("root_b"))
-    rest = one.join(two, "band").where("a < b and root_a <> root_b").select("a", "b").distinct()
-    links = links.unionByName(_confirmed(rest, sketches, sets, similarity, staging))
+    divided = placed.groupBy("lead").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    open_groups = staging.keep(placed.join(divided.select("lead"), "lead"))
+    links = links.unionByName(staging.keep(_compared(open_groups, sets, similarity)))
     roots = components(links, staging).withColumnRenamed("node", "set")
 
     placed = classes.join(roots, "set", "left").select("set", "first_id", F.coalesce("root", "set").alias("root"))
