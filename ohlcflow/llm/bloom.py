@@ -51,3 +51,44 @@ class BlockedBloomFilter:
         for k in range(WORDS):
             found &= block[:, k].view(np.uint64) >> (second >> np.uint64(6 * k) & np.uint64(63)) & np.uint64(1) == 1
         return found
+
+    def known(self, keys):
+        """As :meth:`may_hold`, for keys that are 64-bit hashes already."""
+        import numpy as np
+
+        from ohlcflow.llm.shingles import mixed
+
+        keys = keys.view(np.uint64)
+        return self.may_hold(keys.view(np.int64), mixed(keys).view(np.int64))
+
+    @classmethod
+    def of_hashes(cls, keys: DataFrame, column: str) -> BlockedBloomFilter:
+        """A filter for :meth:`known` over a column of 64-bit hashes."""
+
+        @F.arrow_udf("long")
+        def second(values):
+            import numpy as np
+            import pyarrow as pa
+
+            from ohlcflow.llm.shingles import mixed
+
+            return pa.array(mixed(values.to_numpy(zero_copy_only=False).view(np.uint64)).view(np.int64))
+
+        return cls.of(keys.select(F.col(column).alias("a"), second(F.col(column)).alias("b")), "a", "b")
+
+
+def may_be_in(keys: DataFrame, column: str) -> Column:
+    """Whether a row's ``column``, a 64-bit hash, may be among that column of ``keys``; never false for one that is."""
+    first, second = key_hashes(F.col(column))
+    spark = keys.sparkSession
+    found = BlockedBloomFilter.of(keys.select(first.alias("a"), second.alias("b")), "a", "b")
+    shared = spark.sparkContext.broadcast(found.words)
+
+    @F.arrow_udf("boolean")
+    def tested(first, second):
+        import pyarrow as pa
+
+        values = [part.to_numpy(zero_copy_only=False) for part in (first, second)]
+        return pa.array(BlockedBloomFilter(shared.value).may_hold(*values))
+
+    return tested(first, second)

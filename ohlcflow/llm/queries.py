@@ -12,8 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ohlcflow.llm.contamination import contained_items
 from ohlcflow.llm.near_duplicates import near_duplicates
 from ohlcflow.llm.packing import pack
+from ohlcflow.llm.repeated_bytes import without_repeats
 from ohlcflow.llm.repeated_lines import drop_repeated_lines
 from ohlcflow.llm.sharding import interleave
 from ohlcflow.llm.toxicity import fit_toxicity, with_toxicity
@@ -89,3 +91,16 @@ def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates: at least 0.8 of all two-word shingles shared."""
     return near_duplicates(table(spark, data_dir, "documents"), similarity=0.8, words=2)
+
+
+def run_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the bytes of any 400-byte string that stands elsewhere too."""
+    return without_repeats(table(spark, data_dir, "documents"), length=400).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def run_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document and benchmark item of which it holds 0.8 or more of the five-word shingles."""
+    found = contained_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), containment=0.8)
+    return found.select(F.col("doc.id").alias("doc_id"), "item_id", "containment")
