@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ohlcflow.llm.contamination import contained_items
 from ohlcflow.llm.near_duplicates import near_duplicates
+from ohlcflow.llm.near_vectors import near_vectors
 from ohlcflow.llm.packing import pack
 from ohlcflow.llm.repeated_bytes import without_repeats
 from ohlcflow.llm.repeated_lines import drop_repeated_lines
@@ -104,3 +105,8 @@ def run_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document and benchmark item of which it holds 0.8 or more of the five-word shingles."""
     found = contained_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), containment=0.8)
     return found.select(F.col("doc.id").alias("doc_id"), "item_id", "containment")
+
+
+def run_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links to others of its label at a cosine of 0.93 or more."""
+    return near_vectors(table(spark, data_dir, "embeddings"), similarity=0.93)

@@ -99,24 +99,34 @@ def _each(starts, ends):
     return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
-def _totals(keys, known: list | None):
+def _by_row(column) -> Iterator:
+    """The keys and totals of each row, as two arrays."""
+    import numpy as np
+
+    ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    pairs = column.flatten()
+    keys, totals = (pairs.field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
+    for start, end in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True):
+        yield keys[start:end], totals[start:end]
+
+
+def _totals(keys, known: tuple):
     """How often the corpus has each key, by the list of those that it has more than once; else 0."""
     import numpy as np
 
-    if not known:
+    listed, totals = known[0].astype(np.int64).view(np.uint64), known[1]
+    if not len(listed):
         return np.zeros(len(keys), np.int64)
-    listed, totals = (np.array([pair[name] for pair in known], np.int64) for name in ("key", "n"))
-    listed = listed.view(np.uint64)
     order = np.argsort(listed)
     place = order[np.minimum(np.searchsorted(listed, keys, sorter=order), len(order) - 1)]
     return np.where(listed[place] == keys, totals[place], 0)
 
 
-def _anchor_keys(strings: Strings, known: list):
+def _anchor_keys(strings: Strings, known: tuple):
     return strings.anchor_keys()
 
 
-def _range_keys(strings: Strings, known: list):
+def _range_keys(strings: Strings, known: tuple):
     import numpy as np
 
     likely = _totals(strings.anchor_keys(), known) > 0
@@ -125,7 +135,7 @@ def _range_keys(strings: Strings, known: list):
     return np.concatenate((shared, whole[whole != 0]))
 
 
-def _string_keys(strings: Strings, known: list):
+def _string_keys(strings: Strings, known: tuple):
     import numpy as np
 
     starts, ends, shared, whole = strings.ranges()
@@ -143,7 +153,8 @@ def _keys(texts: DataFrame, length: int, find: Callable) -> DataFrame:
 
         for batch in batches:
             docs, found, counts = [], [], []
-            for doc, text, known in zip(*[column.to_pylist() for column in batch.columns], strict=True):
+            rows = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), _by_row(batch.column(2)), strict=True)
+            for doc, text, known in rows:
                 strings = Strings(text, length)
                 if strings.count:
                     keys, n = np.unique(find(strings, known), return_counts=True)
@@ -200,7 +211,9 @@ def without_repeats(
 
         for batch in batches:
             rows = []
-            for text, known, single in zip(*[column.to_pylist() for column in batch.columns[1:]], strict=True):
+            for text, known, single in zip(
+                batch.column(1).to_pylist(), _by_row(batch.column(2)), _by_row(batch.column(3)), strict=True
+            ):
                 found = Strings(text, length)
                 starts, ends, shared, whole = found.ranges()
                 sure = _totals(whole, known) > 0
