@@ -15,6 +15,8 @@ def pearson(x: Column, y: Column) -> Column:
     both = x.isNotNull() & y.isNotNull()
     xs = F.when(both, x.cast("double"))
     ys = F.when(both, y.cast("double"))
+    varies = (F.min(xs) < F.max(xs)) & (F.min(ys) < F.max(ys))
     r = F.try_divide(F.covar_samp(xs, ys), F.sqrt(F.covar_samp(xs, xs) * F.covar_samp(ys, ys)))
-    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    # Merged partial sums can leave a constant series a tiny variance, so its range decides.
+    return F.when(varies & r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 

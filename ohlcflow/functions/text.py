@@ -48,7 +48,9 @@ def to_whole_number(text: Column) -> Column:
     NULL when the text is not a number, has a fraction, or exceeds BIGINT.
     """
     exact = F.when(is_number(text), text.try_cast("decimal(38,18)"))
-    return F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+    # The decimal keeps 18 places; a plain number's fraction is judged on all of its digits.
+    fraction = text.rlike(r"\.\d*[1-9]\d*\s*$")
+    return F.when((exact == F.floor(exact)) & ~fraction, exact.try_cast("bigint"))
 
 
 def to_iso_date(text: Column) -> Column:

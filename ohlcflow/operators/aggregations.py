@@ -97,11 +97,13 @@ def pairwise_pearson(df: DataFrame, by: Sequence[str], cells: Sequence[tuple[str
     both = F.col("xv").isNotNull() & F.col("yv").isNotNull()
     xs, ys = F.when(both, F.col("xv")), F.when(both, F.col("yv"))
     stats = unpivoted.groupBy(*by, "x", "y").agg(
-        F.covar_samp(xs, ys).alias("cxy"), F.covar_samp(xs, xs).alias("cxx"), F.covar_samp(ys, ys).alias("cyy")
+        F.covar_samp(xs, ys).alias("cxy"), F.covar_samp(xs, xs).alias("cxx"), F.covar_samp(ys, ys).alias("cyy"),
+        # Merged partial sums can leave a constant series a tiny variance, so its range decides.
+        ((F.min(xs) < F.max(xs)) & (F.min(ys) < F.max(ys))).alias("varies"),
     )
     r = F.try_divide(F.col("cxy"), F.sqrt(F.col("cxx") * F.col("cyy")))
     return stats.select(
-        *by, "x", "y", F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("corr")
+        *by, "x", "y", F.when(F.col("varies") & r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("corr")
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def moving_averages(bars: DataFrame, sizes: Sequence[int] = (50,), column: str = "close",
-                    scale: int = 10) -> DataFrame:
+                    scale: int = 18) -> DataFrame:
     """Trailing means of ``column`` over each symbol's last ``n`` trading dates.
 
     A bar's frame is its own date and the symbol's ``n - 1`` latest earlier

@@ -8,6 +8,8 @@ stores they load start as a copy of the data folder's ``bar_store``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ WHERE (SELECT count(*) FROM (
 
 def as_uri(path: str) -> str:
     """A path with a file-system scheme; plain paths become ``file://`` URIs."""
-    return path if "://" in path else f"file://{path}"
+    return path if re.match(r"[A-Za-z][A-Za-z0-9+.-]+:", path) else f"file://{path}"
 
 
 def seeded_store(spark: SparkSession, data_dir: str, work: str) -> str:

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from ohlcflow.schema import BAR_COLUMNS
 
+#: Flat CSV files have a header and keep the spaces around a text.
+FLAT_CSV = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def _store_layout(bars: DataFrame) -> DataFrame:
     """Rebalances bars by symbol before a partitioned write.
@@ -47,22 +50,22 @@ def append_store(bars: DataFrame, path: str, fmt: str = "csv") -> None:
 
 def overwrite_csv(df: DataFrame, path: str) -> None:
     """Replaces a flat header CSV folder."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**FLAT_CSV).csv(path)
 
 
 def append_csv(df: DataFrame, path: str) -> None:
     """Appends to a flat header CSV folder, keeping what was there."""
-    df.write.mode("append").option("header", True).csv(path)
+    df.write.mode("append").options(**FLAT_CSV).csv(path)
 
 
 def create_csv(df: DataFrame, path: str) -> None:
     """Writes a new flat header CSV folder; fails, changing nothing, if it exists."""
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    df.write.mode("errorifexists").options(**FLAT_CSV).csv(path)
 
 
 def publish(df: DataFrame, uri: str, mode: str = "overwrite") -> None:
     """Writes a header CSV table to any Hadoop file-system URI straight from the executors."""
-    df.write.mode(mode).option("header", True).csv(uri)
+    df.write.mode(mode).options(**FLAT_CSV).csv(uri)
 
 
 def file_manifest(spark: SparkSession, path: str) -> DataFrame:

@@ -29,6 +29,17 @@ PAYLOAD_REASONS = ("fetch_failed", "malformed_json", "no_series", "no_symbol", "
 BAD_VALUE = "bad_value"
 
 
+def _wrapped(text: Column) -> Column:
+    """The text parsed as the content of a JSON array.
+
+    A stray closing bracket could end the array early and hide what follows,
+    so the text must also parse as the value of an object's field.
+    """
+    inner = strip_space(text)
+    alone = F.try_parse_json(F.concat(F.lit('{"d":'), inner, F.lit("}"))).isNotNull()
+    return F.when(alone, F.try_parse_json(F.concat(F.lit("["), inner, F.lit("]"))))
+
+
 def single_document(text: Column) -> Column:
     """The JSON value a text holds when it holds exactly one, else NULL.
 
@@ -36,8 +47,7 @@ def single_document(text: Column) -> Column:
     JSON lines, trailing junk and empty text, which a plain parse would
     silently cut at the first value.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), strip_space(text), F.lit("]")))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
+    items = F.try_variant_get(_wrapped(text), "$", "array<variant>")
     return F.when(F.size(items) == 1, items[0])
 
 
@@ -54,8 +64,7 @@ def _documents(df: DataFrame, text: Column, keep: list[str], out: str) -> DataFr
     Two projections, so each text is parsed once per row however often the
     result is used.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), strip_space(text), F.lit("]")))
-    staged = df.select(*keep, F.try_variant_get(wrapped, "$", "array<variant>").alias("_items"))
+    staged = df.select(*keep, F.try_variant_get(_wrapped(text), "$", "array<variant>").alias("_items"))
     return staged.select(*keep, F.when(F.size("_items") == 1, F.col("_items")[0]).alias(out))
 
 
@@ -180,10 +189,7 @@ def merge_json_lines(payloads: DataFrame) -> DataFrame:
     lines = payloads.where(F.col("body").isNotNull()).select(
         "fetch_id", F.posexplode(F.split(F.col("body"), "\n")).alias("pos", "line")
     )
-    # Only a line that starts with "{" and ends with "}" can alone be an
-    # object; the cheap test spares parsing the lines of pretty-printed bodies.
-    candidates = lines.where(F.col("line").rlike(r"^\s*\{.*\}\s*$"))
-    parsed = _documents(candidates, F.col("line"), ["fetch_id", "pos"], "value")
+    parsed = _documents(lines, F.col("line"), ["fetch_id", "pos"], "value")
     objects = parsed.select(
         "fetch_id", "pos", F.try_variant_get("value", "$", "map<string,variant>").alias("obj")
     )

@@ -41,8 +41,13 @@ from ohlcflow.sources.store import read_store
 
 
 def _read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
-    """A committed Parquet folder, or None when it does not exist (yet)."""
+    """A committed Parquet folder, or None when it does not exist or its write was cut short.
+
+    Files may lie in a folder whose write never ended; only the marker that
+    Spark leaves last tells that they are all there.
+    """
     try:
+        spark.read.text(f"{path}/_SUCCESS")
         return spark.read.parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err).lower():
