@@ -153,7 +153,8 @@ def watchlist_pair_correlation(bars: DataFrame, watchlists: DataFrame) -> DataFr
     """
     # One aggregation of the bars per symbol-day serves both which symbols are
     # stored and their daily closes (the plan reuses its shuffle).
-    per_day = bars.groupBy("symbol", "trade_date").agg(F.avg("close").alias("close"))
+    listed = bars.join(watchlists.select("symbol").distinct(), "symbol", "left_semi")
+    per_day = listed.groupBy("symbol", "trade_date").agg(F.avg("close").alias("close"))
     stored = per_day.select("symbol").distinct()
     entries = watchlists.select("watchlist_id", "symbol").distinct().join(stored, "symbol", "left_semi")
     a = entries.select("watchlist_id", F.col("symbol").alias("symbol_a"))

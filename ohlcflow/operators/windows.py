@@ -8,22 +8,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def moving_averages(bars: DataFrame, sizes: Sequence[int] = (50,), column: str = "close",
-                    scale: int = 18) -> DataFrame:
-    """Trailing means of ``column`` over each symbol's last ``n`` trading dates.
+def daily_averages(bars: DataFrame, sizes: Sequence[int] = (50,), column: str = "close",
+                   scale: int = 18) -> DataFrame:
+    """Trailing means per symbol and trading date: ``(symbol, trade_date, MA_<n>...)``.
 
-    A bar's frame is its own date and the symbol's ``n - 1`` latest earlier
-    dates that have bars (calendar gaps do not count); all bars of those
-    dates count, repeats included; early rows average what exists; NULL when
-    the frame has no value. Output: every input bar as
-    ``(Symbol, Date, Close, MA_<n>...)``.
-
-    Plan: bars are first summed per symbol and date (map-side combine), so
-    the window runs over one row per symbol-day, a series bounded by the
-    trading calendar however many repeats or rows a symbol has. Running
-    totals in exact decimal arithmetic and a lag of ``n`` dates give each
-    window sum in one pass, independent of summation order. The per-day
-    averages are then joined back to the bars.
+    Bars are first summed per symbol and date (map-side combine), so the window
+    runs over one row per symbol-day, a series bounded by the trading calendar
+    however many repeats or rows a symbol has. Running totals in exact decimal
+    arithmetic and a lag of ``n`` dates give each window sum in one pass,
+    independent of summation order.
     """
     exact = F.col(column).cast(f"decimal(38,{scale})")
     daily = bars.groupBy("symbol", "trade_date").agg(
@@ -41,7 +34,22 @@ def moving_averages(bars: DataFrame, sizes: Sequence[int] = (50,), column: str =
         total = (F.col("cs") - F.coalesce(F.lag("cs", n).over(by_date), F.lit(0))).cast("double")
         count = (F.col("cc") - F.coalesce(F.lag("cc", n).over(by_date), F.lit(0))).cast("double")
         averages.append(F.when(count > 0, total / count).alias(f"MA_{n}"))
-    daily = daily.select("symbol", "trade_date", *averages)
+    return daily.select("symbol", "trade_date", *averages)
+
+
+def moving_averages(bars: DataFrame, sizes: Sequence[int] = (50,), column: str = "close",
+                    scale: int = 18) -> DataFrame:
+    """Trailing means of ``column`` over each symbol's last ``n`` trading dates.
+
+    A bar's frame is its own date and the symbol's ``n - 1`` latest earlier
+    dates that have bars (calendar gaps do not count); all bars of those
+    dates count, repeats included; early rows average what exists; NULL when
+    the frame has no value. Output: every input bar as
+    ``(Symbol, Date, Close, MA_<n>...)``.
+
+    The averages of a day (see :func:`daily_averages`) are joined to its bars.
+    """
+    daily = daily_averages(bars, sizes, column, scale)
     return bars.select("symbol", "trade_date", column).join(daily, ["symbol", "trade_date"]).select(
         F.col("symbol").alias("Symbol"),
         F.col("trade_date").alias("Date"),

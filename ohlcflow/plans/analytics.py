@@ -6,7 +6,7 @@ result frame; the operators it composes live in :mod:`ohlcflow.operators`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ohlcflow.functions.prices import intraday_range
@@ -221,8 +221,6 @@ def close_to_close_returns(bars: DataFrame) -> DataFrame:
     return proper, unlike the intraday range reported as ``daily_return``.
     Bars are reduced to one row per symbol-day before the window.
     """
-    from pyspark.sql import Window
-
     daily = agg.daily_closes(bars)
     prev = F.lag("close").over(Window.partitionBy("symbol").orderBy("trade_date"))
     paired = daily.select("symbol", "trade_date", "close", prev.alias("prev_close"))
@@ -238,8 +236,6 @@ def rolling_volatility(bars: DataFrame, n: int = 20) -> DataFrame:
 
     ``(Symbol, Date, volatility_<n>, n_returns)``; NULL with fewer than two returns.
     """
-    from pyspark.sql import Window
-
     frame = Window.partitionBy("Symbol").orderBy("Date").rowsBetween(-(n - 1), 0)
     returns = close_to_close_returns(bars)
     return returns.select(
@@ -290,8 +286,6 @@ def close_drawdown(bars: DataFrame) -> DataFrame:
     mean of its non-NULL stored closes. The running maximum is a single
     ordered pass over one row per symbol-day.
     """
-    from pyspark.sql import Window
-
     daily = agg.daily_closes(bars)
     upto = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
     highs = daily.select("symbol", "trade_date", "close", F.max("close").over(upto).alias("running_high"))
@@ -440,7 +434,8 @@ def watchlist_index_correlation(bars: DataFrame, watchlists: DataFrame) -> DataF
     correlations, the work is linear in the list's size: each member is
     joined once with its list's daily index.
     """
-    per_day = bars.groupBy("symbol", "trade_date").agg(F.avg("close").alias("close"))
+    listed = bars.join(watchlists.select("symbol").distinct(), "symbol", "left_semi")
+    per_day = listed.groupBy("symbol", "trade_date").agg(F.avg("close").alias("close"))
     stored = per_day.select("symbol").distinct()
     entries = watchlists.select("watchlist_id", "symbol").distinct().join(stored, "symbol", "left_semi")
     members = entries.join(per_day.where(F.col("close").isNotNull()), "symbol")
@@ -483,22 +478,21 @@ def max_drawdown_summary(bars: DataFrame) -> DataFrame:
     ``(Symbol, max_drawdown_pct, peak_date, trough_date)``: the trough is the
     earliest day with the lowest drawdown (0 when the close never fell below
     its high), the peak the earliest day up to the trough whose close set the
-    high in force at the trough. Every step joins on the symbol over one row
-    per symbol-day, so the cost is linear in the daily series.
+    high in force at the trough. The running high carries its day along, so one
+    ordered pass over a symbol's days finds both.
     """
-    series = close_drawdown(bars)
-    trough = series.where(F.col("DrawdownPct").isNotNull()).groupBy("Symbol").agg(
-        F.min_by(F.struct("DrawdownPct", "Date", "RunningHigh"), F.struct("DrawdownPct", "Date")).alias("t")
-    ).select(
-        "Symbol", F.col("t.DrawdownPct").alias("max_drawdown_pct"),
-        F.col("t.Date").alias("trough_date"), F.col("t.RunningHigh").alias("high"),
-    )
-    peaks = series.join(trough, "Symbol").where(
-        (F.col("Date") <= F.col("trough_date")) & (F.col("Close") == F.col("high"))
-    )
-    return peaks.groupBy("Symbol", "max_drawdown_pct", "trough_date").agg(
-        F.min("Date").alias("peak_date")
-    ).select("Symbol", "max_drawdown_pct", "peak_date", "trough_date")
+    upto = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
+    # Of equal highs the earliest day counts, hence the negative day number.
+    high = F.struct("close", (-F.unix_date("trade_date")).alias("day"))
+    days = agg.daily_closes(bars).select("symbol", "trade_date", "close", F.max(high).over(upto).alias("high"))
+    fall = F.try_divide(F.col("close") - F.col("high.close"), F.col("high.close")) * F.lit(100.0)
+    deepest = days.select(
+        F.col("symbol").alias("Symbol"), fall.alias("max_drawdown_pct"),
+        F.date_from_unix_date(-F.col("high.day")).alias("peak_date"), F.col("trade_date").alias("trough_date"),
+    ).where(F.col("max_drawdown_pct").isNotNull())
+    return deepest.groupBy("Symbol").agg(
+        F.min(F.struct("max_drawdown_pct", "trough_date", "peak_date")).alias("t")
+    ).select("Symbol", "t.max_drawdown_pct", "t.peak_date", "t.trough_date")
 
 
 def run_max_drawdown_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,18 +82,28 @@ def new_keys_only(bars: DataFrame, stored: DataFrame) -> DataFrame:
     return bars.join(stored.select(*KEY_COLUMNS).distinct(), KEY_COLUMNS, "left_anti")
 
 
-def symbols_in(bars: DataFrame) -> list[str]:
-    """The distinct symbols of a batch of new bars.
+def stored_bars_of(bars: DataFrame, store: str, work: str) -> DataFrame:
+    """Stored bars of the symbols present in ``bars``.
 
-    A batch names at most the ticker universe, so the list is small; it
-    lets the store scan open only those symbols' folders.
+    The symbols are staged under ``work``, so their size is known: a list small
+    enough to broadcast also prunes the store's folders at run time, a longer
+    one is joined by a shuffle. Nothing is collected.
     """
-    return sorted(r[0] for r in bars.select("symbol").distinct().collect())
+    symbols = stage(bars.select("symbol").distinct(), f"{work}/symbols")
+    # Folders are pruned only by a side that has a filter; this one keeps every symbol.
+    return read_store(bars.sparkSession, store).join(symbols.where(F.col("symbol") >= ""), "symbol", "left_semi")
 
 
-def stored_keys_for(spark: SparkSession, store: str, bars: DataFrame) -> DataFrame:
-    """Stored keys of the symbols present in ``bars``, read from their folders only."""
-    return read_store(spark, store, symbols_in(bars)).select(*KEY_COLUMNS)
+def append_new_bars(bars: DataFrame, store: str, work: str) -> DataFrame:
+    """Appends the bars whose keys the store lacks; returns them with all their columns.
+
+    They are staged before the append, so the store is never read while it is
+    being written, and a rerun appends nothing.
+    """
+    bars = stage(bars, f"{work}/candidates")
+    appended = stage(new_keys_only(bars, stored_bars_of(bars, store, work)), f"{work}/appended")
+    append_store(appended, store)
+    return appended
 
 
 def full_history_load(payloads: DataFrame, store: str, quarantine: str, work: str) -> DataFrame:
@@ -107,7 +117,7 @@ def full_history_load(payloads: DataFrame, store: str, quarantine: str, work: st
     quarantine_payload_rejects(parsed, quarantine)
     loaded = latest_versions(payload_bars(parsed, keep=("fetched_at",)))
     replace_symbols(loaded, store)
-    return read_store(parsed.sparkSession, store, symbols_in(payload_bars(parsed)))
+    return stored_bars_of(payload_bars(parsed), store, work).select(*BAR_COLUMNS)
 
 
 def history_bars(payloads: DataFrame) -> DataFrame:
@@ -127,9 +137,7 @@ def daily_load(payloads: DataFrame, store: str, quarantine: str, work: str,
 
     ``day`` defaults to the largest ``run_date`` among the payloads, never
     the clock. Only payloads of that run and bars dated that day count; keys
-    the store already has are skipped, so a rerun appends nothing. The new
-    rows are staged before the append so the store is never read while it
-    is being written.
+    the store already has are skipped, so a rerun appends nothing.
     """
     day = as_date(day) or latest_run_date(payloads)
     spark = payloads.sparkSession
@@ -137,54 +145,39 @@ def daily_load(payloads: DataFrame, store: str, quarantine: str, work: str,
         return spark.createDataFrame([], read_store(spark, store).schema)
     parsed = _stage_parsed(payloads.where(F.col("run_date") == F.lit(day)), work)
     quarantine_payload_rejects(parsed, quarantine)
-    candidates = daily_candidates(parsed)
-    stored = stored_keys_for(spark, store, candidates).where(F.col("trade_date") == F.lit(day))
-    fresh = new_keys_only(candidates, stored)
-    appended = stage(fresh.select(*BAR_COLUMNS), f"{work}/appended")
-    append_store(appended, store)
-    return appended
+    return append_new_bars(daily_candidates(parsed).select(*BAR_COLUMNS), store, work)
 
 
 def backfill(payloads: DataFrame, store: str, quarantine: str, work: str, progress: str,
-             days_per_batch: int | None = None) -> DataFrame:
+             days_per_batch: int | None = 1) -> DataFrame:
     """Replays the daily load for every run day not yet done, oldest first.
 
-    A day's load only appends bars dated that day, so days never compete for
-    a key and may be loaded in batches: each batch is checked against the
-    store left by earlier batches, appended, and its days recorded in
-    ``progress``; a stopped replay resumes from the first unfinished day.
-    Returns the rows appended by this call.
+    A day's load only appends bars dated that day, so days never compete for a
+    key: the payloads are parsed and compared with the store once, and then
+    each day is appended and recorded in ``progress`` before the next. A stopped
+    replay resumes from the first unfinished day. ``days_per_batch`` appends
+    several days at a time, None all of them. Returns the rows appended by this call.
     """
     spark = payloads.sparkSession
     days = payloads.select("run_date").where(F.col("run_date").isNotNull()).distinct()
     try:
-        done = spark.read.parquet(progress)
-        days = days.join(done, "run_date", "left_anti")
+        days = days.join(spark.read.parquet(progress), "run_date", "left_anti")
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
     pending = sorted(r[0] for r in days.collect())
+    todays = parse_payloads(payloads.where(F.col("run_date").isin(pending))).select(*PARSED_COLUMNS)
+    # Of the long histories only rejects and the run day's own bars are needed.
+    parsed = stage(todays.where(~F.col("bar_ok") | (F.col("trade_date") == F.col("run_date"))), f"{work}/parsed")
+    quarantine_payload_rejects(parsed, quarantine)
+    candidates = stage(daily_candidates(parsed).select(*BAR_COLUMNS), f"{work}/candidates")
+    fresh = stage(new_keys_only(candidates, stored_bars_of(candidates, store, work)), f"{work}/appended")
     size = days_per_batch or max(len(pending), 1)
-    appended = []
     for i in range(0, len(pending), size):
         batch = pending[i:i + size]
-        batch_dir = f"{work}/batch-{i // size:05d}"
-        todays = payloads.where(F.col("run_date").isin(batch))
-        parsed = _stage_parsed(todays, batch_dir)
-        quarantine_payload_rejects(parsed, quarantine)
-        candidates = daily_candidates(parsed)
-        stored = stored_keys_for(spark, store, candidates).where(F.col("trade_date").isin(batch))
-        fresh = new_keys_only(candidates, stored)
-        rows = stage(fresh.select(*BAR_COLUMNS), f"{batch_dir}/appended")
-        append_store(rows, store)
-        spark.createDataFrame([(d,) for d in batch], "run_date DATE").write.mode("append").parquet(progress)
-        appended.append(rows)
-    if not appended:
-        return spark.createDataFrame([], read_store(spark, store).schema)
-    out = appended[0]
-    for rows in appended[1:]:
-        out = out.unionByName(rows)
-    return out
+        append_store(fresh.where(F.col("trade_date").isin(batch)), store)
+        spark.createDataFrame([(day,) for day in batch], "run_date DATE").coalesce(1).write.mode("append").parquet(progress)
+    return fresh
 
 
 def landing_import(lines: DataFrame, store: str, quarantine: str, work: str) -> DataFrame:
@@ -193,14 +186,10 @@ def landing_import(lines: DataFrame, store: str, quarantine: str, work: str) ->
     One bar per key, from the smallest file path then line number; keys the
     store holds are skipped, so importing the same files again appends nothing.
     """
-    spark = lines.sparkSession
     parsed = stage(parse_landing_lines(lines), f"{work}/parsed")
     quarantine_line_rejects(landing_rejects(parsed), quarantine, work)
     candidates = first_landed(landing_bars(parsed))
-    fresh = new_keys_only(candidates, stored_keys_for(spark, store, candidates))
-    appended = stage(fresh.select(*BAR_COLUMNS), f"{work}/appended")
-    append_store(appended, store)
-    return appended
+    return append_new_bars(candidates.select(*BAR_COLUMNS), store, work)
 
 
 def compact_store(bars: DataFrame, store: str, quarantine: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import sys
 import time
 import urllib.error
@@ -20,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BASE_URL = "https://quotes.example.invalid/query"
@@ -34,6 +35,13 @@ FETCH_SCHEMA = (
 Transport = Callable[[str], tuple[int, str]]
 
 
+def request_url(symbol: Column, output_size: Column, base_url: str = DEFAULT_BASE_URL,
+                function: str = DAILY_FUNCTION) -> Column:
+    """The address that asks for a symbol's daily history."""
+    prefix = F.lit(f"{base_url}?function={function}&symbol=")
+    return F.concat(prefix, F.url_encode(symbol), F.lit("&outputsize="), output_size)
+
+
 def quote_requests(symbols: DataFrame, base_url: str = DEFAULT_BASE_URL, output_size: str = "compact",
                    function: str = DAILY_FUNCTION) -> DataFrame:
     """One request URL per symbol: ``(symbol, output_size, url)``.
@@ -41,9 +49,9 @@ def quote_requests(symbols: DataFrame, base_url: str = DEFAULT_BASE_URL, output_
     The symbol is percent-encoded as form data (UTF-8 bytes; letters, digits
     and ``. - _ *`` kept; space as ``+``), so ``&`` cannot cut the query.
     """
-    prefix = f"{base_url}?function={function}&symbol="
-    url = F.concat(F.lit(prefix), F.url_encode(F.col("symbol")), F.lit(f"&outputsize={output_size}"))
-    return symbols.select("symbol", F.lit(output_size).alias("output_size"), url.alias("url"))
+    size = F.lit(output_size)
+    url = request_url(F.col("symbol"), size, base_url, function)
+    return symbols.select("symbol", size.alias("output_size"), url.alias("url"))
 
 
 class HttpTransport:
@@ -81,11 +89,15 @@ class FileTransport:
     The response for symbol ``s`` is the text of the file in
     ``<root>/key=<hex of s's UTF-8 bytes>/`` (the layout Spark's text writer
     leaves when partitioning by ``key``), without its final line break; a
-    missing folder answers 404. ``root`` must be readable from every executor.
+    missing folder answers 404. ``root`` is a path or ``file:`` URI that every
+    executor has mounted; other file systems are refused.
     """
 
     def __init__(self, root: str):
-        self.root = root.rstrip("/")
+        scheme = re.match(r"([A-Za-z][A-Za-z0-9+.-]+):(?://[^/]*)?", root)
+        if scheme and scheme[1].lower() != "file":
+            raise ValueError(f"recorded responses must lie in a mounted folder, not {root}")
+        self.root = (root[scheme.end():] if scheme else root).rstrip("/")
 
     @staticmethod
     def key(symbol: str) -> str:
@@ -98,7 +110,7 @@ class FileTransport:
         if not os.path.isdir(folder):
             return 404, '{"Error Message": "unknown symbol"}'
         parts = sorted(f for f in os.listdir(folder) if not f.startswith((".", "_")))
-        with open(os.path.join(folder, parts[0]), encoding="utf-8") as fh:
+        with open(os.path.join(folder, parts[0]), encoding="utf-8", newline="") as fh:
             text = fh.read()
         return 200, text[:-1] if text.endswith("\n") else text
 
@@ -131,3 +143,21 @@ def fetch_payloads(requests: DataFrame, transport: Transport, concurrency: int =
                                              "status_code", "body", "error"])
 
     return requests.select("symbol", "output_size", "url").repartition(concurrency).mapInPandas(fetch, FETCH_SCHEMA)
+
+
+def as_payloads(responses: DataFrame) -> DataFrame:
+    """Saved responses as payload records, ready for the loads.
+
+    ``run_date`` is the UTC day of the fetch. ``fetch_id`` grows with the time of
+    the fetch; its last ten bits tell symbols fetched in the same microsecond
+    apart. A response without a 2xx status has no body, so it counts as failed.
+    """
+    micros = F.unix_micros("fetched_at")
+    answered = F.col("status_code").between(200, 299)
+    return responses.select(
+        (F.shiftleft(micros, 10) + F.pmod(F.xxhash64("requested_symbol"), F.lit(1024))).alias("fetch_id"),
+        F.date_from_unix_date(F.floor(micros / 86_400_000_000).cast("int")).alias("run_date"),
+        "requested_symbol", "output_size", "fetched_at", "status_code",
+        F.when(answered, F.col("body")).alias("body"),
+        F.coalesce("error", F.when(~answered, F.concat(F.lit("HTTP "), "status_code"))).alias("error"),
+    )

@@ -15,7 +15,9 @@ line is a bar or a reject with one reason. Parsing is row-local: no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ohlcflow.functions.text import (
@@ -26,6 +28,7 @@ from ohlcflow.functions.text import (
     to_whole_number,
     unquote,
 )
+from ohlcflow.plans.common import stage
 
 STORE_PREFIX = "landing/store/"
 STORE_SYMBOL_PATTERN = r"^landing/store/Symbol=([^/]*)/"
@@ -34,6 +37,36 @@ STORE_SYMBOL_PATTERN = r"^landing/store/Symbol=([^/]*)/"
 LINE_REASONS = ("field_count", "missing_value", "bad_date", "bad_number")
 
 
+def read_landing_files(spark: SparkSession, root: str, work: str) -> DataFrame:
+    """The lines of all files below a folder: ``(file_path, line_no, line)``.
+
+    Paths are relative to ``root``; lines end at line feeds alone and count from
+    1. A large file is read by many tasks: each numbers the lines of its own
+    blocks, and the line counts of a file's earlier blocks are added afterwards.
+    Files without any line do not appear.
+    """
+    scheme = re.match(r"[A-Za-z][A-Za-z0-9+.-]+:(//[^/]*)?", root)
+    folder = (root[scheme.end():] if scheme else root).rstrip("/")
+    # File paths come percent-encoded; a plus sign stands for itself there.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.-]+:(//[^/]*)?", "")
+    lines = stage(
+        spark.read.option("recursiveFileLookup", True).text(root, lineSep="\n").select(
+            F.substring(path, len(folder) + 2, 2**31 - 1).alias("file_path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("row"),
+            F.col("value").alias("line"),
+        ),
+        f"{work}/lines",
+    )
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file_path", "block").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    blocks = blocks.select("file_path", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    return lines.join(blocks, ["file_path", "block"]).select(
+        "file_path", (F.col("row") + F.col("shift") + 1).cast("int").alias("line_no"), "line"
+    )
+
+
 def parse_landing_lines(lines: DataFrame) -> DataFrame:
     """Classifies every line: ``skip``, a typed bar, or a ``reason``.
 
@@ -103,9 +136,12 @@ def landing_rejects(parsed: DataFrame) -> DataFrame:
     )
 
 
-def first_landed(bars: DataFrame) -> DataFrame:
-    """One bar per ``(symbol, trade_date)``: the line with the smallest file path, then line number."""
-    values = F.struct("open", "high", "low", "close", "volume")
+def first_landed(bars: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One bar per ``(symbol, trade_date)``: the line with the smallest file path, then line number.
+
+    ``keep`` names further columns of that line to return.
+    """
+    values = F.struct("open", "high", "low", "close", "volume", *keep)
     return bars.groupBy("symbol", "trade_date").agg(
         F.min_by(values, F.struct("file_path", "line_no")).alias("v")
     ).select("symbol", "trade_date", "v.*")

@@ -24,6 +24,9 @@ SYMBOL_KEY = "2. Symbol"
 SERIES_KEY = "Time Series (Daily)"
 FIELD_KEYS = ("1. open", "2. high", "3. low", "4. close", "5. volume")
 
+# Lets JSON objects repeat a key; without it such an object does not parse.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 # Payload-level reasons in the order they are checked, then the bar-level one.
 PAYLOAD_REASONS = ("fetch_failed", "malformed_json", "no_series", "no_symbol", "symbol_mismatch")
 BAD_VALUE = "bad_value"
@@ -62,8 +65,10 @@ def _documents(df: DataFrame, text: Column, keep: list[str], out: str) -> DataFr
     """Adds ``out``: the single JSON value ``text`` holds, else NULL (see :func:`single_document`).
 
     Two projections, so each text is parsed once per row however often the
-    result is used.
+    result is used. Of a key that an object repeats, the last value counts; the
+    session's setting for this stays switched on.
     """
+    df.sparkSession.conf.set(REPEATED_KEYS, "true")
     staged = df.select(*keep, F.try_variant_get(_wrapped(text), "$", "array<variant>").alias("_items"))
     return staged.select(*keep, F.when(F.size("_items") == 1, F.col("_items")[0]).alias(out))
 
@@ -101,7 +106,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         F.when(F.col("no_body"), F.lit("fetch_failed"))
         .when(F.col("doc").isNull(), F.lit("malformed_json"))
         .when(F.coalesce(F.size(series), F.lit(0)) <= 0, F.lit("no_series"))
-        .when(symbol.isNull(), F.lit("no_symbol"))
+        .when(symbol.isNull() | ((symbol == "") & F.col("requested_symbol").isNull()), F.lit("no_symbol"))
         .when(F.lower(symbol) != F.lower(F.col("requested_symbol")), F.lit("symbol_mismatch"))
     )
     classified = staged.select(
@@ -171,10 +176,10 @@ def latest_versions(bars: DataFrame) -> DataFrame:
     )
 
 
-def first_versions(bars: DataFrame) -> DataFrame:
-    """One bar per ``(symbol, trade_date)``: the one from the smallest fetch id."""
+def first_versions(bars: DataFrame, order: str = "fetch_id") -> DataFrame:
+    """One bar per ``(symbol, trade_date)``: the one from the smallest fetch id, or other ``order`` column."""
     values = F.struct("open", "high", "low", "close", "volume")
-    return bars.groupBy("symbol", "trade_date").agg(F.min_by(values, F.col("fetch_id")).alias("v")).select(
+    return bars.groupBy("symbol", "trade_date").agg(F.min_by(values, F.col(order)).alias("v")).select(
         "symbol", "trade_date", "v.*"
     )
 
@@ -197,18 +202,46 @@ def merge_json_lines(payloads: DataFrame) -> DataFrame:
     return keyed.groupBy("fetch_id", "key").agg(F.max_by(F.to_json("value"), F.col("pos")).alias("value"))
 
 
-def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
-    """Saved payload documents, one row per file: ``(file_path, body)``."""
-    return spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("body")
+def _payload_files(files: DataFrame) -> DataFrame:
+    """Texts of whole files as payloads: ``(fetch_id, requested_symbol, body)``.
+
+    The fetch id is the number a file is named by. Other names get an id from
+    their path, in practice above all numbers. What was requested is unknown.
+    """
+    path = F.col("_metadata.file_path")
+    number = F.regexp_extract(path, r"/(\d+)(\.[^/]*)?$", 1).try_cast("bigint")
+    return files.select(
+        F.coalesce(number, F.shiftrightunsigned(F.xxhash64(path), 1)).alias("fetch_id"),
+        F.lit(None).cast("string").alias("requested_symbol"), F.col("value").alias("body"),
     )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per text line: ``(file_path, line)``."""
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line")
+def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
+    """Saved quote documents of a folder, one payload per file."""
+    return _payload_files(spark.read.text(path, wholetext=True))
+
+
+def payload_file_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Saved quote documents as they arrive in a folder, one payload per file."""
+    return _payload_files(spark.readStream.text(path, wholetext=True))
+
+
+def merge_saved_lines(payloads: DataFrame) -> DataFrame:
+    """Payloads whose body is JSON lines get the merged object as their body; others stay.
+
+    Only the two keys of a quote document are merged (see :func:`merge_json_lines`).
+    """
+    marked = _documents(payloads, F.col("body"), payloads.columns, "document")
+    in_lines = marked.where(F.col("document").isNull()).drop("document")
+
+    def merged(key: str) -> Column:
+        value = F.max(F.when(F.col("key") == key, F.col("value")))
+        return F.concat(F.lit(f'"{key}":'), F.coalesce(value, F.lit("null")))
+
+    objects = merge_json_lines(in_lines).where(F.col("key").isin(META_KEY, SERIES_KEY)).groupBy("fetch_id").agg(
+        F.concat(F.lit("{"), merged(META_KEY), F.lit(","), merged(SERIES_KEY), F.lit("}")).alias("merged")
     )
+    return payloads.join(objects, "fetch_id", "left").withColumn("body", F.coalesce("merged", "body")).drop("merged")
 
 
 def unwrap_payloads(payloads: DataFrame) -> DataFrame:
@@ -216,4 +249,5 @@ def unwrap_payloads(payloads: DataFrame) -> DataFrame:
 
     Bodies that are not one JSON document become NULL.
     """
+    payloads.sparkSession.conf.set(REPEATED_KEYS, "true")
     return payloads.withColumn("body", F.to_json(unwrap_document(F.col("body"))))

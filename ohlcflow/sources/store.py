@@ -83,14 +83,14 @@ def read_payload_documents(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def conform_bars(df: DataFrame) -> DataFrame:
+def conform_bars(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Imposes the bar schema on a frame of bar-like columns.
 
     Accepts the store's names or the capitalised export names in any case
     (``Symbol``/``symbol``, ``Date``/``trade_date``, ``Open`` .. ``Volume``),
     typed or as text. Dates parse from ``yyyy-MM-dd``; prices become doubles;
     volume must be a whole number however written (``445.0`` -> 445). Values
-    that do not parse become NULL.
+    that do not parse become NULL. Columns named in ``keep`` follow unchanged.
     """
     from pyspark.sql import functions as F
 
@@ -111,4 +111,5 @@ def conform_bars(df: DataFrame) -> DataFrame:
         day.alias("trade_date"),
         *[to_double(text(c)).alias(c) for c in ("open", "high", "low", "close")],
         to_whole_number(text("volume")).alias("volume"),
+        *keep,
     )

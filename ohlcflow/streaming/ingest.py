@@ -31,7 +31,7 @@ from pyspark.sql.utils import AnalysisException
 from ohlcflow.operators.topk import latest
 from ohlcflow.operators.watchlist import default_watchlist, listed_ranks
 from ohlcflow.plans.common import stage
-from ohlcflow.plans.loads import PARSED_COLUMNS, new_keys_only, stored_keys_for
+from ohlcflow.plans.loads import PARSED_COLUMNS, new_keys_only, stored_bars_of
 from ohlcflow.plans.reports import report_order, report_rows
 from ohlcflow.schema import BAR_COLUMNS, LANDING_LINE_SCHEMA, PAYLOAD_SCHEMA, REPORT_COLUMNS
 from ohlcflow.sinks.store import append_store
@@ -193,14 +193,13 @@ class StoreIngest:
             bars, rejects = self.candidates(batch, attempt)
             rejects.write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch_id}")
             bars = stage(bars.select(*BAR_COLUMNS), f"{attempt}/candidates")
-            fresh = new_keys_only(bars, stored_keys_for(spark, self.store, bars))
+            fresh = new_keys_only(bars, stored_bars_of(bars, self.store, attempt))
             fresh.write.mode("overwrite").parquet(self.batch_log(batch_id))
             pending = spark.read.parquet(self.batch_log(batch_id))
         else:
             # A retried batch: append only what the earlier attempt did not.
-            pending_path = f"{self.work}/pending/{batch_id}-{uuid.uuid4().hex[:8]}"
-            new_keys_only(logged, stored_keys_for(spark, self.store, logged)).write.parquet(pending_path)
-            pending = spark.read.parquet(pending_path)
+            attempt = f"{self.work}/pending/{batch_id}-{uuid.uuid4().hex[:8]}"
+            pending = stage(new_keys_only(logged, stored_bars_of(logged, self.store, attempt)), f"{attempt}/bars")
         append_store(pending, self.store)
         logged = spark.read.parquet(self.batch_log(batch_id))
         for view in self.views:

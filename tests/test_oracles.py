@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from ohlcflow.plans import analytics, audits, jobs, reports
+from ohlcflow.plans import analytics, audits, histories, jobs, reports
 
 CASES = [
     (reports.run_watchlist_profit_loss_report, reports.PROFIT_LOSS_REPORT_SQL),
@@ -42,6 +42,8 @@ CASES = [
     (analytics.run_align_pair, analytics.ALIGN_PAIR_SQL),
     (reports.run_report_append, reports.REPORT_APPEND_SQL),
     (jobs.run_published_table_read, reports.PROFIT_LOSS_REPORT_SQL),
+    (histories.run_weekly_monthly_bars, histories.WEEKLY_MONTHLY_BARS_SQL),
+    (histories.run_watchlist_gain_since_added, histories.WATCHLIST_GAIN_SQL),
 ]
 
 
