@@ -159,20 +159,37 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, similarit
     )
 
 
-def _compared(groups: DataFrame, sets: DataFrame, similarity: float, block_shingles: int = 500_000) -> DataFrame:
-    """The links between sets of one group ``lead`` that have different roots, from the full sets.
+def _compared(
+    groups: DataFrame, sets: DataFrame, similarity: float, block_shingles: int = 500_000, block_sets: int = 1000
+) -> DataFrame:
+    """Connects sets of one group ``lead`` that have different roots, by their full sets.
 
-    A group is dealt into blocks of about ``block_shingles`` hashes, and a task
-    compares two blocks by one matrix product. Only links leave the task.
+    Sets with the root ``main`` are connected already, so only the others are
+    compared with all. Both kinds are dealt into blocks of about
+    ``block_shingles`` hashes and at most about ``block_sets`` sets, and a task
+    compares two blocks by one matrix product. At most one row for each set
+    leaves the task: the first set that it is connected to there.
     """
-    sizes = groups.groupBy("lead").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
-    dealt = groups.join(sizes, "lead").withColumn("block", F.pmod(F.xxhash64("set"), "blocks"))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    both = (
-        dealt.withColumn("other", every)
-        .select("lead", "set", "root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-        .join(sets, "set")
+    apart = F.col("root") != F.col("main")
+
+    def blocks(which):
+        shingles = F.sum(F.when(which, F.col("n_shingles")).otherwise(0))
+        return F.greatest(F.ceil(shingles / block_shingles), F.ceil(F.count_if(which) / block_sets))
+
+    sizes = groups.groupBy("lead").agg(blocks(apart).alias("apart"), blocks(~apart).alias("together"))
+    draw = F.xxhash64("set")
+    dealt = groups.join(sizes, "lead").select(
+        "lead",
+        "set",
+        "root",
+        F.when(apart, F.pmod(draw, "apart")).otherwise(F.col("apart") + F.pmod(draw, "together")).alias("block"),
+        F.explode(
+            F.sequence(F.lit(0).cast("long"), F.col("apart") + F.when(apart, F.col("together")).otherwise(0) - 1)
+        ).alias("other"),
     )
+    both = dealt.select(
+        "lead", "set", "root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
+    ).join(sets, "set")
 
     def compare(table):
         import numpy as np
@@ -194,11 +211,17 @@ def _compared(groups: DataFrame, sets: DataFrame, similarity: float, block_shing
             held = np.zeros((len(names), 4096), np.float32)
             held[row[a:b], column[a:b] - low] = 1
             shared += held @ held.T
-        every = counts[:, None] + counts[None, :] - shared
+        # shared / (all - shared) >= limit / 100, in numbers that hold every count exactly.
+        limit = round(100 * similarity)
+        near = (100.0 + limit) * shared.astype(np.float64) >= limit * (counts[:, None] + counts[None, :])
+        first, last = np.arange(len(names), dtype=np.int32), None
+        while last is None or (first != last).any():
+            last = first
+            first = np.minimum(last, np.where(near, last[None, :], np.int32(len(names))).min(1))
+            first = first[first]
         root = table.column("root").to_numpy()
-        new = (root[:, None] != root[None, :]) & (100 * shared >= round(100 * similarity) * every)
-        one, two = np.nonzero(np.triu(new, 1))
-        return pa.table({"a": names[one], "b": names[two]})
+        new = root != root[first]
+        return pa.table({"a": names[new], "b": names[first[new]]})
 
     return both.groupBy("lead", "i", "j").applyInArrow(compare, "a long, b long")
 
@@ -222,8 +245,9 @@ def near_duplicates(
     Documents with equal sets count as one from the start. Candidates share one
     of 25 bands of 5 registers; a pair at 0.8 is missed with a chance below
     0.0001. A band's members are compared with the one that shares most bands
-    with others. Where that leaves them in several components, all members of
-    the bands with the same lead are compared, in blocks.
+    with others. Where that leaves them in several components, the members of
+    the bands with the same lead that are not connected to it are compared with
+    all of them, in blocks.
     """
     staging = Staging(documents.sparkSession, "near-duplicates")
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
@@ -254,8 +278,13 @@ def near_duplicates(
         .withColumn("root", F.coalesce("root", "set"))
         .join(classes.select("set", "n_shingles"), "set")
     )
-    divided = placed.groupBy("lead").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    open_groups = staging.keep(placed.join(divided.select("lead"), "lead"))
+    main = F.max(F.when(F.col("set") == F.col("lead"), F.col("root")))
+    divided = (
+        placed.groupBy("lead")
+        .agg(F.min("root").alias("low"), F.max("root").alias("high"), main.alias("main"))
+        .where("low <> high")
+    )
+    open_groups = staging.keep(placed.join(divided.select("lead", "main"), "lead"))
     links = links.unionByName(staging.keep(_compared(open_groups, sets, similarity)))
     roots = components(links, staging).withColumnRenamed("node", "set")
 
