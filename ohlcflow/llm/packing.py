@@ -30,7 +30,7 @@ class WordEncoder(dict):
     remembered.
     """
 
-    def __init__(self, tokenizer_file: str, max_words: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, max_words: int = 400_000):
         from tokenizers import Tokenizer
 
         super().__init__()

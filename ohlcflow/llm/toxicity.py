@@ -103,7 +103,7 @@ class WordFeatures(dict):
     With ``only``, other features are left out. At most ``max_words`` words are remembered.
     """
 
-    def __init__(self, model: list[float], only: dict[int, int] | None = None, max_words: int = 1_000_000):
+    def __init__(self, model: list[float], only: dict[int, int] | None = None, max_words: int = 250_000):
         super().__init__()
         self.model, self.only, self.max_words = model, only, max_words
 
