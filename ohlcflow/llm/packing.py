@@ -30,7 +30,7 @@ class WordEncoder(dict):
     remembered.
     """
 
-    def __init__(self, tokenizer_file: str, max_words: int = 400_000):
+    def __init__(self, tokenizer_file: str, max_words: int = 200_000):
         from tokenizers import Tokenizer
 
         super().__init__()
@@ -185,8 +185,8 @@ def pack(
 
         def rows() -> Iterator:
             done, sequences.done = sequences.done, []
-            for k in range(0, len(done), 5000):
-                columns = list(zip(*done[k : k + 5000], strict=True))
+            for k in range(0, len(done), 1000):
+                columns = list(zip(*done[k : k + 1000], strict=True))
                 types = [arrow_type, *[pa.int64()] * 5, pa.binary()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(values, kind) for values, kind in zip(columns, types, strict=True)], names=schema.names

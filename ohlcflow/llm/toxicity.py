@@ -42,8 +42,12 @@ def letter_triples(texts: list[str]):
     codes = np.frombuffer("\n".join(texts).encode().translate(_CODES), np.uint8)
     if len(codes) < 3:
         return np.zeros(SYMBOLS**3, np.int64)
-    codes = codes[np.append(True, (codes[1:] != 0) | (codes[:-1] != 0))].astype(np.int32)
-    return np.bincount(codes[:-2] * SYMBOLS**2 + codes[1:-1] * SYMBOLS + codes[2:], minlength=SYMBOLS**3)
+    codes = codes[np.append(True, (codes[1:] != 0) | (codes[:-1] != 0))]
+    total = np.zeros(SYMBOLS**3, np.int64)
+    for first in range(0, len(codes) - 2, 1 << 20):  # wide numbers for a part of a long text at a time
+        part = codes[first : first + (1 << 20) + 2].astype(np.int32)
+        total += np.bincount(part[:-2] * SYMBOLS**2 + part[1:-1] * SYMBOLS + part[2:], minlength=SYMBOLS**3)
+    return total
 
 
 def language_model(documents: DataFrame, text_column: str = "text") -> list[float]:
@@ -199,7 +203,7 @@ def fit_toxicity(
         import numpy as np
         import pyarrow as pa
 
-        words, found = WordFeatures(letters), np.zeros((2, FEATURES), np.int32)
+        words, found = WordFeatures(letters, max_words=50_000), np.zeros((2, FEATURES), np.int32)
         for batch in batches:
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 found[label, list(words.of(text))] += 1

@@ -4,7 +4,7 @@ import re
 import numpy as np
 import pytest
 
-from ohlcflow.llm.near_duplicates import REGISTERS, estimated_similarity, near_duplicates, registers
+from ohlcflow.llm.near_duplicates import REGISTERS, _compared, estimated_similarity, near_duplicates, registers
 from ohlcflow.llm.shingles import mixed, shingle_sets
 
 
@@ -83,3 +83,19 @@ def test_missing_and_repeated_ids_and_no_rows(spark):
         ("None", "3", False), ("None", "None", True), ("None", "None", True),
     ]
     assert near_duplicates(table.limit(0)).count() == 0
+
+
+def test_comparing_in_small_blocks_connects_each_family(spark):
+    """Four families of sets in one group; only the lead's own family is connected beforehand."""
+    rows = [(n, [n % 4 * 1000 + k for k in range(50)] + [10_000 + n]) for n in range(40)]
+    sets = spark.createDataFrame(rows, "set long, members array<long>")
+    placed = [(0, n, 0 if n % 4 == 0 else n, 0, 51) for n in range(40)]
+    groups = spark.createDataFrame(placed, "lead long, set long, root long, main long, n_shingles long")
+    links = [(row.a, row.b) for row in _compared(groups, sets, 0.8, block_sets=4).collect()]
+    assert all(a % 4 == b % 4 != 0 for a, b in links)
+    for family in (1, 2, 3):
+        reached, grown = {family}, True
+        while grown:
+            more = {n for link in links if reached & set(link) for n in link}
+            grown, reached = not more <= reached, reached | more
+        assert reached == set(range(family, 40, 4))
