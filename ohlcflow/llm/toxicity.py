@@ -29,8 +29,10 @@ _CODES = bytes(
     c - 96 if 97 <= c <= 122 else c - 64 if 65 <= c <= 90 else _OTHER if c >= 128 else 0 for c in range(256)
 )
 _NOISY = re.compile(r"[^\W\d_][\d@$!|+(€£*._\-]+[^\W\d_]|(.)\1\1")
-_SPACED = re.compile(r"(?<!\S)\w(?:[ .\-_*]\w){2,}(?!\S)")
+_LETTER = r"[\w@$!|+(€£*]"
+_SPACED = re.compile(rf"(?<!\w)(?<!\w['’]){_LETTER}(?:[\s.\-_*]{_LETTER}){{2,}}(?!\w)")
 _EDGES = "".join(map(chr, range(33, 48))) + ":;<=>?@[\\]^_`{|}~"
+_ALONE = {"a", "i", "u"}  # words of one letter, which may stand next to one spelt letter by letter
 PREFIXES = (3, 4, 5, 6, 7)
 FEATURES = 1 << 22
 
@@ -77,7 +79,7 @@ def language_model(documents: DataFrame, text_column: str = "text") -> list[floa
 
 def restore(word: str, model: list[float]) -> str:
     """The likeliest plain spelling of a disguised lower-case word; may hold spaces."""
-    best = {(0, 0): (0.0, "")}
+    best: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     last = ""
     for char in word:
         if char in LEET:
@@ -90,15 +92,27 @@ def restore(word: str, model: list[float]) -> str:
             readings = [("", None, -0.5), (" ", 0, -5.0)]
         if char == last:
             readings.append(("", None, -0.5))
-        now: dict[tuple[int, int], tuple[float, str]] = {}
+        now: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         for (a, b), (score, text) in best.items():
             for letter, code, cost in readings:
                 state = (a, b) if code is None else (b, code)
                 value = score + cost + (0.0 if code is None else model[(a * SYMBOLS + b) * SYMBOLS + code])
                 if state not in now or value > now[state][0]:
-                    now[state] = (value, text + letter)
+                    now[state] = (value, (text, letter) if letter else text)
         best, last = now, char
-    return max((score + model[(a * SYMBOLS + b) * SYMBOLS], text) for (a, b), (score, text) in best.items())[1]
+    end = max(best, key=lambda state: best[state][0] + model[(state[0] * SYMBOLS + state[1]) * SYMBOLS])
+    letters, text = [], best[end][1]
+    while text:
+        text, letter = text
+        letters.append(letter)
+    return "".join(reversed(letters))
+
+
+def _spelt(row: str) -> set[str]:
+    """The parts of a row of single letters that may be a word: all, and without signs or one-letter words at its ends."""
+    parts = {row, row.strip(_EDGES + " \t\r\n")}
+    parts |= {part[2:] for part in parts if part[:1] in _ALONE}
+    return parts | {part[:-2] for part in parts if part[-1:] in _ALONE}
 
 
 class WordFeatures(dict):
@@ -114,7 +128,10 @@ class WordFeatures(dict):
     def __missing__(self, word: str) -> tuple[int, ...]:
         core = word.strip(_EDGES)
         readings = {core}
-        if _NOISY.search(core):
+        if len(word.split(None, 1)) > 1:
+            if any(map(str.isalpha, word)):  # digits alone are numbers in a row
+                readings = {reading for part in _spelt(word) for reading in restore(part, self.model).split()}
+        elif _NOISY.search(core):
             readings = set(restore(core, self.model).split())
         if len(word) == len(core) + 1:  # a sign at either end may be a letter too
             readings.update(restore(word, self.model).split() if (word[0] in LEET or word[-1] in LEET) else ())

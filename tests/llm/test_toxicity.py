@@ -54,6 +54,15 @@ def test_odd_and_disguised_texts(spark, model):
     assert all(score >= 0.5 for score in scores[5:])
 
 
+def test_words_spelt_with_blanks(spark, model):
+    """Texts made up for the test."""
+    toxic = ["you n i t w i t.", "(n i t w i t)", "you are a n i t w i t, he said", "n ! t w 1 t", "n\ti\tt\tw\ti\tt", "n i t w i t talks"]
+    clean = ["the b r i d g e.", "1 2 3 4 5 6", "a " * 50_000, "* * *", "don't a b c"]
+    scored = with_toxicity(spark.createDataFrame(list(enumerate(toxic + clean)), "doc_id long, text string"), model)
+    found = {row.text for row in scored.collect() if row.toxicity >= 0.5}
+    assert found == set(toxic)
+
+
 def test_without_both_classes(spark):
     documents = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
