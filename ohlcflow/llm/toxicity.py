@@ -29,6 +29,7 @@ _CODES = bytes(
     c - 96 if 97 <= c <= 122 else c - 64 if 65 <= c <= 90 else _OTHER if c >= 128 else 0 for c in range(256)
 )
 _NOISY = re.compile(r"[^\W\d_][\d@$!|+(€£*._\-]+[^\W\d_]|(.)\1\1")
+_DIGIT_END = re.compile(r"^\d+[^\W\d_]|[^\W\d_]\d+$")
 _LETTER = r"[\w@$!|+(€£*]"
 _SPACED = re.compile(rf"(?<!\w)(?<!\w['’]){_LETTER}(?:[\s.\-_*]{_LETTER}){{2,}}(?!\w)")
 _EDGES = "".join(map(chr, range(33, 48))) + ":;<=>?@[\\]^_`{|}~"
@@ -133,6 +134,8 @@ class WordFeatures(dict):
                 readings = {reading for part in _spelt(word) for reading in restore(part, self.model).split()}
         elif _NOISY.search(core):
             readings = set(restore(core, self.model).split())
+        elif _DIGIT_END.search(core):  # a letter, or a number as in "2nd"
+            readings.update(restore(core, self.model).split())
         if len(word) == len(core) + 1:  # a sign at either end may be a letter too
             readings.update(restore(word, self.model).split() if (word[0] in LEET or word[-1] in LEET) else ())
         found = set()

@@ -63,6 +63,15 @@ def test_words_spelt_with_blanks(spark, model):
     assert found == set(toxic)
 
 
+def test_digits_for_the_first_or_last_letter(spark, model):
+    """Texts made up for the test."""
+    toxic = ["you 8lockhead", "you nitwi7!", "the 8lockhead, he said"]
+    clean = ["the 2nd bridge", "8 stones", "over 100m", "the 8ridge"]
+    scored = with_toxicity(spark.createDataFrame(list(enumerate(toxic + clean)), "doc_id long, text string"), model)
+    found = {row.text for row in scored.collect() if row.toxicity >= 0.5}
+    assert found == set(toxic)
+
+
 def test_without_both_classes(spark):
     documents = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
