@@ -2,8 +2,9 @@
 
 A forest of random-projection trees deals the vectors into small leaves. Each
 tree splits at random directions again and again, and vectors near a split go
-both ways, so two near vectors share a leaf of some tree almost surely. Only
-vectors in one leaf are compared, exactly.
+both ways. How near follows from the number of splits, so that two near vectors
+share a leaf of some tree with the same certainty at every size. Only vectors in
+one leaf are compared, exactly.
 """
 
 from __future__ import annotations
@@ -17,8 +18,31 @@ from ohlcflow.llm.graph import components
 from ohlcflow.llm.staging import Staging
 
 
+#: The highest chance that two vectors at the limit of similarity share no leaf.
+MISSED = 0.001
+
+
+def split_margin(size: int, trees: int, depth: int, similarity: float) -> float:
+    """How near to a split a vector goes both ways, for a chance of at most MISSED to part two near vectors in all trees.
+
+    A split can part two vectors only if they differ by more than two margins
+    along its direction, wherever it lies. The chance of that is the share of
+    all directions within some angle of their difference.
+    """
+    import numpy as np
+
+    parted = 1 - (1 - MISSED ** (1 / trees)) ** (1 / max(depth, 1))
+    angles = np.linspace(0, np.pi / 2, 100_001)
+    share = np.cumsum(np.sin(angles) ** max(size - 2, 0))
+    return 0.5 * max(0.0, 2 - 2 * similarity) ** 0.5 * float(np.cos(np.interp(parted, share / share[-1], angles)))
+
+
 class Forest:
-    """Trees with one random direction for each level and the median of a sample as the split of each node."""
+    """Trees with one random direction for each level and the median of a sample as the split of each node.
+
+    A node stays whole, with NaN as its split, where so many vectors would go
+    both ways that its halves took as many comparisons as the node.
+    """
 
     def __init__(self, sample, trees: int, depth: int, similarity: float, seed: int = 0):
         import numpy as np
@@ -26,17 +50,21 @@ class Forest:
         size = sample.shape[1]
         self.directions = np.random.default_rng(seed).normal(size=(trees, max(depth, 1), size))
         self.directions /= np.linalg.norm(self.directions, axis=2, keepdims=True)
-        # Half of how far two vectors at the limit usually differ along a random direction.
-        self.margin = 0.5 * ((2 - 2 * similarity) / size) ** 0.5
+        self.margin = split_margin(size, trees, depth, similarity)
         self.depth, self.splits = depth, np.zeros((trees, 1 << depth))
+        self.splits[:, 0] = np.nan  # what is in a node that stays whole
         for tree in range(trees):
             node = np.ones(len(sample), np.int64)
             for level in range(depth):
                 along = sample @ self.directions[tree, level]
                 for one in range(1 << level, 2 << level):
-                    if (node == one).any():
-                        self.splits[tree, one] = np.median(along[node == one])
-                node = 2 * node + (along > self.splits[tree, node])
+                    here = along[node == one]
+                    if len(here):
+                        middle = np.median(here)
+                        both = (np.abs(here - middle) <= self.margin).mean()
+                        self.splits[tree, one] = middle if (1 + both) ** 2 < 2 else np.nan
+                split = self.splits[tree, node]
+                node = np.where(np.isnan(split), 0, 2 * node + (along > split))
 
     def leaves(self, vectors, depths):
         """Rows and leaves: every leaf of every tree that a vector falls into, at its own depth."""
@@ -46,8 +74,9 @@ class Forest:
         for tree in range(len(self.splits)):
             row, node = np.arange(len(vectors)), np.ones(len(vectors), np.int64)
             for level in range(self.depth):
-                going = depths[row] > level
-                beyond = vectors[row] @ self.directions[tree, level] - self.splits[tree, np.minimum(node, (1 << self.depth) - 1)]
+                split = self.splits[tree, np.minimum(node, (1 << self.depth) - 1)]
+                going = (depths[row] > level) & ~np.isnan(split)
+                beyond = (vectors @ self.directions[tree, level])[row] - split
                 right, left = going & (beyond > -self.margin), going & (beyond <= self.margin)
                 row = np.concatenate((row[~going], row[left], row[right]))
                 node = np.concatenate((node[~going], 2 * node[left], 2 * node[right] + 1))
@@ -106,7 +135,8 @@ def near_vectors(
     as vectors of their own; of rows without an id, those linked to one with an
     id are not kept. Other columns are ignored.
 
-    Equal vectors are compared as one. The trees' splits are fitted to at most
+    Equal vectors are compared as one. A link is missed with a chance of at most
+    MISSED, whatever the number of vectors. The trees' splits are fitted to at most
     ``max_sample`` vectors and all vectors are dealt by them; a leaf with more
     than ``leaf_size`` vectors is compared in blocks.
     """

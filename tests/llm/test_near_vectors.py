@@ -1,6 +1,6 @@
 import numpy as np
 
-from ohlcflow.llm.near_vectors import near_vectors
+from ohlcflow.llm.near_vectors import Forest, near_vectors
 
 
 def test_same_links_as_by_comparing_all(spark):
@@ -38,3 +38,19 @@ def test_same_links_as_by_comparing_all(spark):
 def test_no_vectors(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert near_vectors(none).count() == 0
+
+
+def test_deep_trees_part_few_near_vectors():
+    draw = np.random.default_rng(4)
+    centre = draw.normal(size=64)
+    vectors = np.concatenate((draw.normal(size=(8000, 64)), centre + 0.26 * draw.normal(size=(4000, 64))))
+    near = np.repeat(draw.normal(size=(4000, 64)), 2, axis=0)  # pairs, apart from all others
+    vectors = np.concatenate((vectors, near + 0.26 * draw.normal(size=near.shape)))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    row, leaf = Forest(vectors, 6, 9, 0.93).leaves(vectors, np.full(len(vectors), 9))
+    leaves = [set(one.tolist()) for one in np.split(leaf[np.argsort(row, kind="stable")], np.cumsum(np.bincount(row))[:-1])]
+    pairs = [(i, i + 1) for i in range(12_000, 20_000, 2)] + [(8000 + i, 8000 + j) for i in range(300) for j in range(i)]
+    linked = [(i, j) for i, j in pairs if vectors[i] @ vectors[j] >= 0.93]
+    assert len(linked) > 10_000
+    assert sum(leaves[i].isdisjoint(leaves[j]) for i, j in linked) <= 0.001 * len(linked)
+    assert len(row) < 100 * len(vectors)
