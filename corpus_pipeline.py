@@ -33,9 +33,25 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group that shares 0.8 of its five-word shingles."""
-    copies = near_duplicates(docs, similarity=0.8, words=5).where("not kept").select("doc_id").distinct()
-    return docs.join(Staging(spark, "copies").keep(copies), "doc_id", "left_anti").select(*docs.columns)
+    """The first document of each group that shares 0.8 of its five-word shingles.
+
+    Rows are told apart by id and text, as ids may be missing or repeat. Of rows
+    equal in both, one stays if their text does.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    named = docs.withColumn("_row", row)
+    copies = Staging(spark, "copies").keep(
+        near_duplicates(named.select("_row", "text"), similarity=0.8, words=5, id_column="_row")
+        .where("n_shingles > 0")
+        .groupBy("_row")
+        .agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+        .where("not kept or n > 1")
+    )
+    left = named.join(copies, "_row", "left_anti").select(*docs.columns)
+    repeated = copies.where("kept")
+    if repeated.isEmpty():
+        return left
+    return left.unionByName(named.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
