@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ohlcflow.llm.contamination import contained_items
+from ohlcflow.llm.language_model import text_scores
 from ohlcflow.llm.near_duplicates import near_duplicates
 from ohlcflow.llm.near_vectors import near_vectors
 from ohlcflow.llm.packing import pack
@@ -110,3 +111,10 @@ def run_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's links to others of its label at a cosine of 0.93 or more."""
     return near_vectors(table(spark, data_dir, "embeddings"), similarity=0.93)
+
+
+def run_text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a language model; a seventh of them is held out of training by a checksum of the id."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scores = text_scores(table(spark, data_dir, "documents"), ~held_out)
+    return scores.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
