@@ -11,7 +11,9 @@ landing CSV lines) and hands each micro-batch to :class:`StoreIngest` through
 3. appends to the store those logged rows the store still lacks, so a batch
    re-run after a failure never appends twice;
 4. advances each incremental view to version ``batch_id`` from its previous
-   version and the batch's new rows.
+   version and the batch's new rows;
+5. removes what it staged on the way, so that a long-running stream keeps the
+   store, the log of new rows and a few versions of each view, and nothing else.
 
 No Spark state is kept for deduplication: payloads carry whole histories, so
 old dates are normal and a watermark would drop real bars. The store itself
@@ -30,29 +32,13 @@ from pyspark.sql.utils import AnalysisException
 
 from ohlcflow.operators.topk import latest
 from ohlcflow.operators.watchlist import default_watchlist, listed_ranks
-from ohlcflow.plans.common import stage
+from ohlcflow.plans.common import read_committed, remove_folder, stage
 from ohlcflow.plans.loads import PARSED_COLUMNS, new_keys_only, stored_bars_of
 from ohlcflow.plans.reports import report_order, report_rows
-from ohlcflow.schema import BAR_COLUMNS, LANDING_LINE_SCHEMA, PAYLOAD_SCHEMA, REPORT_COLUMNS
+from ohlcflow.schema import BAR_COLUMNS, BAR_SCHEMA, LANDING_LINE_SCHEMA, PAYLOAD_SCHEMA, REPORT_COLUMNS
 from ohlcflow.sinks.store import append_store
 from ohlcflow.sources.landing import first_landed, landing_bars, landing_rejects, parse_landing_lines
 from ohlcflow.sources.payloads import first_versions, parse_payloads, payload_bars, payload_rejects
-from ohlcflow.sources.store import read_store
-
-
-def _read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
-    """A committed Parquet folder, or None when it does not exist or its write was cut short.
-
-    Files may lie in a folder whose write never ended; only the marker that
-    Spark leaves last tells that they are all there.
-    """
-    try:
-        spark.read.text(f"{path}/_SUCCESS")
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err).lower():
-            return None
-        raise
 
 
 def payload_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -87,7 +73,13 @@ def landing_candidates(batch: DataFrame, work: str) -> tuple[DataFrame, DataFram
 
 
 class IncrementalView:
-    """A result kept current batch by batch, stored as versions ``<path>/v=<batch_id>``.
+    """A result kept current batch by batch.
+
+    Versions take turns in KEPT folders, so their number never grows. A version
+    counts once its number is written beside it, which happens last: a reader
+    gets the newest complete one, also while the next is being written and
+    between a crash and the restart. A reader has until KEPT - 1 further batches
+    have ended to finish with the version that it was given.
 
     Subclasses say how to build the view from the starting store and how to
     merge a batch's new rows into the previous version; both must be
@@ -95,6 +87,8 @@ class IncrementalView:
     view's, never a rescan of the store.
     """
 
+    KEPT = 3
+
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
@@ -107,28 +101,39 @@ class IncrementalView:
     def present(self, state: DataFrame) -> DataFrame:
         return state
 
-    def _version(self, v: int) -> str:
-        return f"{self.path}/v={v}"
+    def _write(self, state: DataFrame, version: int) -> None:
+        folder = f"{self.path}/{version % self.KEPT}"
+        state.write.mode("overwrite").parquet(f"{folder}/state")
+        number = state.sparkSession.range(1).select(F.lit(version).cast("long").alias("version"))
+        number.write.mode("overwrite").parquet(f"{folder}/version")
+
+    def _complete(self, spark: SparkSession) -> dict[int, str]:
+        """The folder of each complete version, by its number."""
+        found = {}
+        for place in range(self.KEPT):
+            number = read_committed(spark, f"{self.path}/{place}/version")
+            if number is not None:
+                found[number.first().version] = f"{self.path}/{place}/state"
+        return found
 
     def start(self, bars: DataFrame) -> None:
-        """Writes version -1 from the starting store unless it exists."""
-        if _read_parquet(bars.sparkSession, self._version(-1)) is None:
-            self.build(bars).write.mode("overwrite").parquet(self._version(-1))
+        """Writes version -1 from the starting store unless there is a version already."""
+        if not self._complete(bars.sparkSession):
+            self._write(self.build(bars), -1)
 
     def advance(self, spark: SparkSession, batch_id: int, new_bars: DataFrame) -> None:
-        previous = _read_parquet(spark, self._version(batch_id - 1))
+        """Writes version ``batch_id``; a batch that is run again writes it again."""
+        previous = self._complete(spark).get(batch_id - 1)
         if previous is None:
             raise RuntimeError(f"view {self.path} has no version {batch_id - 1}")
-        self.merge(previous, new_bars).write.mode("overwrite").parquet(self._version(batch_id))
+        self._write(self.merge(spark.read.parquet(previous), new_bars), batch_id)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """The newest version, presented.
-
-        The newest version number comes from the folder names alone (a
-        partition column), so only that version's files are read.
-        """
-        newest = spark.read.parquet(self.path).select("v").distinct().agg(F.max("v")).first()[0]
-        return self.present(spark.read.parquet(self._version(newest)))
+        """The newest complete version, presented."""
+        complete = self._complete(spark)
+        if not complete:
+            raise RuntimeError(f"view {self.path} has no complete version")
+        return self.present(spark.read.parquet(complete[max(complete)]))
 
 
 class VolumeTrendView(IncrementalView):
@@ -187,9 +192,9 @@ class StoreIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        logged = _read_parquet(spark, self.batch_log(batch_id))
+        attempt = f"{self.work}/attempts/{batch_id}-{uuid.uuid4().hex}"
+        logged = read_committed(spark, self.batch_log(batch_id))
         if logged is None:
-            attempt = f"{self.work}/attempts/{batch_id}-{uuid.uuid4().hex[:8]}"
             bars, rejects = self.candidates(batch, attempt)
             rejects.write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch_id}")
             bars = stage(bars.select(*BAR_COLUMNS), f"{attempt}/candidates")
@@ -198,18 +203,30 @@ class StoreIngest:
             pending = spark.read.parquet(self.batch_log(batch_id))
         else:
             # A retried batch: append only what the earlier attempt did not.
-            attempt = f"{self.work}/pending/{batch_id}-{uuid.uuid4().hex[:8]}"
             pending = stage(new_keys_only(logged, stored_bars_of(logged, self.store, attempt)), f"{attempt}/bars")
         append_store(pending, self.store)
         logged = spark.read.parquet(self.batch_log(batch_id))
         for view in self.views:
             view.advance(spark, batch_id, logged)
+        remove_folder(spark, attempt)
 
     def appended(self, spark: SparkSession) -> DataFrame:
-        """Every row appended by the stream so far."""
-        rows = _read_parquet(spark, f"{self.work}/batches/*")
-        if rows is None:
-            return spark.createDataFrame([], read_store(spark, self.store).schema)
+        """Every row appended by the stream so far.
+
+        A batch starts only when the one before has ended, so at most the newest
+        log can be half written; it does not count.
+        """
+        logs = f"{self.work}/batches"
+        number = F.regexp_extract("_metadata.file_path", r"/batches/(\d+)/[^/]*$", 1).cast("long")
+        try:
+            rows = spark.read.schema(BAR_SCHEMA).option("recursiveFileLookup", True).parquet(logs).withColumn("batch", number)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            return spark.createDataFrame([], BAR_SCHEMA)
+        newest = rows.agg(F.max("batch")).first()[0]
+        if newest is not None and read_committed(spark, self.batch_log(newest)) is None:
+            rows = rows.where(F.col("batch") < newest)
         return rows.select(*BAR_COLUMNS)
 
 

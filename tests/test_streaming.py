@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from ohlcflow.operators.aggregations import volume_trend
 from ohlcflow.plans import loads
 from ohlcflow.plans.reports import profit_loss_report
-from ohlcflow.schema import BAR_COLUMNS, KEY_COLUMNS
+from ohlcflow.schema import BAR_COLUMNS, BAR_SCHEMA, KEY_COLUMNS, PAYLOAD_SCHEMA
 from ohlcflow.sinks.store import overwrite_store
 from ohlcflow.sources import tables
 from ohlcflow.sources.payloads import first_versions, parse_payloads, payload_bars
@@ -93,3 +93,39 @@ def test_rerun_batch_appends_once(spark, small_dir, tmp_path):
     from ohlcflow.sources.store import read_store
 
     assert read_store(spark, store).count() == bars.count() + ingest.appended(spark).count()
+
+
+def one_day(spark, day):
+    """An invented document with one bar."""
+    body = '{"Meta Data": {"2. Symbol": "A"}, "Time Series (Daily)": {"%s": {"1. open": "1", "2. high": "2", "3. low": "1", "4. close": "2", "5. volume": "%d"}}}'
+    return spark.createDataFrame([(day, None, "A", "full", None, 200, body % (f"2024-01-{day + 1:02d}", day), None)], PAYLOAD_SCHEMA)
+
+
+def files_below(folder):
+    return sum(path.is_file() for path in folder.rglob("*"))
+
+
+def test_long_streams_keep_few_versions_and_readers_see_complete_ones(spark, tmp_path):
+    store, view = str(tmp_path / "store"), VolumeTrendView(str(tmp_path / "volume"))
+    bars = spark.createDataFrame([("A", None, 1.0, 1.0, 1.0, 1.0, 5)], BAR_SCHEMA)
+    overwrite_store(bars, store)
+    view.start(bars)
+    ingest = StoreIngest(store, str(tmp_path / "work"), str(tmp_path / "q"), payload_candidates, [view])
+    sizes = []
+    for batch in range(7):
+        ingest(one_day(spark, batch), batch)
+        sizes.append(files_below(tmp_path / "volume"))
+    assert view.current(spark).count() == 8
+    assert len(set(sizes[2:])) == 1
+    assert not list((tmp_path / "work" / "attempts").iterdir())
+    # A crash while version 7 and its log are written: files without their markers.
+    view.merge(view.build(bars), bars).write.mode("overwrite").parquet(str(tmp_path / "volume" / "1" / "state"))
+    log = tmp_path / "work" / "batches" / "7"
+    bars.write.parquet(str(log))
+    (log / "_SUCCESS").unlink()
+    assert view.current(spark).count() == 8
+    assert ingest.appended(spark).count() == 7
+    ingest(one_day(spark, 7), 7)
+    ingest(one_day(spark, 7), 7)
+    assert view.current(spark).count() == 9
+    assert ingest.appended(spark).count() == 8
