@@ -38,8 +38,9 @@ def is_number(text: Column) -> Column:
 
 
 def to_double(text: Column) -> Column:
-    """The number a text holds, NULL unless it is a decimal number."""
-    return F.when(is_number(text), text.try_cast("double"))
+    """The number a text holds, NULL unless it is a decimal number that a double can hold."""
+    number = text.try_cast("double")
+    return F.when(is_number(text) & (F.abs(number) < float("inf")), number)
 
 
 def to_whole_number(text: Column) -> Column:

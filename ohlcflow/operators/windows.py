@@ -8,37 +8,37 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def daily_averages(bars: DataFrame, sizes: Sequence[int] = (50,), column: str = "close",
-                   scale: int = 18) -> DataFrame:
+def daily_averages(bars: DataFrame, sizes: Sequence[int] = (50,), column: str = "close") -> DataFrame:
     """Trailing means per symbol and trading date: ``(symbol, trade_date, MA_<n>...)``.
 
-    Bars are first summed per symbol and date (map-side combine), so the window
-    runs over one row per symbol-day, a series bounded by the trading calendar
-    however many repeats or rows a symbol has. Running totals in exact decimal
-    arithmetic and a lag of ``n`` dates give each window sum in one pass,
-    independent of summation order.
+    Bars are first summed per symbol and date (map-side combine), so the windows
+    run over one row per symbol-day, a series bounded by the trading calendar
+    however many repeats or rows a symbol has. The dates are cut into stretches
+    of ``n``, each summed up from its start and from its end: any ``n`` dates in a
+    row are the end of one stretch and the start of the next. So every average
+    adds up only its own dates and subtracts nothing. It is right for closes of
+    any size, and an infinite or undefined close makes the averages that hold it
+    infinite or undefined, and no others.
     """
-    exact = F.col(column).cast(f"decimal(38,{scale})")
-    daily = bars.groupBy("symbol", "trade_date").agg(
-        F.coalesce(F.sum(exact), F.lit(0)).alias("s"), F.count(column).alias("c")
-    )
+    daily = bars.groupBy("symbol", "trade_date").agg(F.sum(column).alias("s"), F.count(column).alias("c"))
     by_date = Window.partitionBy("symbol").orderBy("trade_date")
-    running = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     daily = daily.select(
-        "symbol", "trade_date",
-        F.sum("s").over(running).alias("cs"),
-        F.sum("c").over(running).alias("cc"),
+        "symbol", "trade_date", F.coalesce("s", F.lit(0.0)).alias("s"), (F.row_number().over(by_date) - 1).alias("day"),
+        F.sum("c").over(by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("counted"),
     )
     averages = []
     for n in sizes:
-        total = (F.col("cs") - F.coalesce(F.lag("cs", n).over(by_date), F.lit(0))).cast("double")
-        count = (F.col("cc") - F.coalesce(F.lag("cc", n).over(by_date), F.lit(0))).cast("double")
-        averages.append(F.when(count > 0, total / count).alias(f"MA_{n}"))
+        stretch = Window.partitionBy("symbol", F.floor(F.col("day") / n)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        daily = daily.withColumn(f"start_{n}", F.sum("s").over(stretch.orderBy("day"))).withColumn(
+            f"end_{n}", F.sum("s").over(stretch.orderBy(F.desc("day")))
+        )
+        before = F.when(F.col("day") % n == n - 1, 0.0).otherwise(F.coalesce(F.lag(f"end_{n}", n - 1).over(by_date), F.lit(0.0)))
+        count = F.col("counted") - F.coalesce(F.lag("counted", n).over(by_date), F.lit(0))
+        averages.append(F.when(count > 0, (F.col(f"start_{n}") + before) / count).alias(f"MA_{n}"))
     return daily.select("symbol", "trade_date", *averages)
 
 
-def moving_averages(bars: DataFrame, sizes: Sequence[int] = (50,), column: str = "close",
-                    scale: int = 18) -> DataFrame:
+def moving_averages(bars: DataFrame, sizes: Sequence[int] = (50,), column: str = "close") -> DataFrame:
     """Trailing means of ``column`` over each symbol's last ``n`` trading dates.
 
     A bar's frame is its own date and the symbol's ``n - 1`` latest earlier
@@ -49,7 +49,7 @@ def moving_averages(bars: DataFrame, sizes: Sequence[int] = (50,), column: str =
 
     The averages of a day (see :func:`daily_averages`) are joined to its bars.
     """
-    daily = daily_averages(bars, sizes, column, scale)
+    daily = daily_averages(bars, sizes, column)
     return bars.select("symbol", "trade_date", column).join(daily, ["symbol", "trade_date"]).select(
         F.col("symbol").alias("Symbol"),
         F.col("trade_date").alias("Date"),
