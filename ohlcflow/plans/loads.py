@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ohlcflow.operators.quality import compaction_split
 from ohlcflow.plans.common import as_date, latest_run_date, stage
-from ohlcflow.schema import BAR_COLUMNS, FLAT_BAR_SCHEMA, KEY_COLUMNS
+from ohlcflow.schema import BAR_COLUMNS, BAR_SCHEMA, FLAT_BAR_SCHEMA, KEY_COLUMNS
 from ohlcflow.sinks.store import append_store, create_csv, overwrite_store, replace_symbols
 from ohlcflow.sources.landing import first_landed, landing_bars, landing_rejects, parse_landing_lines
 from ohlcflow.sources.payloads import (
@@ -171,7 +171,9 @@ def backfill(payloads: DataFrame, store: str, quarantine: str, work: str, progre
     parsed = stage(todays.where(~F.col("bar_ok") | (F.col("trade_date") == F.col("run_date"))), f"{work}/parsed")
     quarantine_payload_rejects(parsed, quarantine)
     candidates = stage(daily_candidates(parsed).select(*BAR_COLUMNS), f"{work}/candidates")
-    fresh = stage(new_keys_only(candidates, stored_bars_of(candidates, store, work)), f"{work}/appended")
+    # One folder a day, so that each day's append reads its own rows only.
+    new_keys_only(candidates, stored_bars_of(candidates, store, work)).write.partitionBy("trade_date").parquet(f"{work}/appended")
+    fresh = spark.read.schema(BAR_SCHEMA).parquet(f"{work}/appended").select(*BAR_COLUMNS)
     size = days_per_batch or max(len(pending), 1)
     for i in range(0, len(pending), size):
         batch = pending[i:i + size]
