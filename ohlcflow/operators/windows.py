@@ -16,25 +16,39 @@ def daily_averages(bars: DataFrame, sizes: Sequence[int] = (50,), column: str =
     however many repeats or rows a symbol has. The dates are cut into stretches
     of ``n``, each summed up from its start and from its end: any ``n`` dates in a
     row are the end of one stretch and the start of the next. So every average
-    adds up only its own dates and subtracts nothing. It is right for closes of
-    any size, and an infinite or undefined close makes the averages that hold it
-    infinite or undefined, and no others.
+    adds up only its own dates and subtracts nothing. Ordinary closes are added
+    exactly, whatever their order; those too large or too small for that are added
+    as doubles beside them. An infinite or undefined close makes the averages that
+    hold it infinite or undefined, and no others.
     """
-    daily = bars.groupBy("symbol", "trade_date").agg(F.sum(column).alias("s"), F.count(column).alias("c"))
+    exact = F.col(column).try_cast("decimal(38,18)")
+    ordinary = F.coalesce((F.abs(column) < 1e12) & (exact.cast("double") == F.col(column)), F.lit(False))
+    daily = bars.groupBy("symbol", "trade_date").agg(
+        F.coalesce(F.sum(F.when(ordinary, exact)), F.lit(0)).alias("exact"),
+        F.coalesce(F.sum(F.when(~ordinary, F.col(column))), F.lit(0.0)).alias("other"),
+        F.count(column).alias("c"),
+    )
     by_date = Window.partitionBy("symbol").orderBy("trade_date")
+    upto = (Window.unboundedPreceding, Window.currentRow)
     daily = daily.select(
-        "symbol", "trade_date", F.coalesce("s", F.lit(0.0)).alias("s"), (F.row_number().over(by_date) - 1).alias("day"),
-        F.sum("c").over(by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("counted"),
+        "symbol", "trade_date", "exact", "other", (F.row_number().over(by_date) - 1).alias("day"),
+        F.sum("c").over(by_date.rowsBetween(*upto)).alias("counted"),
     )
     averages = []
     for n in sizes:
-        stretch = Window.partitionBy("symbol", F.floor(F.col("day") / n)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        daily = daily.withColumn(f"start_{n}", F.sum("s").over(stretch.orderBy("day"))).withColumn(
-            f"end_{n}", F.sum("s").over(stretch.orderBy(F.desc("day")))
+        stretch = Window.partitionBy("symbol", F.floor(F.col("day") / n)).rowsBetween(*upto)
+        daily = daily.select(
+            "*",
+            *[F.sum(part).over(stretch.orderBy("day")).alias(f"{part}_start_{n}") for part in ("exact", "other")],
+            *[F.sum(part).over(stretch.orderBy(F.desc("day"))).alias(f"{part}_end_{n}") for part in ("exact", "other")],
         )
-        before = F.when(F.col("day") % n == n - 1, 0.0).otherwise(F.coalesce(F.lag(f"end_{n}", n - 1).over(by_date), F.lit(0.0)))
+
+        def total(part: str):
+            before = F.when(F.col("day") % n != n - 1, F.lag(f"{part}_end_{n}", n - 1).over(by_date))
+            return (F.col(f"{part}_start_{n}") + F.coalesce(before, F.lit(0))).cast("double")
+
         count = F.col("counted") - F.coalesce(F.lag("counted", n).over(by_date), F.lit(0))
-        averages.append(F.when(count > 0, (F.col(f"start_{n}") + before) / count).alias(f"MA_{n}"))
+        averages.append(F.when(count > 0, (total("exact") + total("other")) / count).alias(f"MA_{n}"))
     return daily.select("symbol", "trade_date", *averages)
 
 

@@ -13,7 +13,7 @@ from ohlcflow.functions.prices import intraday_range
 from ohlcflow.functions.stats import pearson
 from ohlcflow.functions.text import strip_space
 from ohlcflow.operators import aggregations as agg
-from ohlcflow.operators.joins import align_pair, bars_of
+from ohlcflow.operators.joins import align_latest, align_pair, bars_of
 from ohlcflow.operators.projections import feature_vectors, price_series, trend_series
 from ohlcflow.operators.topk import first_per_group
 from ohlcflow.operators.watchlist import default_watchlist, symbol_at_rank
@@ -113,6 +113,12 @@ def run_align_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     return align_pair(a, b)
 
 
+def run_align_pair_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest bars of the default list's ranks 1 and 2 on every day on which either traded."""
+    a, b = _default_pair(tables.bar_store(spark, data_dir), tables.watchlists(spark, data_dir))
+    return align_latest(a, b)
+
+
 def run_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average traded volume per trading day."""
     return agg.volume_trend(tables.bar_store(spark, data_dir))
@@ -400,6 +406,21 @@ FROM a JOIN b ON a.trade_date = b.trade_date
 """
 
 
+ALIGN_PAIR_LATEST_SQL = """
+WITH listed AS (
+  SELECT * FROM watchlists WHERE watchlist_id = (SELECT min(watchlist_id) FROM watchlists)
+), kept AS (
+  SELECT l.rank, s.* FROM bar_store s JOIN listed l ON l.symbol = s.symbol AND l.rank <= 2
+  QUALIFY row_number() OVER (PARTITION BY l.rank, s.trade_date ORDER BY open NULLS FIRST, high NULLS FIRST, low NULLS FIRST,
+                             close NULLS FIRST, volume NULLS FIRST) = 1
+), days AS (SELECT DISTINCT trade_date FROM kept), a AS (FROM kept WHERE rank = 1), b AS (FROM kept WHERE rank = 2)
+SELECT d.trade_date, a.trade_date AS a_date, a.open AS a_open, a.high AS a_high, a.low AS a_low, a.close AS a_close,
+       a.volume AS a_volume, b.trade_date AS b_date, b.open AS b_open, b.high AS b_high, b.low AS b_low, b.close AS b_close,
+       b.volume AS b_volume
+FROM days d ASOF LEFT JOIN a ON d.trade_date >= a.trade_date ASOF LEFT JOIN b ON d.trade_date >= b.trade_date
+"""
+
+
 WATCHLIST_INDEX_CORRELATION_SQL = """
 WITH closes AS (
   SELECT symbol, trade_date, avg(close) AS close FROM bar_store GROUP BY 1, 2

@@ -51,6 +51,20 @@ FROM spans s LEFT JOIN compacted a ON a.symbol = s.symbol AND a.trade_date = s.e
              LEFT JOIN compacted b ON b.symbol = s.symbol AND b.trade_date = s.last_date
 """
 
+CHART_POINTS_SQL = f"""
+WITH {_COMPACTED_SQL}, placed AS (
+  SELECT symbol, trade_date, close,
+         (100 * (trade_date - min(trade_date) OVER s)) // (max(trade_date) OVER s - min(trade_date) OVER s + 1) AS bucket
+  FROM compacted WHERE close IS NOT NULL WINDOW s AS (PARTITION BY symbol)
+)
+SELECT symbol AS Symbol, trade_date AS Date, close AS Close, bucket::INT AS bucket
+FROM placed
+WINDOW b AS (PARTITION BY symbol, bucket)
+QUALIFY trade_date IN (min(trade_date) OVER b, max(trade_date) OVER b)
+     OR row_number() OVER (PARTITION BY symbol, bucket ORDER BY close, trade_date) = 1
+     OR row_number() OVER (PARTITION BY symbol, bucket ORDER BY close DESC, trade_date) = 1
+"""
+
 # The gaps themselves; output size and address follow from them.
 MISSING_DAYS_SQL = """
 WITH calendar AS (SELECT DISTINCT trade_date FROM bar_store)
@@ -106,18 +120,49 @@ def watchlist_gains(watchlists: DataFrame, bars: DataFrame) -> DataFrame:
     added = F.date_from_unix_date(F.floor(F.unix_seconds("added_at") / 86400).cast("int"))
     entries = watchlists.select("watchlist_id", "rank", "symbol", added.alias("added")).distinct()
     listed = bars.join(entries.select("symbol").distinct(), "symbol", "left_semi")
-    prices = compaction_split(listed)[0].where(F.col("close").isNotNull()).select("symbol", "trade_date", "close")
-    since = entries.join(prices, "symbol", "left").withColumn(
-        "day", F.when(F.col("trade_date") >= F.col("added"), F.col("trade_date"))
+    prices = compaction_split(listed)[0].where(F.col("close").isNotNull()).select(
+        "symbol", F.col("trade_date").alias("day"), F.struct(F.col("trade_date").alias("date"), "close").alias("price")
+    )
+    # Entries and prices of a symbol in one series, newest first: what an entry has
+    # just passed is the first price since it was added.
+    series = prices.unionByName(entries.withColumn("day", F.col("added")), allowMissingColumns=True)
+    later = Window.partitionBy("symbol").orderBy(F.desc("day"), F.col("price").isNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    found = series.withColumn("entry", F.last("price", ignorenulls=True).over(later)).withColumn(
+        "last", F.first("price", ignorenulls=True).over(later)
+    ).where(F.col("watchlist_id").isNotNull()).select(
+        "watchlist_id", "rank", "symbol", F.col("entry.date").alias("entry_date"), F.col("entry.close").alias("entry_close"),
+        F.col("last.date").alias("last_date"), F.col("last.close").alias("last_close"),
     )
-    found = since.groupBy("watchlist_id", "rank", "symbol", "added").agg(
-        F.min("day").alias("entry_date"), F.min_by("close", "day").alias("entry_close"),
-        F.max("day").alias("last_date"), F.max_by("close", "day").alias("last_close"),
-    ).drop("added")
     gain = F.try_divide(F.col("last_close") - F.col("entry_close"), F.col("entry_close")) * 100
     return found.withColumn("gain_percent", gain)
 
 
+def chart_points(bars: DataFrame, buckets: int = 100) -> DataFrame:
+    """Each symbol's closes thinned out to what a chart can show: ``(Symbol, Date, Close, bucket)``.
+
+    A symbol's time from its first to its last close is cut into ``buckets`` equal
+    stretches. Of each stretch the first, last, lowest and highest close stay
+    (of equal ones the earliest), so a chart keeps every peak, and a symbol has at
+    most four points a bucket however long its history is. Days whose stored
+    copies disagree are left out.
+    """
+    closes = compaction_split(bars)[0].where(F.col("close").isNotNull()).select("symbol", "trade_date", "close")
+    whole = Window.partitionBy("symbol")
+    first, last = F.min("trade_date").over(whole), F.max("trade_date").over(whole)
+    placed = closes.withColumn("since", F.datediff("trade_date", first)).withColumn("days", F.datediff(last, first) + 1)
+    bucket = F.floor(F.lit(buckets) * F.col("since") / F.col("days")).cast("int")
+    point = F.struct("trade_date", "close")
+    kept = placed.groupBy("symbol", bucket.alias("bucket")).agg(F.array_distinct(F.array(
+        F.min(point), F.max(point),
+        F.min_by(point, F.struct("close", "trade_date")), F.max_by(point, F.struct("close", -F.col("since"))),
+    )).alias("points"))
+    return kept.select("symbol", "bucket", F.inline("points")).select(
+        F.col("symbol").alias("Symbol"), F.col("trade_date").alias("Date"), F.col("close").alias("Close"), "bucket"
+    )
+
+
 def refetch_plan(tickers: DataFrame, bars: DataFrame) -> DataFrame:
     """Which listed tickers lack stored days, and the request that fills them.
 
@@ -213,6 +258,11 @@ def run_watchlist_gain_since_added(spark: SparkSession, data_dir: str) -> DataFr
     return watchlist_gains(tables.watchlists(spark, data_dir), tables.bar_store(spark, data_dir))
 
 
+def run_price_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol's closes, thinned out to at most 400 chart points."""
+    return chart_points(tables.bar_store(spark, data_dir))
+
+
 def run_gap_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that fill the stored gaps of all listed tickers."""
     return refetch_plan(tables.tickers(spark, data_dir), tables.bar_store(spark, data_dir))

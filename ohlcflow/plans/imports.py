@@ -21,8 +21,8 @@ from ohlcflow.plans.loads import (
     quarantine_payload_rejects,
     stored_bars_of,
 )
-from ohlcflow.schema import BAR_COLUMNS, KEY_COLUMNS, VALUE_COLUMNS
-from ohlcflow.sinks.store import replace_symbols
+from ohlcflow.schema import BAR_COLUMNS, FLAT_BAR_COLUMNS, KEY_COLUMNS, VALUE_COLUMNS
+from ohlcflow.sinks.store import append_text_csv, replace_symbols
 from ohlcflow.sources.fetch import Transport, as_payloads, fetch_payloads
 from ohlcflow.sources.landing import (
     first_landed,
@@ -39,7 +39,7 @@ from ohlcflow.sources.payloads import (
     payload_rejects,
     read_payload_files,
 )
-from ohlcflow.sources.store import conform_bars, read_store
+from ohlcflow.sources.store import conform_bars, read_headerless_csv, read_store
 
 
 def download_load(requests: DataFrame, transport: Transport, store: str, quarantine: str, work: str,
@@ -99,6 +99,15 @@ def import_csv_folder(spark: SparkSession, folder: str, store: str, quarantine:
     return per_file.join(counts, "file_path", "left").fillna(0, ["appended"])
 
 
+def append_headerless_folder(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Appends CSV files without headers to a flat CSV table with one; returns the whole table as text.
+
+    What the table held stays as it is. Running it again appends the folder again.
+    """
+    append_text_csv(read_headerless_csv(spark, folder, FLAT_BAR_COLUMNS), table)
+    return read_headerless_csv(spark, table, FLAT_BAR_COLUMNS)
+
+
 def merge_corrected_bars(table: DataFrame, store: str, quarantine: str, work: str) -> DataFrame:
     """Puts another tool's bars in place of every stored version of their days; returns the whole store.
 

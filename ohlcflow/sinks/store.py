@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ohlcflow.functions.text import strip_space
 from ohlcflow.schema import BAR_COLUMNS
 
 #: Flat CSV files have a header and keep the spaces around a text.
@@ -58,6 +59,21 @@ def append_csv(df: DataFrame, path: str) -> None:
     df.write.mode("append").options(**FLAT_CSV).csv(path)
 
 
+def append_text_csv(df: DataFrame, path: str) -> None:
+    """Appends text columns to a flat header CSV folder, written as they are.
+
+    Fields are quoted only where a reader would else drop outer spaces or quotes,
+    or take the line for a comment. NULL becomes an empty field.
+    """
+    def written(name: str):
+        text = F.col(name)
+        plain = (text == strip_space(text)) & ~text.startswith('"') & ~text.startswith("#")
+        return F.when(plain, text).otherwise(F.concat(F.lit('"'), text, F.lit('"'))).alias(name)
+
+    fields = df.select(*[written(name) for name in df.columns])
+    fields.write.mode("append").options(**FLAT_CSV, quote="\0", escape="\0", emptyValue="", nullValue="").csv(path)
+
+
 def create_csv(df: DataFrame, path: str) -> None:
     """Writes a new flat header CSV folder; fails, changing nothing, if it exists."""
     df.write.mode("errorifexists").options(**FLAT_CSV).csv(path)
@@ -68,25 +84,59 @@ def publish(df: DataFrame, uri: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**FLAT_CSV).csv(uri)
 
 
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every data file of a store: ``(symbol, file_path, bytes)``, from the listing alone; no file is opened."""
+    folder = F.regexp_extract("path", r"/symbol=([^/]*)/[^/]*$", 1)
+    # Folder names hold special characters percent-encoded; a plus sign stands for itself there.
+    symbol = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.select(
+        F.when(folder != "__HIVE_DEFAULT_PARTITION__", symbol).alias("symbol"), F.col("path").alias("file_path"), F.col("length").alias("bytes")
+    )
+
+
 def file_manifest(spark: SparkSession, path: str) -> DataFrame:
     """What a store write left: per symbol folder its data files, bytes and bar rows.
 
-    ``(symbol, files, bytes, row_count)``. Rows are counted per file from the
-    scan's file metadata and then rolled up per folder, so nothing is listed
-    on the driver.
+    ``(symbol, files, bytes, row_count)``. Files without rows are listed too.
     """
-    from ohlcflow.sources.store import read_store_with_files
+    from ohlcflow.sources.store import read_store
 
-    per_file = read_store_with_files(spark, path).groupBy("symbol", "file_path", "file_size").agg(
-        F.count("*").alias("rows")
-    )
-    return per_file.groupBy("symbol").agg(
-        F.count("*").alias("files"),
-        F.sum("file_size").alias("bytes"),
-        F.sum("rows").alias("row_count"),
+    files = data_files(spark, path).groupBy("symbol").agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
+    rows = read_store(spark, path).groupBy(F.col("symbol").alias("stored")).agg(F.count("*").alias("row_count"))
+    return files.join(rows, F.col("symbol").eqNullSafe(F.col("stored")), "left").select(
+        "symbol", "files", "bytes", F.coalesce("row_count", F.lit(0)).alias("row_count")
     )
 
 
+def merge_small_files(spark: SparkSession, store: str, work: str, most: int = 5) -> DataFrame:
+    """Rewrites the symbol folders that hold more than ``most`` data files as one file each.
+
+    ``(symbol, files_before, files_after, row_count)`` for every folder; those with
+    fewer files keep them untouched. The rows to rewrite are first saved under
+    ``work``. If the job is stopped midway, run it again with the same ``work``
+    before anything else is written to the store: it puts them back from there.
+    """
+    from ohlcflow.plans.common import read_committed
+    from ohlcflow.sources.store import read_store
+
+    before = read_committed(spark, f"{work}/before")
+    if before is None:
+        counted = data_files(spark, store).groupBy("symbol").agg(F.count("*").alias("files_before"))
+        counted.write.mode("overwrite").parquet(f"{work}/before")
+        before = spark.read.parquet(f"{work}/before")
+    rows = read_committed(spark, f"{work}/rows")
+    if rows is None:
+        crowded = before.where((F.col("files_before") > most) & F.col("symbol").isNotNull()).select("symbol")
+        read_store(spark, store).join(crowded, "symbol", "left_semi").write.mode("overwrite").parquet(f"{work}/rows")
+        rows = spark.read.parquet(f"{work}/rows")
+    if not rows.isEmpty():
+        writer = rows.select(*BAR_COLUMNS).repartition("symbol").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.option("header", True).partitionBy("symbol").csv(store)
+    after = file_manifest(spark, store).select(F.col("symbol").alias("name"), F.col("files").alias("files_after"), "row_count")
+    return before.join(after, F.col("symbol").eqNullSafe(F.col("name"))).select("symbol", "files_before", "files_after", "row_count")
+
+
 def payload_documents(bars: DataFrame) -> DataFrame:
     """Each symbol's bars as one quote-service JSON document: ``(symbol, bar_count, document)``.
 

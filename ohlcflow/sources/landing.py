@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ohlcflow.functions.text import (
@@ -67,6 +67,21 @@ def read_landing_files(spark: SparkSession, root: str, work: str) -> DataFrame:
     )
 
 
+def line_fields(line: Column) -> Column:
+    """The fields of a line: split at commas, without surrounding white space and one pair of quotes."""
+    return F.transform(F.transform(F.split(line, ",", -1), strip_space), unquote)
+
+
+def is_blank(line: Column) -> Column:
+    """Whether a line holds nothing or a comment."""
+    text = strip_space(line)
+    return (text == "") | text.startswith("#")
+
+
+def is_header(fields: Column) -> Column:
+    return fields[0].isin("Symbol", "Date")
+
+
 def parse_landing_lines(lines: DataFrame) -> DataFrame:
     """Classifies every line: ``skip``, a typed bar, or a ``reason``.
 
@@ -74,18 +89,17 @@ def parse_landing_lines(lines: DataFrame) -> DataFrame:
     field is split, trimmed and parsed once per line, and the classification's
     checks read typed columns only.
     """
-    text = strip_space(F.col("line"))
     split = lines.select(
         "file_path", "line_no",
         F.col("file_path").startswith(STORE_PREFIX).alias("in_store"),
-        ((text == "") | text.startswith("#")).alias("blank"),
-        F.transform(F.transform(F.split(F.col("line"), ",", -1), strip_space), unquote).alias("f"),
+        is_blank(F.col("line")).alias("blank"),
+        line_fields(F.col("line")).alias("f"),
     )
     f = F.col("f")
     offset = F.when(F.col("in_store"), F.lit(0)).otherwise(F.lit(1))
     texts = split.select(
         "file_path", "line_no", "blank",
-        f[0].isin("Symbol", "Date").alias("header"),
+        is_header(f).alias("header"),
         (F.size(f) != F.when(F.col("in_store"), F.lit(6)).otherwise(F.lit(7))).alias("wrong_width"),
         F.when(F.col("in_store"), F.regexp_extract(F.col("file_path"), STORE_SYMBOL_PATTERN, 1))
         .otherwise(f[0]).alias("symbol"),

@@ -10,9 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ohlcflow.schema import BAR_COLUMNS, STORE_FILE_SCHEMA
+from ohlcflow.sources.landing import is_blank, is_header, line_fields
 
 
 def read_store(spark: SparkSession, path: str, symbols: Sequence[str] | None = None,
@@ -45,14 +47,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return reader.option("inferSchema", True).csv(path)
 
 
-def read_headerless_csv(spark: SparkSession, path: str, names: Sequence[str] | None = None,
-                        schema: StructType | str | None = None) -> DataFrame:
-    """CSV without a header: positional string columns, renamed to ``names`` if given."""
-    reader = spark.read.option("header", False)
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    df = reader.csv(path)
-    return df.toDF(*names) if names else df
+def read_headerless_csv(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """CSV files without a header, all below a folder, as text columns named by position.
+
+    Lines are split like landing files: blank lines, ``#`` comments and headers that
+    an export left between its lines are skipped. A missing or empty field is NULL
+    and fields beyond ``names`` are dropped; nothing else is checked or converted.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).text(path, lineSep="\n").where(~is_blank(F.col("value")))
+    fields = lines.select(line_fields(F.col("value")).alias("f")).where(~is_header(F.col("f")))
+    return fields.select(*[F.nullif(F.get("f", F.lit(i)), F.lit("")).alias(name) for i, name in enumerate(names)])
 
 
 def read_published(spark: SparkSession, uri: str, schema: StructType | str) -> DataFrame:
@@ -60,22 +64,6 @@ def read_published(spark: SparkSession, uri: str, schema: StructType | str) -> D
     return read_csv(spark, uri, schema)
 
 
-def read_store_with_files(spark: SparkSession, path: str) -> DataFrame:
-    """Store rows with the file each came from: adds ``file_path`` and ``file_size``."""
-    from pyspark.sql import functions as F
-
-    return (
-        spark.read.schema(STORE_FILE_SCHEMA)
-        .option("header", True)
-        .csv(path)
-        .select(
-            *BAR_COLUMNS,
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_size").alias("file_size"),
-        )
-    )
-
-
 def read_payload_documents(spark: SparkSession, path: str) -> DataFrame:
     """Payload documents written one file per symbol: ``(symbol, document)``."""
     return spark.read.schema("document STRING, symbol STRING").text(path, wholetext=True).select(
@@ -92,8 +80,6 @@ def conform_bars(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     volume must be a whole number however written (``445.0`` -> 445). Values
     that do not parse become NULL. Columns named in ``keep`` follow unchanged.
     """
-    from pyspark.sql import functions as F
-
     from ohlcflow.functions.text import strip_space, to_double, to_iso_date, to_whole_number
 
     names = {c.lower(): c for c in df.columns}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ohlcflow.operators.projections import with_run_date
 from ohlcflow.operators.sql import sql_over_views
 from ohlcflow.sources import tables
+from ohlcflow.plans.imports import append_headerless_folder
 from ohlcflow.sources.fetch import FileTransport, fetch_payloads, quote_requests
 from ohlcflow.sources.payloads import parse_payloads, payload_bars, unwrap_payloads
 from ohlcflow.sources.store import read_headerless_csv
@@ -70,6 +71,20 @@ def test_headerless_csv(spark, tmp_path):
     assert df.count() == 2 and df.columns[0] == "Symbol"
 
 
+def test_headerless_files_keep_every_field_when_appended(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "table").mkdir()
+    # Made-up lines with quotes, outer spaces, missing fields and one field too many.
+    (tmp_path / "raw" / "a.csv").write_text('"A&B", 445.0 ,"" \r\n\n# note\n" x ","#y",\\z\n"#c",1\n"""q""",2,3,4,5,6,7,8')
+    (tmp_path / "table" / "old.csv").write_text("Symbol,Date,Open,High,Low,Close,Volume\nOLD,n/a,,,,,\n")
+    found = append_headerless_folder(spark, str(tmp_path / "raw"), str(tmp_path / "table"))
+    assert {tuple(row)[:3] for row in found.collect()} == {
+        ("OLD", "n/a", None), ("A&B", "445.0", None), (" x ", "#y", "\\z"), ("#c", "1", None), ('""q""', "2", "3")
+    }
+    files = [path.read_text() for path in (tmp_path / "table").glob("*.csv")]
+    assert all(text.startswith("Symbol,Date,Open,High,Low,Close,Volume\n") for text in files)
+
+
 def test_conform_bars_types_text_columns(spark):
     from ohlcflow.schema import BAR_SCHEMA
     from ohlcflow.sources.store import conform_bars

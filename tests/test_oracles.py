@@ -43,6 +43,8 @@ CASES = [
     (reports.run_report_append, reports.REPORT_APPEND_SQL),
     (jobs.run_published_table_read, reports.PROFIT_LOSS_REPORT_SQL),
     (histories.run_weekly_monthly_bars, histories.WEEKLY_MONTHLY_BARS_SQL),
+    (analytics.run_align_pair_latest, analytics.ALIGN_PAIR_LATEST_SQL),
+    (histories.run_price_chart_points, histories.CHART_POINTS_SQL),
     (histories.run_watchlist_gain_since_added, histories.WATCHLIST_GAIN_SQL),
 ]
 
