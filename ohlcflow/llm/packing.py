@@ -26,20 +26,22 @@ class WordEncoder(dict):
 
     For vocabularies that drop white space and join nothing across it: a text's
     ids are then those of its words in order, so each distinct word is
-    tokenised once and looked up afterwards. At most ``max_words`` words are
-    remembered.
+    tokenised once and looked up afterwards. About ``max_words`` words are
+    remembered, in two generations: when the newer one is full, the older one is
+    forgotten but for the words that were met again since.
     """
 
-    def __init__(self, tokenizer_file: str, max_words: int = 200_000):
+    def __init__(self, tokenizer_file: str, max_words: int = 1_000_000):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.max_words = max_words
+        self.max_words, self.older = max_words, {}
         self.mark = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
 
     def __missing__(self, word: bytes) -> bytes:
-        self[word] = found = self._ids(word.decode())
+        found = self.older.get(word)
+        self[word] = found = self._ids(word.decode()) if found is None else found
         return found
 
     def _ids(self, text: str) -> bytes:
@@ -51,9 +53,10 @@ class WordEncoder(dict):
         """Tokenise the words not met before, many in one call with a mark between them."""
         import numpy as np
 
-        if len(self) > self.max_words:
+        if len(self) > self.max_words // 2:
+            self.older = dict(self)
             self.clear()
-        new = {word for text in texts for word in text.split() if word not in self}
+        new = {word for text in texts for word in text.split() if word not in self and word not in self.older}
         words = [word for word in new if _MARK.encode() not in word] if len(self.mark) == 1 else []
         for k in range(0, len(words), at_once):
             some = words[k : k + at_once]
@@ -78,9 +81,9 @@ class WordEncoder(dict):
 
 
 @lru_cache(maxsize=2)
-def word_encoder(tokenizer_file: str) -> WordEncoder:
+def word_encoder(tokenizer_file: str, max_words: int) -> WordEncoder:
     """One encoder for all tasks that a Python worker runs."""
-    return WordEncoder(tokenizer_file)
+    return WordEncoder(tokenizer_file, max_words)
 
 
 def cut(length: int, capacity: int, max_padding: float) -> list[int]:
@@ -150,6 +153,7 @@ def pack(
     capacity: int = 4096,
     end_id: int = 2,
     max_padding: float = 0.01,
+    max_words: int = 1_000_000,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -165,7 +169,8 @@ def pack(
     need padding, of ``max_padding`` at most beyond rounding.
 
     ``tokenizer_file`` must be readable on every worker and drop white space
-    (see :class:`WordEncoder`). A worker holds one open sequence per class, of
+    (see :class:`WordEncoder`). A worker remembers the tokens of about ``max_words``
+    words, at some 150 bytes each; fewer take more time. It holds one open sequence per class, of
     which there are about 2 * sqrt(capacity), whatever the input's size.
     """
     id_type = documents.schema[id_column].dataType
@@ -178,7 +183,7 @@ def pack(
     def packed(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        encoder = word_encoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file, max_words)
         end = end_id.to_bytes(ID_BYTES, "little")
         sequences = _Sequences(capacity, TaskContext.get().partitionId() << 32)
         arrow_type = None

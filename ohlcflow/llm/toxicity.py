@@ -265,8 +265,10 @@ def fit_toxicity(
     return ToxicityModel(letters, numbers, weights, bias)
 
 
-def with_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
-    """Add ``toxicity``, a score from 0 to 1, to every row; a column of that name is replaced.
+def with_toxicity(
+    documents: DataFrame, model: ToxicityModel, text_column: str = "text", score_column: str = "toxicity"
+) -> DataFrame:
+    """Add ``score_column``, a score from 0 to 1, to every row; a column of that name is replaced.
 
     The score depends on the text alone. Null and empty texts get the score of
     a text without any sign of toxicity.
@@ -288,4 +290,4 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str =
                 scores.append(1 / (1 + math.exp(-max(-30.0, min(30.0, raw)))))
         return pa.array(scores, pa.float64())
 
-    return documents.withColumn("toxicity", score(F.col(text_column).cast("string")))
+    return documents.withColumn(score_column, score(F.col(text_column).cast("string")))
