@@ -16,15 +16,16 @@ from ohlcflow.llm.near_duplicates import near_duplicates
 from ohlcflow.llm.packing import pack
 from ohlcflow.llm.queries import table, tokenizer_file
 from ohlcflow.llm.repeated_lines import drop_repeated_lines
-from ohlcflow.llm.staging import Staging
+from ohlcflow.llm.staging import Staging, small_batches
 from ohlcflow.llm.toxicity import fit_toxicity, with_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score below one half."""
+    small_batches(spark)
     model = fit_toxicity(docs, table(spark, data_dir, "labels"))
-    scored = with_toxicity(docs.select(F.struct("*").alias("doc"), "text"), model)
-    return scored.where("toxicity < 0.5").select("doc.*")
+    score = "toxicity" + "_" * max(map(len, docs.columns))  # longer than any other name
+    return with_toxicity(docs, model, score_column=score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,6 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Rows are told apart by id and text, as ids may be missing or repeat. Of rows
     equal in both, one stays if their text does.
     """
+    small_batches(spark)
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
     named = docs.withColumn("_row", row)
     copies = Staging(spark, "copies").keep(
@@ -56,12 +58,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
+    small_batches(spark)
     return without_benchmark(docs, table(spark, data_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The pieces of all documents in sequences of 4096 tokens, with their token ids."""
-    return pack(docs, tokenizer_file(), capacity=4096, end_id=2)
+    small_batches(spark)
+    return pack(docs, tokenizer_file(), capacity=4096, end_id=2, max_words=200_000)
 
 
 STAGES = [
