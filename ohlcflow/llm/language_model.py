@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from ohlcflow.llm.staging import Staging
 
+#: Spark's limit on the parts of a bucketed table.
+MOST_PARTS = 100_000
 #: Stand for the beginning and the end of a text.
 _START, _END = 0x5851F42D4C957F2D, 0x14057B7EF767814F
 
@@ -59,7 +61,8 @@ def text_scores(
     rows = documents.select(F.col(id_column).alias("id"), F.coalesce(training, F.lit(False)).alias("trains"), F.col(text_column).alias("text"))
     # Blocks stay where they are written; only what they ask and are answered moves.
     name = f"text_blocks_{uuid4().hex}"
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = min(MOST_PARTS, max(size // block_bytes + 1, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     rows.mapInArrow(
         _in_blocks(block_bytes), f"block long, ids array<{kind}>, trains binary, lengths binary, words binary, codes binary"
     ).write.option("path", f"{staging.folder}/blocks").bucketBy(parts, "block").sortBy("block").saveAsTable(name)
@@ -166,13 +169,13 @@ class _Block:
         self.codes = _expanded(row["codes"], np.int32).astype(np.int64)
         before = np.roll(self.codes, 1)
         before[np.cumsum(self.lengths) - self.lengths] = np.searchsorted(self.words, np.uint64(_START))
-        pairs, self.pair_of = np.unique(before * len(self.words) + self.codes, return_inverse=True)
-        first, second = np.divmod(pairs, len(self.words))
-        keys = mixed(self.words[first] * np.uint64(3) + mixed(self.words[second]))
+        keys = mixed(self.words[before] * np.uint64(3) + mixed(self.words)[self.codes])
         order = np.argsort(keys)
-        place = np.empty_like(order)
-        place[order] = np.arange(len(order))
-        self.pair_of, self.first, self.second, self.keys = place[self.pair_of], first[order], second[order], keys[order]
+        ranked = keys[order]
+        new = np.append(True, ranked[1:] != ranked[:-1])
+        self.pair_of = np.empty(len(keys), np.int64)
+        self.pair_of[order] = np.cumsum(new) - 1
+        self.keys, self.first, self.second = ranked[new], before[order[new]], self.codes[order[new]]
         self.answers = sorted(answers.to_pylist(), key=lambda one: one["bucket"])
 
     def answer(self, sweep: int, column: str, pairs: bool = False):
@@ -228,15 +231,15 @@ class _Model:
         new = (self.strength + self.discount * all_tables) / (distinct + 1)
         return (customers - self.discount * tables + new) / (self.strength + all_customers)
 
-    def seats(self, block: _Block, sweep: int):
-        """The tables of every pair in a sweep; the first gives each pair one."""
+    def seats(self, block: _Block, sweep: int, some=slice(None)):
+        """The tables of all or some pairs in a sweep; the first gives each pair one."""
         import numpy as np
 
-        count = block.answer(-1, "a", pairs=True)
+        count = block.answer(-1, "a", pairs=True)[some]
         if sweep == 0:
             return np.minimum(count, 1)
-        mass = (self.strength + self.discount * block.answer(sweep - 1, "a")[block.first]) * self.parent(block, sweep - 1)[block.second]
-        return self.tables(count, mass, block.keys, sweep)
+        mass = self.strength + self.discount * block.answer(sweep - 1, "a")[block.first[some]]
+        return self.tables(count, mass * self.parent(block, sweep - 1)[block.second[some]], block.keys[some], sweep)
 
     def asking(self, sweep: int):
         """What a block asks: first for the counts of its words and pairs, then for the tables of a sweep."""
@@ -253,8 +256,9 @@ class _Model:
                 asked = [(False, block.words, words, words), (True, block.keys, pairs, np.zeros_like(pairs))]
             else:
                 # Of the blocks that hold a pair, one counts its tables.
-                tables = self.seats(block, sweep) * block.answer(-1, "b", pairs=True)
-                within, at_parent = (np.bincount(x, tables, len(block.words)).astype(np.int64) for x in (block.first, block.second))
+                own = np.flatnonzero(block.answer(-1, "b", pairs=True))
+                tables = self.seats(block, sweep, own)
+                within, at_parent = (np.bincount(x[own], tables, len(block.words)).astype(np.int64) for x in (block.first, block.second))
                 asked = [(False, block.words, within, at_parent)]
             rows = []
             for pairs, keys, a, b in asked:
