@@ -15,9 +15,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from ohlcflow.plans import analytics, audits, feeds, histories, jobs, reports
+from ohlcflow.plans import analytics, audits, deliveries, feeds, histories, jobs, reports
 
-MODULES = (reports, analytics, audits, feeds, histories, jobs)
+MODULES = (reports, analytics, audits, deliveries, feeds, histories, jobs)
 
 
 def available() -> dict:

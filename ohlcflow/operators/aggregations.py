@@ -77,34 +77,19 @@ def sector_volume_trend(bars: DataFrame, tickers: DataFrame) -> DataFrame:
 def pairwise_pearson(df: DataFrame, by: Sequence[str], cells: Sequence[tuple[str, Column, str, Column]]) -> DataFrame:
     """Pearson correlation of many column pairs per group: ``(<by>, x, y, corr)``.
 
-    Each row is unpivoted into one ``(x, y, x value, y value)`` cell per pair
-    and a single small aggregation (three covariances on the same rows) runs
-    per group and pair, instead of one very wide aggregation. Partial
-    aggregation leaves one row per group, pair and task for the shuffle.
-    Values count where both sides are present; NULL when fewer than two such
-    rows or when a side is constant. A series against an identical series
-    gives exactly 1, because all three covariances then run the same
-    arithmetic.
+    One aggregation keeps the moments of all pairs together, so each row is
+    read once and the shuffle carries one row per group and task. Values count
+    where both sides are present; NULL when fewer than two such rows or when a
+    side is constant (see :func:`ohlcflow.functions.stats.pearson`).
     """
-    unpivoted = df.select(
+    found = df.groupBy(*by).agg(*[pearson(cx, cy).alias(f"r{i}") for i, (_, cx, _, cy) in enumerate(cells)])
+    return found.select(
         *by,
         F.inline(F.array(*[
-            F.struct(F.lit(nx).alias("x"), F.lit(ny).alias("y"),
-                     cx.cast("double").alias("xv"), cy.cast("double").alias("yv"))
-            for nx, cx, ny, cy in cells
+            F.struct(F.lit(nx).alias("x"), F.lit(ny).alias("y"), F.col(f"r{i}").alias("corr"))
+            for i, (nx, _, ny, _) in enumerate(cells)
         ])),
     )
-    both = F.col("xv").isNotNull() & F.col("yv").isNotNull()
-    xs, ys = F.when(both, F.col("xv")), F.when(both, F.col("yv"))
-    stats = unpivoted.groupBy(*by, "x", "y").agg(
-        F.covar_samp(xs, ys).alias("cxy"), F.covar_samp(xs, xs).alias("cxx"), F.covar_samp(ys, ys).alias("cyy"),
-        # Merged partial sums can leave a constant series a tiny variance, so its range decides.
-        ((F.min(xs) < F.max(xs)) & (F.min(ys) < F.max(ys))).alias("varies"),
-    )
-    r = F.try_divide(F.col("cxy"), F.sqrt(F.col("cxx") * F.col("cyy")))
-    return stats.select(
-        *by, "x", "y", F.when(F.col("varies") & r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("corr")
-    )
 
 
 def correlation_matrix(bars: DataFrame, columns: Sequence[str] = CORRELATION_COLUMNS,
@@ -115,11 +100,9 @@ def correlation_matrix(bars: DataFrame, columns: Sequence[str] = CORRELATION_COL
     exactly symmetric; the diagonal is 1 or NULL.
     """
     half = [(x, F.col(x), y, F.col(y)) for i, x in enumerate(columns) for y in columns[i:]]
-    upper = pairwise_pearson(bars, by, half)
-    lower = upper.where(F.col("x") != F.col("y")).select(
-        *by, F.col("y").alias("x"), F.col("x").alias("y"), "corr"
-    )
-    return upper.unionByName(lower)
+    cell = F.struct("x", "y", "corr")
+    mirrored = F.struct(F.col("y").alias("x"), F.col("x").alias("y"), "corr")
+    return pairwise_pearson(bars, by, half).select(*by, F.inline(F.array_distinct(F.array(cell, mirrored))))
 
 
 def cross_correlation(pairs: DataFrame, columns: Sequence[str] = CORRELATION_COLUMNS) -> DataFrame:

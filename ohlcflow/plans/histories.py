@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ohlcflow.operators.quality import compaction_split
+from ohlcflow.operators.quality import compaction_split, market_calendar
 from ohlcflow.operators.windows import daily_averages
 from ohlcflow.plans.common import stage
 from ohlcflow.plans.loads import history_bars
@@ -139,6 +139,67 @@ def watchlist_gains(watchlists: DataFrame, bars: DataFrame) -> DataFrame:
     return found.withColumn("gain_percent", gain)
 
 
+def watchlist_values(watchlists: DataFrame, bars: DataFrame, work: str) -> DataFrame:
+    """Each list's value by day if its symbols are bought for equal money and held.
+
+    ``(watchlist_id, Date, members, traded, value)``, from the first day on which
+    one of the list's symbols has a price, for every trading day of the store. A
+    symbol joins on its first day with a price: at 100 if the list starts then,
+    else at the list's value, so that a newcomer doesn't move it. Days without
+    trading carry the last price, also after trading stopped. Days whose stored
+    copies disagree and closes that are not positive and finite give no price;
+    splits are not adjusted for.
+
+    A symbol's growth since its first price is the same on every list. Symbols
+    that joined a list on one day are summed up, and only these sums on the
+    joining days, few numbers a list, are worked through in order.
+    """
+    calendar = stage(market_calendar(bars), f"{work}/calendar")
+    listed = bars.join(watchlists.select("symbol").distinct(), "symbol", "left_semi")
+    priced = compaction_split(listed)[0].where((F.col("close") > 0) & (F.col("close") < float("inf")))
+    by_day = Window.partitionBy("symbol").orderBy("session")
+    # A price holds until the next one, or to the calendar's end, which the window of one row per day gives.
+    numbered = calendar.withColumn("last", F.max("session").over(Window.orderBy(F.lit(1)).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)))
+    growth = priced.join(numbered, "trade_date").select(
+        "symbol", F.first("session").over(by_day).alias("joined"), F.col("session").alias("priced"),
+        (F.col("close") / F.first("close").over(by_day)).alias("growth"),
+        F.coalesce(F.lead("session").over(by_day) - 1, "last").alias("until"),
+    )
+    daily = growth.select("*", F.explode(F.sequence("priced", "until")).alias("session"))
+    members = watchlists.select("watchlist_id", "symbol").distinct()
+    sums = stage(
+        members.join(daily, "symbol").groupBy("watchlist_id", "joined", "session").agg(
+            F.sum("growth").alias("growth"), F.count("*").alias("members"),
+            F.count_if(F.col("priced") == F.col("session")).alias("traded"),
+        ),
+        f"{work}/sums",
+    )
+    joining = sums.select("watchlist_id", F.col("joined").alias("session")).distinct()
+    earlier = F.col("joined") < F.col("session")
+    steps = sums.join(joining, ["watchlist_id", "session"]).groupBy("watchlist_id", "session").agg(
+        F.sort_array(F.collect_list(F.when(earlier, F.struct("joined", "growth")))).alias("held"),
+        F.sum(F.when(earlier, F.col("members"))).alias("members"),
+    ).groupBy("watchlist_id").agg(F.sort_array(F.collect_list(F.struct("session", "held", "members"))).alias("steps"))
+
+    def next_entry(entries, step):
+        """The mean position of those who joined before, each at the value of its own day."""
+        total = F.aggregate(
+            F.zip_with(entries, step["held"], lambda entry, held: entry * held["growth"]), F.lit(0.0), lambda a, b: a + b
+        )
+        return F.array_append(entries, F.coalesce(total / step["members"], F.lit(100.0)))
+
+    entries = F.aggregate("steps", F.array().cast("array<double>"), next_entry)
+    entered = steps.select("watchlist_id", F.inline(F.arrays_zip(F.col("steps.session").alias("joined"), entries.alias("entry"))))
+    values = sums.join(entered, ["watchlist_id", "joined"]).groupBy("watchlist_id", "session").agg(
+        F.sum("members").alias("members"), F.sum("traded").alias("traded"),
+        (F.sum(F.col("entry") * F.col("growth")) / F.sum("members")).alias("value"),
+    )
+    return values.join(calendar, "session").select(
+        "watchlist_id", F.col("trade_date").alias("Date"), "members", "traded", "value"
+    )
+
+
 def chart_points(bars: DataFrame, buckets: int = 100) -> DataFrame:
     """Each symbol's closes thinned out to what a chart can show: ``(Symbol, Date, Close, bucket)``.
 
@@ -258,6 +319,13 @@ def run_watchlist_gain_since_added(spark: SparkSession, data_dir: str) -> DataFr
     return watchlist_gains(tables.watchlists(spark, data_dir), tables.bar_store(spark, data_dir))
 
 
+def run_watchlist_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value of every watchlist by day, its symbols bought for equal money and held."""
+    return watchlist_values(
+        tables.watchlists(spark, data_dir), tables.bar_store(spark, data_dir), run_dir(spark, "list-values")
+    )
+
+
 def run_price_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's closes, thinned out to at most 400 chart points."""
     return chart_points(tables.bar_store(spark, data_dir))
