@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +25,8 @@ ARC_SCHEMA = (
     "record_id string, type string, target string, date string, ip string, content_type string, "
     "http_header binary, payload binary, payload_digest string"
 )
+#: Fields of a version 1 record line, for files whose version block doesn't name them.
+ARC_FIELDS = ["URL", "IP-address", "Archive-date", "Content-type", "Archive-length"]
 WARC_SCHEMA = (
     "record_id string, type string, target string, date string, refers_to string, http_header string, "
     "payload binary, payload_bytes long, payload_digest string"
@@ -30,7 +34,16 @@ WARC_SCHEMA = (
 
 
 def _plain(data: bytes) -> bytes:
-    return gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
+    """The uncompressed data, of a damaged file as far as it can be read."""
+    if data[:2] != b"\x1f\x8b":
+        return data
+    parts, stream = [], gzip.GzipFile(fileobj=io.BytesIO(data))
+    try:
+        while part := stream.read1(1 << 20):
+            parts.append(part)
+    except (EOFError, OSError, zlib.error):
+        pass
+    return b"".join(parts)
 
 
 def arc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -38,7 +51,7 @@ def arc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
     The block's third line names the fields: five in version 1, ten in version
     2. A url may hold spaces, so fields are counted from the right. A line that
-    is no record line is passed over.
+    is no record line is passed over, and so is a record that the end of the file cuts short.
     """
     data, at, names = _plain(data), 0, None
     while at < len(data):
@@ -49,8 +62,11 @@ def arc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         if not fields[-1].isdigit() or names and len(fields) != len(names) or not names and len(fields) != 5:
             continue
         content, at = data[at : at + int(fields[-1])], at + int(fields[-1])
+        if at > len(data):
+            return
         if line.startswith("filedesc:"):
-            names = content.decode("utf-8", "replace").split("\n")[1].split()
+            described = content.decode("utf-8", "replace").split("\n")[1:2]
+            names = described[0].split() if described and len(described[0].split()) >= 5 else ARC_FIELDS
             yield {"URL": fields[0], "Archive-date": fields[2], "IP-address": fields[1], "Content-type": fields[3]}, content
         elif names:
             yield dict(zip(names, fields, strict=True)), content
@@ -74,22 +90,30 @@ def warc_records(data: bytes) -> Iterator[tuple]:
     """The records of a WARC file in the order of WARC_SCHEMA.
 
     A revisit has no payload of its own; its size and digest are those that it declares.
+    Records without a length or cut short by the end of the file are passed over.
     """
     data, at = _plain(data), 0
     while (at := data.find(b"WARC/1.", at)) >= 0:
-        end = data.index(b"\r\n\r\n", at)
+        end = data.find(b"\r\n\r\n", at)
+        if end < 0:
+            return
         lines = data[at:end].decode("utf-8", "replace").split("\r\n")[1:]
         fields = {name.lower(): value for name, _, value in (line.partition(": ") for line in lines)}
+        if not fields.get("content-length", "").isdigit():
+            at = end + 4
+            continue
         at = end + 4 + int(fields["content-length"])
+        if at > len(data):
+            return
         content, header = data[end + 4 : at], b""
         if fields.get("content-type", "").startswith("application/http"):
             header, _, content = content.partition(b"\r\n\r\n")
         size, digest = len(content), hashlib.sha256(content).hexdigest()
-        if fields["warc-type"] == "revisit":
+        if fields.get("warc-type") == "revisit":
             declared = re.search(rb"(?im)^content-length: *(\d+)", header)
-            size, digest = int(declared[1]) if declared else None, fields["warc-payload-digest"].removeprefix("sha256:")
+            size, digest = int(declared[1]) if declared else None, fields.get("warc-payload-digest", "").removeprefix("sha256:")
         yield (
-            fields["warc-record-id"], fields["warc-type"], fields.get("warc-target-uri"), fields["warc-date"],
+            fields.get("warc-record-id"), fields.get("warc-type"), fields.get("warc-target-uri"), fields.get("warc-date"),
             fields.get("warc-refers-to"), header.decode("utf-8", "replace"), content, size, digest,
         )
 

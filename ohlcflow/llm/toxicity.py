@@ -29,7 +29,8 @@ _CODES = bytes(
     c - 96 if 97 <= c <= 122 else c - 64 if 65 <= c <= 90 else _OTHER if c >= 128 else 0 for c in range(256)
 )
 _NOISY = re.compile(r"[^\W\d_][\d@$!|+(€£*._\-]+[^\W\d_]|(.)\1\1")
-_DIGIT_END = re.compile(r"^\d+[^\W\d_]|[^\W\d_]\d+$")
+#: A digit at either end or a doubled letter, which may be meant as written.
+_UNSURE = re.compile(r"^\d+[^\W\d_]|[^\W\d_]\d+$|([^\W\d_])\1")
 _LETTER = r"[\w@$!|+(€£*]"
 _SPACED = re.compile(rf"(?<!\w)(?<!\w['’]){_LETTER}(?:[\s.\-_*]{_LETTER}){{2,}}(?!\w)")
 _EDGES = "".join(map(chr, range(33, 48))) + ":;<=>?@[\\]^_`{|}~"
@@ -116,6 +117,15 @@ def _spelt(row: str) -> set[str]:
     return parts | {part[:-2] for part in parts if part[-1:] in _ALONE}
 
 
+def _with_end_signs(word: str, core: str) -> set[str]:
+    """``core`` with the signs next to it that may stand for its first or last letter."""
+    first = word.find(core)
+    before, after = word[max(first - 1, 0) : first], word[first + len(core) :][:1]
+    before = before if before in LEET and not (before == "(" and ")" in word) else ""
+    after = after if after in LEET else ""
+    return {before + core, core + after, before + core + after} - {core} if core else set()
+
+
 class WordFeatures(dict):
     """The features of each lower-case word as written: its restored words and their beginnings.
 
@@ -134,10 +144,11 @@ class WordFeatures(dict):
                 readings = {reading for part in _spelt(word) for reading in restore(part, self.model).split()}
         elif _NOISY.search(core):
             readings = set(restore(core, self.model).split())
-        elif _DIGIT_END.search(core):  # a letter, or a number as in "2nd"
+        elif _UNSURE.search(core):
             readings.update(restore(core, self.model).split())
-        if len(word) == len(core) + 1:  # a sign at either end may be a letter too
-            readings.update(restore(word, self.model).split() if (word[0] in LEET or word[-1] in LEET) else ())
+        if len(word.split(None, 1)) < 2:
+            for part in _with_end_signs(word, core):
+                readings.update(restore(part, self.model).split())
         found = set()
         for reading in readings:
             if reading:

@@ -32,6 +32,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", defa
         F.concat(F.translate("host", _UPPER, _LOWER), "path").alias("_key"),
         F.length("host").alias("_host_length"),
         F.length("path").alias("_path_length"),
+        F.size(F.split("host", r"\.")).alias("_labels"),
         "verdict",
     )
     # The same text may be split into host and path in one way only: the path starts at its first slash.
@@ -39,6 +40,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", defa
     possible = BlockedBloomFilter.of(listed.select(first.alias("a"), second.alias("b")).distinct(), "a", "b")
     # At most as many values as the longest listed path has characters.
     lengths = [row[0] for row in listed.select("_path_length").distinct().sort("_path_length").collect()]
+    # Hosts are cut to as many labels as listed hosts have, so a url's length doesn't multiply its possible rules.
+    depths = [row[0] for row in listed.select("_labels").distinct().sort("_labels").collect()]
     shared = pages.sparkSession.sparkContext.broadcast(possible.words)
 
     @F.arrow_udf("array<boolean>")
@@ -59,8 +62,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", defa
         F.translate(F.regexp_extract(url, pattern, 1), _UPPER, _LOWER).alias("host"),
         F.regexp_extract(url, pattern, 2).alias("path"),
     )
-    labels = F.split("host", r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
+    labels = F.size(F.split("host", r"\."))
+    hosts = F.array_compact(F.array(*[F.when(labels >= n, F.substring_index("host", ".", -n)) for n in depths]).cast("array<string>"))
     starts = F.transform(
         F.filter(F.array(*[F.lit(n) for n in lengths]).cast("array<int>"), lambda n: n <= F.length("path")),
         lambda n: F.substring("path", F.lit(1), n),

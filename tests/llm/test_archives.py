@@ -37,3 +37,24 @@ def test_archives_survive_the_conversion(spark, tmp_path):
         assert row.type == "revisit" or bytes(row.payload) == body
     original = by_target["http://a/2 with space"]
     assert {row.refers_to for row in rows if row.type == "revisit"} == {original.record_id} and original.type == "response"
+
+
+def test_files_cut_short_lose_their_last_record_only(spark, tmp_path):
+    pages = [(f"http://a/{i}", bytes([65 + i]) * 300) for i in range(3)]
+    whole = archive(ONE, pages)
+    arc = {"plain.arc": whole[:-100], "packed.arc.gz": gzip.compress(whole[:-301]) + gzip.compress(whole[-301:])[:-40],
+           "bare.arc": archive("1 0 org", pages[:1]), "empty.arc": b"", "other.arc": b"\n\nno archive 1 2 3"}
+    (tmp_path / "arc").mkdir()
+    for name, data in arc.items():
+        (tmp_path / "arc" / name).write_bytes(data)
+    found = sorted(row.target for row in read_arc(spark, str(tmp_path / "arc")).collect() if row.type != "warcinfo")
+    assert found == ["http://a/0"] * 3 + ["http://a/1"] * 2
+
+    def record(n, length):
+        return f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Target-URI: {n}\r\n{length}\r\n".encode() + b"12345\r\n\r\n"
+
+    sized = [record(n, "Content-Length: 5\r\n") for n in range(3)]
+    (tmp_path / "warc").mkdir()
+    (tmp_path / "warc" / "content.warc").write_bytes(sized[0] + record("no length", "") + sized[1] + sized[2][:-6])
+    (tmp_path / "warc" / "header.warc").write_bytes(sized[2] + sized[0][:30])
+    assert sorted(row.target for row in read_warc(spark, str(tmp_path / "warc")).collect()) == ["0", "1", "2"]

@@ -79,3 +79,9 @@ def test_no_rules_or_pages(spark):
     none = spark.createDataFrame([], "host string, path string, verdict string")
     assert [(row.rule, row.verdict) for row in judge_urls(pages, none).collect()] == [(None, "allow")]
     assert judge_urls(pages.limit(0), none).count() == 0
+
+
+def test_a_host_of_many_labels_has_few_possible_rules(spark):
+    rules = spark.createDataFrame([("org", "/", "allow"), ("b.org", "/x", "block")], "host string, path string, verdict string")
+    pages = spark.createDataFrame([("http://" + "a." * 30_000 + "b.org/x",), ("http://b.org/y",)], "url string")
+    assert [(row.rule, row.verdict) for row in judge_urls(pages, rules).orderBy("url").collect()] == [("b.org/x", "block"), ("org/", "allow")]

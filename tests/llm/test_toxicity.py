@@ -72,6 +72,17 @@ def test_digits_for_the_first_or_last_letter(spark, model):
     assert found == set(toxic)
 
 
+def test_signs_next_to_punctuation_and_doubled_letters(spark, corpus):
+    """Texts made up for the test, with a mild insult that begins and ends with letters that signs may replace."""
+    rows = [(i, text.replace("nitwit", "idiot"), toxic) for i, text, toxic in corpus]
+    documents = spark.createDataFrame([row[:2] for row in rows], "doc_id long, text string")
+    fitted = fit_toxicity(documents, spark.createDataFrame([(row[0], row[2]) for row in rows], "doc_id long, toxic int"))
+    toxic = ["you !diot.", "(!diot)", 'an "!diot"', "you !dio+", "you iddiot", "idio+, he said"]
+    clean = ["the bridge!)", "(old) stones", "a $5 ferry", "+ - !", "weather!!"]
+    scored = with_toxicity(spark.createDataFrame(list(enumerate(toxic + clean)), "doc_id long, text string"), fitted)
+    assert {row.text for row in scored.collect() if row.toxicity >= 0.5} == set(toxic)
+
+
 def test_without_both_classes(spark):
     documents = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
