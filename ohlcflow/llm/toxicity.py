@@ -200,7 +200,6 @@ def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_features: int = 5_000,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
@@ -208,7 +207,8 @@ def fit_toxicity(
     """Count the language model over all documents and fit the classifier on labelled ones.
 
     At most ``max_examples`` labelled documents are used, drawn by a hash of
-    their id, and of equal texts one. Labels other than 0 and 1 are ignored; a
+    their id, and of equal texts one. All features that clearly point to toxic
+    texts among them enter the fit. Labels other than 0 and 1 are ignored; a
     document labelled both ways counts as toxic. If either class is missing,
     every text scores that class's share.
     """
@@ -257,8 +257,7 @@ def fit_toxicity(
             / F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5)),
         )
         .where("strength >= 2")
-        .orderBy(F.desc("strength"), "feature")
-        .limit(max_features)
+        .orderBy("feature")
         .collect()
     ]
     numbers = {feature: k for k, feature in enumerate(hinting)}
