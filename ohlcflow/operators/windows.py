@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -13,13 +13,12 @@ def daily_averages(bars: DataFrame, sizes: Sequence[int] = (50,), column: str =
 
     Bars are first summed per symbol and date (map-side combine), so the windows
     run over one row per symbol-day, a series bounded by the trading calendar
-    however many repeats or rows a symbol has. The dates are cut into stretches
-    of ``n``, each summed up from its start and from its end: any ``n`` dates in a
-    row are the end of one stretch and the start of the next. So every average
-    adds up only its own dates and subtracts nothing. Ordinary closes are added
-    exactly, whatever their order; those too large or too small for that are added
-    as doubles beside them. An infinite or undefined close makes the averages that
-    hold it infinite or undefined, and no others.
+    however many repeats or rows a symbol has. All windows share one order, so
+    a task sorts its rows once. Ordinary closes are added exactly, whatever their
+    order: the last ``n`` dates are the running sum less that of ``n`` dates before.
+    Closes too large or too small for that are added as doubles, over each ``n``
+    dates anew. So an infinite or undefined close makes the averages that hold it
+    infinite or undefined, and no others.
     """
     exact = F.col(column).try_cast("decimal(38,18)")
     ordinary = F.coalesce((F.abs(column) < 1e12) & (exact.cast("double") == F.col(column)), F.lit(False))
@@ -29,27 +28,19 @@ def daily_averages(bars: DataFrame, sizes: Sequence[int] = (50,), column: str =
         F.count(column).alias("c"),
     )
     by_date = Window.partitionBy("symbol").orderBy("trade_date")
-    upto = (Window.unboundedPreceding, Window.currentRow)
-    daily = daily.select(
-        "symbol", "trade_date", "exact", "other", (F.row_number().over(by_date) - 1).alias("day"),
-        F.sum("c").over(by_date.rowsBetween(*upto)).alias("counted"),
+    upto = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = daily.select(
+        "symbol", "trade_date", F.sum("exact").over(upto).alias("exact"), F.sum("c").over(upto).alias("counted"),
+        *[F.sum("other").over(by_date.rowsBetween(1 - n, Window.currentRow)).alias(f"other_{n}") for n in sizes],
     )
-    averages = []
-    for n in sizes:
-        stretch = Window.partitionBy("symbol", F.floor(F.col("day") / n)).rowsBetween(*upto)
-        daily = daily.select(
-            "*",
-            *[F.sum(part).over(stretch.orderBy("day")).alias(f"{part}_start_{n}") for part in ("exact", "other")],
-            *[F.sum(part).over(stretch.orderBy(F.desc("day"))).alias(f"{part}_end_{n}") for part in ("exact", "other")],
-        )
 
-        def total(part: str):
-            before = F.when(F.col("day") % n != n - 1, F.lag(f"{part}_end_{n}", n - 1).over(by_date))
-            return (F.col(f"{part}_start_{n}") + F.coalesce(before, F.lit(0))).cast("double")
+    def last(part: str, n: int) -> Column:
+        return F.col(part) - F.coalesce(F.lag(part, n).over(by_date), F.lit(0))
 
-        count = F.col("counted") - F.coalesce(F.lag("counted", n).over(by_date), F.lit(0))
-        averages.append(F.when(count > 0, (total("exact") + total("other")) / count).alias(f"MA_{n}"))
-    return daily.select("symbol", "trade_date", *averages)
+    return running.select("symbol", "trade_date", *[
+        F.when(last("counted", n) > 0, (last("exact", n).cast("double") + F.col(f"other_{n}")) / last("counted", n)).alias(f"MA_{n}")
+        for n in sizes
+    ])
 
 
 def moving_averages(bars: DataFrame, sizes: Sequence[int] = (50,), column: str = "close") -> DataFrame:

@@ -59,3 +59,11 @@ def test_history_takes_the_first_source_that_settles(spark, tmp_path):
         (d[0], 1.0, "store"), (d[1], 9.0, "landing"), (d[3], 9.0, "landing")]
     assert read_store(spark, f"{tmp_path}/s").count() == 3
     assert sorted(r.trade_date for r in spark.read.parquet(f"{tmp_path}/q").collect()) == [d[2], d[4]]
+
+
+def sorts(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Sort [")
+
+
+def test_crossings_sort_each_task_once(spark):
+    assert sorts(histories.average_crossings(spark.createDataFrame([], BAR_SCHEMA))) == 1
