@@ -158,3 +158,8 @@ def test_cross_correlation_without_shared_days(bars):
     assert len(cells) == 25 and all(c.corr is None for c in cells)
     same = agg.cross_correlation(align_pair(a, a)).collect()
     assert {(c.x, c.y): c.corr for c in same}[("Close", "Close")] == 1.0
+
+
+def test_moving_averages_sort_once_besides_the_join(bars):
+    plan = moving_averages(bars, (50, 200))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") - 2 * plan.count("SortMergeJoin") == 1
