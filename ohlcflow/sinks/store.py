@@ -6,6 +6,9 @@ lost task is retried and a failed job leaves no partial files visible.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,22 @@ from ohlcflow.schema import BAR_COLUMNS
 FLAT_CSV = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+@contextmanager
+def spread_writes(spark: SparkSession) -> Iterator[None]:
+    """Lets also small writes to many folders use all cores.
+
+    Making a file takes long, however few its rows. Adaptive execution would merge
+    the partitions of a small write into one task, which makes all files in turn.
+    """
+    name = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "1b")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _store_layout(bars: DataFrame) -> DataFrame:
     """Rebalances bars by symbol before a partitioned write.
 
@@ -31,7 +50,8 @@ def _write_store(bars: DataFrame, path: str, mode: str, overwrite_mode: str = "s
     writer = _store_layout(bars).write.mode(mode).option("partitionOverwriteMode", overwrite_mode)
     if fmt == "csv":
         writer = writer.option("header", True)
-    writer.partitionBy("symbol").format(fmt).save(path)
+    with spread_writes(bars.sparkSession):
+        writer.partitionBy("symbol").format(fmt).save(path)
 
 
 def overwrite_store(bars: DataFrame, path: str, fmt: str = "csv") -> None:
@@ -132,7 +152,8 @@ def merge_small_files(spark: SparkSession, store: str, work: str, most: int = 5)
         rows = spark.read.parquet(f"{work}/rows")
     if not rows.isEmpty():
         writer = rows.select(*BAR_COLUMNS).repartition("symbol").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.option("header", True).partitionBy("symbol").csv(store)
+        with spread_writes(spark):
+            writer.option("header", True).partitionBy("symbol").csv(store)
     after = file_manifest(spark, store).select(F.col("symbol").alias("name"), F.col("files").alias("files_after"), "row_count")
     return before.join(after, F.col("symbol").eqNullSafe(F.col("name"))).select("symbol", "files_before", "files_after", "row_count")
 
