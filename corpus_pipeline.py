@@ -18,6 +18,7 @@ from ohlcflow.llm.queries import table, tokenizer_file
 from ohlcflow.llm.repeated_lines import drop_repeated_lines
 from ohlcflow.llm.staging import Staging
 from ohlcflow.llm.toxicity import fit_toxicity, with_toxicity
+from ohlcflow.session import small_batches
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
