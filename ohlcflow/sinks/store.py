@@ -6,33 +6,24 @@ lost task is retried and a failed job leaves no partial files visible.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ohlcflow.functions.text import strip_space
 from ohlcflow.schema import BAR_COLUMNS
+from ohlcflow.session import bundled_listing, setting
 
 #: Flat CSV files have a header and keep the spaces around a text.
 FLAT_CSV = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-@contextmanager
-def spread_writes(spark: SparkSession) -> Iterator[None]:
+def spread_writes(spark: SparkSession):
     """Lets also small writes to many folders use all cores.
 
     Making a file takes long, however few its rows. Adaptive execution would merge
     the partitions of a small write into one task, which makes all files in turn.
     """
-    name = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "1b")
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+    return setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
 
 
 def _store_layout(bars: DataFrame) -> DataFrame:
@@ -109,7 +100,8 @@ def data_files(spark: SparkSession, path: str) -> DataFrame:
     folder = F.regexp_extract("path", r"/symbol=([^/]*)/[^/]*$", 1)
     # Folder names hold special characters percent-encoded; a plus sign stands for itself there.
     symbol = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    with bundled_listing(spark):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return files.select(
         F.when(folder != "__HIVE_DEFAULT_PARTITION__", symbol).alias("symbol"), F.col("path").alias("file_path"), F.col("length").alias("bytes")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ohlcflow.schema import BAR_COLUMNS, STORE_FILE_SCHEMA
+from ohlcflow.session import bundled_listing
 from ohlcflow.sources.landing import is_blank, is_header, line_fields
 
 
@@ -29,7 +30,8 @@ def read_store(spark: SparkSession, path: str, symbols: Sequence[str] | None = N
     reader = spark.read.schema(STORE_FILE_SCHEMA)
     if fmt == "csv":
         reader = reader.option("header", True).option("mode", "PERMISSIVE")
-    df = reader.format(fmt).load(path).select(*BAR_COLUMNS)
+    with bundled_listing(spark):
+        df = reader.format(fmt).load(path).select(*BAR_COLUMNS)
     if symbols is not None:
         df = df.where(df["symbol"].isin(list(symbols)))
     return df

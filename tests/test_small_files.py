@@ -58,3 +58,17 @@ def test_files_without_rows_are_listed(spark, store, tmp_path):
     (tmp_path / "store" / "symbol=EMPTY").mkdir()
     (tmp_path / "store" / "symbol=EMPTY" / "part-0.csv").write_text("trade_date,open,high,low,close,volume\n")
     assert {(r.symbol, r.files, r.row_count) for r in file_manifest(spark, store).collect()} >= {("EMPTY", 1, 0), ("0500", 7, 14)}
+
+
+def test_many_folders_are_written_by_several_tasks_and_listed_by_few(spark, tmp_path):
+    path = str(tmp_path / "many")
+    append_store(spark.createDataFrame([(f"S{i}", date(2024, 1, 1), 1.0, 1.0, 1.0, 1.0, 1) for i in range(40)], BAR_SCHEMA), path)
+    assert len({file.name.split("-")[1] for file in (tmp_path / "many").glob("symbol=*/part-*")}) > 1
+    spark.sparkContext.setJobGroup("listing", "listing")
+    try:
+        assert read_store(spark, path).count() == data_files(spark, path).count() == 40
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs = spark.sparkContext.statusTracker()
+    stages = [jobs.getStageInfo(s) for job in jobs.getJobIdsForGroup("listing") for s in jobs.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages if stage) < 40
