@@ -1,6 +1,7 @@
 """Loads, sinks and round trips on small folders under pytest's tmp_path."""
 
 import json
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -220,3 +221,16 @@ def test_file_manifest_counts_every_stored_row(spark, odd_dir, tmp_path):
     got = {r.symbol: r.row_count for r in file_manifest(spark, path).collect()}
     want = {r.symbol: r["count"] for r in bars.groupBy("symbol").count().collect()}
     assert got == want
+
+
+def test_backfill_writes_a_day_of_many_symbols_in_several_tasks(spark, tmp_path):
+    # Invented responses with one bar each.
+    day, store = date(2024, 1, 2), str(tmp_path / "store")
+    overwrite_store(spark.createDataFrame([("S0", date(2024, 1, 1), 1.0, 1.0, 1.0, 1.0, 1)], BAR_SCHEMA), store)
+    bar = '{"1. open": 1, "2. high": 1, "3. low": 1, "4. close": 1, "5. volume": 1}'
+    body = '{"Meta Data": {"2. Symbol": "S%d"}, "Time Series (Daily)": {"2024-01-02": ' + bar + "}}"
+    payloads = spark.createDataFrame([(i, day, None, f"S{i}", body % i) for i in range(40)],
+                                     "fetch_id long, run_date date, fetched_at timestamp, requested_symbol string, body string")
+    added = loads.backfill(payloads, store, str(tmp_path / "q"), str(tmp_path / "w"), str(tmp_path / "p"))
+    assert added.count() == 40 and read_store(spark, store).count() == 41
+    assert len({file.name.split("-")[1] for file in (tmp_path / "store").glob("symbol=*/part-*")}) > 2
