@@ -40,3 +40,18 @@ def test_repeated_rows_and_none(spark):
     table = spark.createDataFrame([(1, "z" + "long " * 3), (1, "z" + "long " * 3), (None, "q")], "doc_id long, text string")
     assert sorted(row.n_removed for row in without_repeats(table, length=16).collect()) == [0, 16, 16]
     assert without_repeats(table.limit(0)).count() == 0
+
+
+def test_only_tables_that_the_result_reads_stay_on_disk(spark):
+    from pathlib import Path
+
+    from ohlcflow.session import shared_dir
+
+    runs = Path(shared_dir(spark).removeprefix("file://"), "ohlcflow")
+    before = set(runs.glob("repeated-bytes-*"))
+    table = spark.createDataFrame([(1, "one " * 90), (2, "two " + "one " * 50)], "doc_id long, text string")
+    shorter = without_repeats(table, length=100)
+    (folder,) = set(runs.glob("repeated-bytes-*")) - before
+    read = {Path(file.removeprefix("file:")).parent for file in shorter.inputFiles()}
+    assert set(folder.iterdir()) == {path for path in read if path.parent == folder}
+    assert sorted(row.n_removed for row in shorter.collect()) == [201, 360]
