@@ -30,6 +30,25 @@ def test_ids_equal_those_of_whole_texts():
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
 
+def test_signs_after_a_known_word_do_not_make_it_a_new_one():
+    encoder, asked = WordEncoder(VOCABULARY), []
+    list(encoder.encode(["Harvest time"]))
+
+    class Recorded:
+        def __getattr__(self, name, whole=encoder.tokenizer):
+            def call(texts, **options):
+                asked.append(str(texts))
+                return getattr(whole, name)(texts, **options)
+
+            return call
+
+    encoder.tokenizer = Recorded()
+    text = "harvest, harvest. time... time?!"
+    (ids,) = encoder.encode([text])
+    assert np.frombuffer(ids, "<u4").tolist() == Tokenizer.from_file(VOCABULARY).encode(text, add_special_tokens=False).ids
+    assert asked and not any("harvest" in texts or "time" in texts for texts in asked)
+
+
 @pytest.mark.parametrize("length", [1, 2, 63, 1000, 2047, 2049, 3000, 4095, 4096, 4097, 12_289])
 def test_cut_covers_the_length_in_few_pieces(length):
     pieces = cut(length, 4096, 0.01)
