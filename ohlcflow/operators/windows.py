@@ -7,14 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Bars for one task, which sorts them in some tens of megabytes.
+BARS_PER_TASK = 200_000
 
-def daily_averages(bars: DataFrame, sizes: Sequence[int] = (50,), column: str = "close") -> DataFrame:
+
+def task_count(bars: DataFrame) -> int:
+    """How many tasks share the bars, so that more bars need more tasks and not more memory in each."""
+    return max(bars.sparkSession.sparkContext.defaultParallelism, -(-bars.count() // BARS_PER_TASK))
+
+
+def daily_averages(
+    bars: DataFrame, sizes: Sequence[int] = (50,), column: str = "close", tasks: int | None = None
+) -> DataFrame:
     """Trailing means per symbol and trading date: ``(symbol, trade_date, MA_<n>...)``.
 
-    Bars are first summed per symbol and date (map-side combine), so the windows
-    run over one row per symbol-day, a series bounded by the trading calendar
-    however many repeats or rows a symbol has. All windows share one order, so
-    a task sorts its rows once. Ordinary closes are added exactly, whatever their
+    Bars are dealt by symbol to ``tasks`` (see :func:`task_count`) and first summed per
+    date, so the windows run over one row per symbol-day, a series bounded by the
+    trading calendar however many repeats or rows a symbol has. All windows share one
+    order, so a task sorts its rows once. Ordinary closes are added exactly, whatever their
     order: the last ``n`` dates are the running sum less that of ``n`` dates before.
     Closes too large or too small for that are added as doubles, over each ``n``
     dates anew. So an infinite or undefined close makes the averages that hold it
@@ -22,7 +32,8 @@ def daily_averages(bars: DataFrame, sizes: Sequence[int] = (50,), column: str =
     """
     exact = F.col(column).try_cast("decimal(38,18)")
     ordinary = F.coalesce((F.abs(column) < 1e12) & (exact.cast("double") == F.col(column)), F.lit(False))
-    daily = bars.groupBy("symbol", "trade_date").agg(
+    dealt = bars.select("symbol", "trade_date", column).repartition(tasks or task_count(bars), "symbol")
+    daily = dealt.groupBy("symbol", "trade_date").agg(
         F.coalesce(F.sum(F.when(ordinary, exact)), F.lit(0)).alias("exact"),
         F.coalesce(F.sum(F.when(~ordinary, F.col(column))), F.lit(0.0)).alias("other"),
         F.count(column).alias("c"),
@@ -52,10 +63,12 @@ def moving_averages(bars: DataFrame, sizes: Sequence[int] = (50,), column: str =
     the frame has no value. Output: every input bar as
     ``(Symbol, Date, Close, MA_<n>...)``.
 
-    The averages of a day (see :func:`daily_averages`) are joined to its bars.
+    The averages of a day (see :func:`daily_averages`) are joined to its bars. A task
+    keeps its share of the averages and lets the bars pass, so repeats need no memory.
     """
-    daily = daily_averages(bars, sizes, column)
-    return bars.select("symbol", "trade_date", column).join(daily, ["symbol", "trade_date"]).select(
+    tasks, key = task_count(bars), ["symbol", "trade_date"]
+    daily = daily_averages(bars, sizes, column, tasks).repartition(tasks, *key).hint("shuffle_hash")
+    return bars.select(*key, column).repartition(tasks, *key).join(daily, key).select(
         F.col("symbol").alias("Symbol"),
         F.col("trade_date").alias("Date"),
         F.col(column).alias(column.capitalize()),

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ohlcflow.operators import aggregations as agg
+from ohlcflow.operators import windows
 from ohlcflow.operators.joins import align_pair, bars_of
 from ohlcflow.operators.projections import (
     feature_vectors,
@@ -160,6 +161,14 @@ def test_cross_correlation_without_shared_days(bars):
     assert {(c.x, c.y): c.corr for c in same}[("Close", "Close")] == 1.0
 
 
+def test_more_bars_get_more_tasks_for_moving_averages(spark, monkeypatch):
+    monkeypatch.setattr(windows, "BARS_PER_TASK", 10)
+    days = spark.range(400).selectExpr("concat('S', id % 40) symbol", "date_add(date'2024-01-01', int(id / 40)) trade_date", "double(id) close")
+    averages = moving_averages(days, (2,))
+    assert averages.rdd.getNumPartitions() == 40
+    assert averages.where("Symbol = 'S3' and Date = date'2024-01-02'").first().MA_2 == 23.0
+
+
 def test_moving_averages_sort_once_besides_the_join(bars):
     plan = moving_averages(bars, (50, 200))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") - 2 * plan.count("SortMergeJoin") == 1
