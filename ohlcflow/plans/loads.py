@@ -171,14 +171,18 @@ def backfill(payloads: DataFrame, store: str, quarantine: str, work: str, progre
     parsed = stage(todays.where(~F.col("bar_ok") | (F.col("trade_date") == F.col("run_date"))), f"{work}/parsed")
     quarantine_payload_rejects(parsed, quarantine)
     candidates = stage(daily_candidates(parsed).select(*BAR_COLUMNS), f"{work}/candidates")
+    # Candidates are dated on pending days, so the rest of the stored history needn't be compared.
+    stored = stored_bars_of(candidates, store, work).where(F.col("trade_date").isin(pending))
     # One folder a day, so that each day's append reads its own rows only.
-    new_keys_only(candidates, stored_bars_of(candidates, store, work)).write.partitionBy("trade_date").parquet(f"{work}/appended")
+    by_day = new_keys_only(candidates, stored).hint("rebalance", "trade_date")
+    by_day.write.partitionBy("trade_date").parquet(f"{work}/appended")
     fresh = spark.read.schema(BAR_SCHEMA).parquet(f"{work}/appended").select(*BAR_COLUMNS)
     size = days_per_batch or max(len(pending), 1)
     for i in range(0, len(pending), size):
         batch = pending[i:i + size]
         append_store(fresh.where(F.col("trade_date").isin(batch)), store)
-        spark.createDataFrame([(day,) for day in batch], "run_date DATE").coalesce(1).write.mode("append").parquet(progress)
+        done = spark.range(1).select(F.explode(F.array(*[F.lit(day) for day in batch])).alias("run_date"))
+        done.coalesce(1).write.mode("append").parquet(progress)
     return fresh
 
 

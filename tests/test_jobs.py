@@ -10,6 +10,7 @@ from ohlcflow.plans import loads
 from ohlcflow.plans.jobs import refresh_and_publish
 from ohlcflow.plans.reports import profit_loss_report
 from ohlcflow.schema import BAR_COLUMNS, BAR_SCHEMA, KEY_COLUMNS
+from ohlcflow.session import setting
 from ohlcflow.sinks.store import (
     append_store,
     create_csv,
@@ -234,3 +235,17 @@ def test_backfill_writes_a_day_of_many_symbols_in_several_tasks(spark, tmp_path)
     added = loads.backfill(payloads, store, str(tmp_path / "q"), str(tmp_path / "w"), str(tmp_path / "p"))
     assert added.count() == 40 and read_store(spark, store).count() == 41
     assert len({file.name.split("-")[1] for file in (tmp_path / "store").glob("symbol=*/part-*")}) > 2
+
+
+def test_backfill_saves_a_day_of_new_bars_in_one_file(spark, tmp_path):
+    # Invented responses of three days; without merged partitions each of them could hold bars of each day.
+    store = str(tmp_path / "store")
+    overwrite_store(spark.createDataFrame([("S0", date(2024, 1, 1), 1.0, 1.0, 1.0, 1.0, 1)], BAR_SCHEMA), store)
+    bar = '{"1. open": 1, "2. high": 1, "3. low": 1, "4. close": 1, "5. volume": 1}'
+    body = '{"Meta Data": {"2. Symbol": "S%d"}, "Time Series (Daily)": {"2024-01-0%d": ' + bar + "}}"
+    payloads = spark.createDataFrame([(10 * i + d, date(2024, 1, d), None, f"S{i}", body % (i, d)) for i in range(20) for d in (2, 3, 4)],
+                                     "fetch_id long, run_date date, fetched_at timestamp, requested_symbol string, body string")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        added = loads.backfill(payloads, store, str(tmp_path / "q"), str(tmp_path / "w"), str(tmp_path / "p"))
+    assert added.count() == 60
+    assert len(list((tmp_path / "w" / "appended").glob("trade_date=*/part-*"))) == 3
