@@ -16,6 +16,8 @@ line is a bar or a reject with one reason. Parsing is row-local: no shuffle.
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,6 +35,9 @@ from ohlcflow.plans.common import stage
 STORE_PREFIX = "landing/store/"
 STORE_SYMBOL_PATTERN = r"^landing/store/Symbol=([^/]*)/"
 
+# First fields of a header line.
+HEADER_STARTS = ("Symbol", "Date")
+
 # Line reasons in the order they are checked.
 LINE_REASONS = ("field_count", "missing_value", "bad_date", "bad_number")
 
@@ -79,7 +84,7 @@ def is_blank(line: Column) -> Column:
 
 
 def is_header(fields: Column) -> Column:
-    return fields[0].isin("Symbol", "Date")
+    return fields[0].isin(*HEADER_STARTS)
 
 
 def parse_landing_lines(lines: DataFrame) -> DataFrame:
@@ -87,24 +92,29 @@ def parse_landing_lines(lines: DataFrame) -> DataFrame:
 
     Built in stages (fields, field texts, typed values, classification) so that each
     field is split, trimmed and parsed once per line, and the classification's
-    checks read typed columns only.
+    checks read typed columns only. A bar has at most seven fields; they are cleaned
+    one by one, which is several times faster than a function over the whole array.
     """
     split = lines.select(
         "file_path", "line_no",
         F.col("file_path").startswith(STORE_PREFIX).alias("in_store"),
         is_blank(F.col("line")).alias("blank"),
-        line_fields(F.col("line")).alias("f"),
+        F.split("line", ",", -1).alias("f"),
     )
-    f = F.col("f")
-    offset = F.when(F.col("in_store"), F.lit(0)).otherwise(F.lit(1))
-    texts = split.select(
+    fields = split.select(
+        "file_path", "line_no", "in_store", "blank", F.size("f").alias("width"),
+        *[strip_space(F.get("f", F.lit(i))).alias(f"s{i}") for i in range(7)],
+    ).select("file_path", "line_no", "in_store", "blank", "width", *[unquote(F.col(f"s{i}")).alias(f"f{i}") for i in range(7)])
+    in_store = F.col("in_store")
+    # A store file's lines lack the symbol, so their last field is the sixth.
+    missing = reduce(or_, [is_missing_text(F.col(f"f{i}")) for i in range(6)]) | (~in_store & is_missing_text(F.col("f6")))
+    texts = fields.select(
         "file_path", "line_no", "blank",
-        is_header(f).alias("header"),
-        (F.size(f) != F.when(F.col("in_store"), F.lit(6)).otherwise(F.lit(7))).alias("wrong_width"),
-        F.when(F.col("in_store"), F.regexp_extract(F.col("file_path"), STORE_SYMBOL_PATTERN, 1))
-        .otherwise(f[0]).alias("symbol"),
-        F.exists(f, is_missing_text).alias("has_missing"),
-        *[F.get(f, offset + i).alias(f"t{i}") for i in range(6)],
+        F.col("f0").isin(*HEADER_STARTS).alias("header"),
+        (F.col("width") != F.when(in_store, F.lit(6)).otherwise(F.lit(7))).alias("wrong_width"),
+        F.when(in_store, F.regexp_extract(F.col("file_path"), STORE_SYMBOL_PATTERN, 1)).otherwise(F.col("f0")).alias("symbol"),
+        F.when(F.col("width").isNotNull(), missing).alias("has_missing"),
+        *[F.when(in_store, F.col(f"f{i}")).otherwise(F.col(f"f{i + 1}")).alias(f"t{i}") for i in range(6)],
     )
     # Typed values are built inside a one-element generator: a filter on them
     # (valid bars, rejects) then stays above it instead of being pushed down

@@ -4,10 +4,10 @@ A Structured Streaming query reads newly landed files (payload records or
 landing CSV lines) and hands each micro-batch to :class:`StoreIngest` through
 ``foreachBatch``. Per batch it
 
-1. parses the batch, quarantines rejects and keeps one candidate bar per key
-   (the earliest document or line in the batch wins);
-2. drops keys the store already holds and writes the new rows to a batch log
-   ``<work>/batches/<batch_id>`` (overwritten, so a re-run batch rewrites it);
+1. parses the batch and quarantines rejects;
+2. drops keys the store already holds, keeps one bar of every other key (the
+   earliest document or line in the batch wins) and writes the new rows to a batch
+   log ``<work>/batches/<batch_id>`` (overwritten, so a re-run batch rewrites it);
 3. appends to the store those logged rows the store still lacks, so a batch
    re-run after a failure never appends twice;
 4. advances each incremental view to version ``batch_id`` from its previous
@@ -67,9 +67,9 @@ def payload_candidates(batch: DataFrame, work: str) -> tuple[DataFrame, DataFram
 
 
 def landing_candidates(batch: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
-    """Landing batch → (one bar per key from the first file and line, rejects), parsed once."""
+    """Landing batch → (valid bars with their file and line, rejects), parsed once."""
     parsed = stage(parse_landing_lines(batch), f"{work}/parsed")
-    return first_landed(landing_bars(parsed)), landing_rejects(parsed)
+    return landing_bars(parsed), landing_rejects(parsed)
 
 
 class IncrementalView:
@@ -176,7 +176,12 @@ class WatchlistReportView(IncrementalView):
 
 
 class StoreIngest:
-    """``foreachBatch`` handler appending each batch's new bars to the store exactly once."""
+    """``foreachBatch`` handler appending each batch's new bars to the store exactly once.
+
+    ``candidates`` turns a batch into bars and rejects. The bars are one for each key, or
+    landed lines with ``file_path`` and ``line_no``, of which the first of a key counts.
+    Nearly all landed lines are stored already, so these are dropped before the first is sought.
+    """
 
     def __init__(self, store: str, work: str, quarantine: str,
                  candidates: Callable[[DataFrame, str], tuple[DataFrame, DataFrame]],
@@ -197,8 +202,12 @@ class StoreIngest:
         if logged is None:
             bars, rejects = self.candidates(batch, attempt)
             rejects.write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch_id}")
-            bars = stage(bars.select(*BAR_COLUMNS), f"{attempt}/candidates")
+            landed = "line_no" in bars.columns
+            if not landed:
+                bars = stage(bars.select(*BAR_COLUMNS), f"{attempt}/candidates")
             fresh = new_keys_only(bars, stored_bars_of(bars, self.store, attempt))
+            if landed:
+                fresh = first_landed(fresh).select(*BAR_COLUMNS)
             fresh.write.mode("overwrite").parquet(self.batch_log(batch_id))
             pending = spark.read.parquet(self.batch_log(batch_id))
         else:

@@ -1,11 +1,13 @@
 """Streaming ingest: restarts from the checkpoint give the batch results."""
 
+from datetime import date
+
 from pyspark.sql import functions as F
 
 from ohlcflow.operators.aggregations import volume_trend
 from ohlcflow.plans import loads
 from ohlcflow.plans.reports import profit_loss_report
-from ohlcflow.schema import BAR_COLUMNS, BAR_SCHEMA, KEY_COLUMNS, PAYLOAD_SCHEMA
+from ohlcflow.schema import BAR_COLUMNS, BAR_SCHEMA, KEY_COLUMNS, LANDING_LINE_SCHEMA, PAYLOAD_SCHEMA
 from ohlcflow.sinks.store import overwrite_store
 from ohlcflow.sources import tables
 from ohlcflow.sources.payloads import first_versions, parse_payloads, payload_bars
@@ -82,6 +84,19 @@ def test_landing_stream_equals_batch_import(spark, small_dir, tmp_path):
     assert rows_of(ingest.appended(spark)) == rows_of(want)
 
 
+def test_landed_lines_of_stored_days_are_dropped_before_the_first_is_sought(spark, tmp_path):
+    # Invented lines: two for a new day, two for a stored one.
+    day = "S,2024-01-0{},{},9,1,2,5.0"
+    lines = spark.createDataFrame([(f"landing/flat/{f}", n, day.format(d, v)) for f, n, d, v in
+                                   [("b", 1, 2, 3), ("a", 2, 2, 4), ("a", 1, 1, 5), ("b", 2, 1, 6)]], LANDING_LINE_SCHEMA)
+    assert landing_candidates(lines, str(tmp_path / "c"))[0].count() == 4
+    store = str(tmp_path / "store")
+    overwrite_store(spark.createDataFrame([("S", date(2024, 1, 1), 1.0, 1.0, 1.0, 1.0, 1)], BAR_SCHEMA), store)
+    ingest = StoreIngest(store, str(tmp_path / "work"), str(tmp_path / "q"), landing_candidates)
+    ingest(lines, 0)
+    assert rows_of(ingest.appended(spark)) == [("S", date(2024, 1, 2), 4.0, 9.0, 1.0, 2.0, 5)]
+
+
 def test_rerun_batch_appends_once(spark, small_dir, tmp_path):
     bars = tables.bar_store(spark, small_dir)
     payloads = tables.quote_payloads(spark, small_dir)
