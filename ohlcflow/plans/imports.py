@@ -87,16 +87,23 @@ def import_csv_folder(spark: SparkSession, folder: str, store: str, quarantine:
     """
     parsed = stage(parse_landing_lines(read_landing_files(spark, folder, work)), f"{work}/parsed")
     quarantine_line_rejects(landing_rejects(parsed), quarantine, work)
-    appended = append_new_bars(first_landed(landing_bars(parsed), keep=("file_path",)), store, work)
     skip, bad = F.col("skip"), F.col("reason").isNotNull()
-    per_file = parsed.groupBy("file_path").agg(
-        F.count("*").alias("line_count"),
-        F.count_if(skip).alias("skipped"),
-        F.count_if(~skip & ~bad).alias("bars"),
-        F.count_if(~skip & bad).alias("rejects"),
+    # One reading of the lines counts them for each file and for each symbol.
+    counted = stage(
+        parsed.groupingSets([["file_path"], ["symbol"]], "file_path", "symbol").agg(
+            F.grouping("symbol").alias("of_file"),
+            F.count("*").alias("line_count"),
+            F.count_if(skip).alias("skipped"),
+            F.count_if(~skip & ~bad).alias("bars"),
+            F.count_if(~skip & bad).alias("rejects"),
+        ),
+        f"{work}/counted",
     )
-    counts = appended.groupBy("file_path").agg(F.count("*").alias("appended"))
-    return per_file.join(counts, "file_path", "left").fillna(0, ["appended"])
+    symbols = counted.where((F.col("of_file") == 0) & (F.col("bars") > 0)).select("symbol")
+    first = first_landed(landing_bars(parsed), keep=("file_path",))
+    appended = append_new_bars(first, store, work, symbols).groupBy("file_path").agg(F.count("*").alias("appended"))
+    per_file = counted.where(F.col("of_file") == 1).drop("of_file", "symbol")
+    return per_file.join(appended, "file_path", "left").fillna(0, ["appended"])
 
 
 def append_headerless_folder(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -94,14 +94,17 @@ def stored_bars_of(bars: DataFrame, store: str, work: str) -> DataFrame:
     return read_store(bars.sparkSession, store).join(symbols.where(F.col("symbol") >= ""), "symbol", "left_semi")
 
 
-def append_new_bars(bars: DataFrame, store: str, work: str) -> DataFrame:
+def append_new_bars(bars: DataFrame, store: str, work: str, symbols: DataFrame | None = None) -> DataFrame:
     """Appends the bars whose keys the store lacks; returns them with all their columns.
 
     They are staged before the append, so the store is never read while it is
-    being written, and a rerun appends nothing.
+    being written, and a rerun appends nothing. ``symbols`` holds the symbols of
+    ``bars`` where they are known already; then ``bars`` are worked out only once
+    and needn't be staged before the comparison.
     """
-    bars = stage(bars, f"{work}/candidates")
-    appended = stage(new_keys_only(bars, stored_bars_of(bars, store, work)), f"{work}/appended")
+    if symbols is None:
+        symbols = bars = stage(bars, f"{work}/candidates")
+    appended = stage(new_keys_only(bars, stored_bars_of(symbols, store, work)), f"{work}/appended")
     append_store(appended, store)
     return appended
 

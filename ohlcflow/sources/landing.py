@@ -31,6 +31,7 @@ from ohlcflow.functions.text import (
     unquote,
 )
 from ohlcflow.plans.common import stage
+from ohlcflow.session import many_files_a_task
 
 STORE_PREFIX = "landing/store/"
 STORE_SYMBOL_PATTERN = r"^landing/store/Symbol=([^/]*)/"
@@ -53,21 +54,28 @@ def read_landing_files(spark: SparkSession, root: str, work: str) -> DataFrame:
     scheme = re.match(r"[A-Za-z][A-Za-z0-9+.-]+:(//[^/]*)?", root)
     folder = (root[scheme.end():] if scheme else root).rstrip("/")
     # File paths come percent-encoded; a plus sign stands for itself there.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.url_decode(F.replace(F.col("source"), F.lit("+"), F.lit("%2B")))
     path = F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.-]+:(//[^/]*)?", "")
-    lines = stage(
-        spark.read.option("recursiveFileLookup", True).text(root, lineSep="\n").select(
+    text = spark.read.option("recursiveFileLookup", True).text(root, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("source"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"),
+    )
+    with many_files_a_task(spark):
+        lines = stage(text, f"{work}/lines")
+    earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("source", "block").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    # Saved, so that their size is known: the lines are shuffled only if there are too many blocks to broadcast.
+    blocks = stage(
+        blocks.select(
+            "source", "block",
             F.substring(path, len(folder) + 2, 2**31 - 1).alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("row"),
-            F.col("value").alias("line"),
+            (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"),
         ),
-        f"{work}/lines",
+        f"{work}/blocks",
     )
-    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = lines.groupBy("file_path", "block").agg(F.min("row").alias("first"), F.count("*").alias("n"))
-    blocks = blocks.select("file_path", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
-    return lines.join(blocks, ["file_path", "block"]).select(
+    return lines.join(blocks, ["source", "block"]).select(
         "file_path", (F.col("row") + F.col("shift") + 1).cast("int").alias("line_no"), "line"
     )
 
@@ -165,7 +173,8 @@ def first_landed(bars: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     ``keep`` names further columns of that line to return.
     """
-    values = F.struct("open", "high", "low", "close", "volume", *keep)
-    return bars.groupBy("symbol", "trade_date").agg(
-        F.min_by(values, F.struct("file_path", "line_no")).alias("v")
-    ).select("symbol", "trade_date", "v.*")
+    values = ["open", "high", "low", "close", "volume", *keep]
+    line = F.struct("file_path", "line_no", *[name for name in values if name != "file_path"])
+    return bars.groupBy("symbol", "trade_date").agg(F.min(line).alias("v")).select(
+        "symbol", "trade_date", *[f"v.{name}" for name in values]
+    )

@@ -7,6 +7,7 @@ import pytest
 
 from ohlcflow.plans import imports, loads
 from ohlcflow.schema import BAR_SCHEMA, PAYLOAD_SCHEMA
+from ohlcflow.session import setting
 from ohlcflow.sinks.store import overwrite_store
 from ohlcflow.sources.fetch import FileTransport, quote_requests
 from ohlcflow.sources.landing import read_landing_files
@@ -119,6 +120,48 @@ def test_line_numbers_across_blocks(spark, tmp_path):
     assert [(r.line_no, r.line) for r in got] == list(enumerate(lines, 1))
 
 
+def test_lines_are_numbered_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name in ("a", "b"):
+        (tmp_path / "in" / f"{name}.csv").write_text("".join(f"{name} {i * 7919 % 10007}\n" for i in range(9000)))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "20000"):
+        got = read_landing_files(spark, f"{tmp_path}/in", f"{tmp_path}/w")
+        plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert got.where("line_no = 9000").count() == 2
+
+
+def test_small_files_share_tasks(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for i in range(12):
+        (tmp_path / "in" / f"{i}.csv").write_text(f"{i}\n{i}\n")
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "4m"):
+        got = read_landing_files(spark, f"{tmp_path}/in", f"{tmp_path}/w")
+    assert len(list((tmp_path / "w" / "lines").glob("part-*"))) < 12
+    assert sorted(map(tuple, got.collect())) == sorted((f"{i}.csv", n, str(i)) for i in range(12) for n in (1, 2))
+
+
+def test_csv_folder_import_saves_only_new_bars(spark, store, tmp_path):
+    folder = tmp_path / "in" / "landing" / "flat"
+    folder.mkdir(parents=True)
+    # A day repeated within and across files, one that is stored, a rejected symbol and an empty file.
+    (folder / "a.csv").write_text("AAA,2024-01-02,1,1,1,1,1\nAAA,2024-01-05,3,1,1,1,1\nAAA,2024-01-05,3,1,1,1,1\nBBB,x,1,1,1,1,1\n")
+    (folder / "b.csv").write_text("AAA,2024-01-05,2,2,2,2,2\n" * 2)
+    (folder / "c.csv").write_text("")
+    got = imports.import_csv_folder(spark, f"{tmp_path}/in", store, f"{tmp_path}/q", f"{tmp_path}/w")
+    assert sorted(map(tuple, got.collect())) == [("landing/flat/a.csv", 4, 0, 3, 1, 1), ("landing/flat/b.csv", 2, 0, 2, 0, 0)]
+    assert keys(spark.read.parquet(f"{tmp_path}/w/appended")) == [("AAA", "2024-01-05", 3.0)]
+    assert [r.symbol for r in spark.read.parquet(f"{tmp_path}/w/symbols").collect()] == ["AAA"]
+    assert not (tmp_path / "w" / "candidates").exists()
+
+
+def test_csv_folder_of_empty_files_imports_nothing(spark, store, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("")
+    assert imports.import_csv_folder(spark, f"{tmp_path}/in", store, f"{tmp_path}/q", f"{tmp_path}/w").count() == 0
+    assert read_store(spark, store).count() == 3
+
+
 def test_corrections_replace_every_version(spark, store, tmp_path):
     rows = [("9.0", "1", "1", "1", "1", "2024-01-02", "AAA", "x"), ("9", "1", "1", "1", "1", "2024-01-09", "AAA", None),
             ("9.5", "1", "1", "1", "1", "2024-01-02", "BBB", "unreadable volume")]
