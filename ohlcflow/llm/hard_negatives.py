op11_hard_negatives: score each pair once and bound scores for groups of anchors

Symptom: comparing anchors with rows took most of the time, in Python, and more of it went into bounds on scores than into the scores.
Evidence: over 51,282 rows the query took 1138 CPU seconds a GB; a profile shows half of the comparison in bounds for every single pair, and a quarter in seeking the k-th best score, repeated for each positive.
Fix: angles to the references are bounded for 64 neighbouring anchors at once; matches are sought among rows of the anchor's label only; scores are worked out once for all positives of an anchor, and few candidates are simply sorted.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 222 -> 179 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3627 -> 721 s, shuffle 3.21 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 106 -> 20 s, peak JVM execution memory of a task 257 -> 257 MB; with hot keys, at 0.6 GB of input CPU 187 -> 183 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -165,12 +165,12 @@ def _lists(matrix):
 
 
 class _Side:
-    """Rows of one block as arrays, by ascending id."""
+    """Rows of one block as arrays, by ascending id or as ``order`` says."""
 
-    def __init__(self, table):
+    def __init__(self, table, *order: str):
         import numpy as np
 
-        table = table.sort_by("id")
+        table = table.sort_by([(name, "ascending") for name in (*order, "id")])
         self.table, self.count = table, table.num_rows
         self.ids, self.labels, self.lengths = (table.column(name).to_numpy() for name in ("id", "label", "length"))
         self.vectors, self.angles = (_matrix(table.column(name).combine_chunks(), self.count) for name in ("vector", "angles"))
@@ -180,15 +180,16 @@ class _Side:
 
 
 def _bounds(asking: _Side, here: slice, rows: _Side):
-    """The lowest and highest score that each of some anchors can have with each row."""
+    """The lowest and highest score that each of some anchors can have with each row.
+
+    The angle to a row is bounded for all these anchors at once, from the range of their
+    angles to each reference. Bounds for each pair would take longer than its score.
+    """
     import numpy as np
 
-    least = np.zeros((asking.angles[here].shape[0], rows.count))
-    most = np.full_like(least, np.pi)
-    for one, other in zip(asking.angles[here].T, rows.angles.T, strict=True):
-        np.maximum(least, np.abs(one[:, None] - other), out=least)
-        both = one[:, None] + other
-        np.minimum(most, np.minimum(both, 2 * np.pi - both), out=most)
+    first, last = asking.angles[here].min(0), asking.angles[here].max(0)
+    least = np.maximum(rows.angles - last, first - rows.angles).max(1, initial=0)
+    most = np.minimum(rows.angles + last, 2 * np.pi - first - rows.angles).min(1, initial=np.pi)
     scale = asking.lengths[here][:, None] * rows.lengths
     low = np.floor(scale * (np.cos(np.minimum(most + SLACK, np.pi)) - 1e-12))
     return low, np.ceil(scale * (np.cos(np.maximum(least - SLACK, 0)) + 1e-12))
@@ -218,7 +219,9 @@ def _best(scores, allowed, k: int):
     """Line, column and score of the k best allowed entries of each line, ties to the first column."""
     import numpy as np
 
-    line, column = np.nonzero(allowed & (scores >= _kth(scores, allowed, k)[:, None]))
+    if 16 * np.count_nonzero(allowed) > allowed.size:  # fewer are sorted faster than the k-th is sought
+        allowed = allowed & (scores >= _kth(scores, allowed, k)[:, None])
+    line, column = np.nonzero(allowed)
     score = scores[line, column]
     order = np.lexsort((column, -score, line))
     line, column, score = line[order], column[order], score[order]
@@ -226,6 +229,18 @@ def _best(scores, allowed, k: int):
     return line[place < k], column[place < k], score[place < k]
 
 
+def _by_label(asked, block) -> Iterator[tuple[_Side, _Side]]:
+    """The anchors and the rows of each label that both have."""
+    asked, block = (table.sort_by("label") for table in (asked, block))
+    labels, held = (table.column("label").to_numpy() for table in (asked, block))
+    for label in sorted({*labels.tolist()} & {*held.tolist()}):
+        sides = []
+        for table, values in ((asked, labels), (block, held)):
+            start, end = values.searchsorted(label), values.searchsorted(label, "right")
+            sides.append(table.slice(start, end - start))
+        yield _Side(sides[0], "near"), _Side(sides[1])
+
+
 def _matches(k: int):
     """Each anchor's best rows of its own label within one block."""
 
@@ -233,14 +248,15 @@ def _matches(k: int):
         import numpy as np
         import pyarrow as pa
 
-        asking, rows, found = _Side(asked), _Side(block), []
-        for start in range(0, asking.count if rows.count else 0, _TILE):
-            here = slice(start, start + _TILE)
-            able = (asking.labels[here][:, None] == rows.labels) & (asking.ids[here][:, None] != rows.ids)
-            low, high = _bounds(asking, here, rows)
-            columns, scores, able = _scores(asking, here, rows, able & (high >= _kth(low, able, k)[:, None]))
-            line, column, score = _best(scores, able, k)
-            found.append((asking.ids[here][line], rows.ids[columns[column]], score))
+        found = []
+        for asking, rows in _by_label(asked, block):
+            for start in range(0, asking.count, _TILE):
+                here = slice(start, start + _TILE)
+                able = asking.ids[here][:, None] != rows.ids
+                low, high = _bounds(asking, here, rows)
+                columns, scores, able = _scores(asking, here, rows, able & (high >= _kth(low, able, k)[:, None]))
+                line, column, score = _best(scores, able, k)
+                found.append((asking.ids[here][line], rows.ids[columns[column]], score))
         parts = [np.concatenate([part[i] for part in found] or [np.zeros(0, np.int64)]) for i in range(3)]
         return pa.table(dict(zip(("id", "other", "score"), parts, strict=True)))
 
@@ -254,21 +270,23 @@ def _negatives(k: int, lowest_percent: int):
         import numpy as np
         import pyarrow as pa
 
-        asking, rows, found = _Side(asked), _Side(block), []
+        asking, rows, found = _Side(asked, "near"), _Side(block), []
         matches = asking.table.column("matches").to_pylist()
         for start in range(0, asking.count if rows.count else 0, _TILE):
             here = slice(start, start + _TILE)
+            # Positives below zero have no window, as its lower end is above its upper end.
+            windows = [[(one["other"], -(-lowest_percent * one["score"] // 100), one["score"]) for one in ones] for ones in matches[here]]
+            lowest = np.array([min(bottom for _, bottom, _ in ones) for ones in windows], np.int64)
+            highest = np.array([max(top for _, _, top in ones) for ones in windows], np.int64)
             low, high = _bounds(asking, here, rows)
             other = asking.labels[here][:, None] != rows.labels
-            for place in range(max(map(len, matches[here]))):
-                some = np.array([len(one) > place for one in matches[here]])
-                ids, tops = (np.array([one[place][name] if len(one) > place else 0 for one in matches[here]], np.int64) for name in ("other", "score"))
-                # Positives below zero have no window, as its lower end is above its upper end.
-                bottoms = np.array([-(-lowest_percent * top // 100) for top in tops.tolist()], np.int64)
-                able = other & some[:, None] & (low <= tops[:, None]) & (high >= bottoms[:, None])
-                columns, scores, able = _scores(asking, here, rows, able)
-                line, column, score = _best(scores, able & (scores <= tops[:, None]) & (scores >= bottoms[:, None]), k)
-                found.append((asking.ids[here][line], ids[line], rows.ids[columns[column]], tops[line], score))
+            columns, scores, other = _scores(asking, here, rows, other & (low <= highest[:, None]) & (high >= lowest[:, None]))
+            for place in range(max(map(len, windows))):
+                some = np.flatnonzero([len(ones) > place for ones in windows])
+                ids, bottoms, tops = np.array([windows[i][place] for i in some], np.int64).T
+                held = scores[some]
+                line, column, score = _best(held, other[some] & (held <= tops[:, None]) & (held >= bottoms[:, None]), k)
+                found.append((asking.ids[here][some[line]], ids[line], rows.ids[columns[column]], tops[line], score))
         parts = [np.concatenate([part[i] for part in found] or [np.zeros(0, np.int64)]) for i in range(5)]
         return pa.table(dict(zip(("anchor_id", "positive_id", "negative_id", "positive_score", "negative_score"), parts, strict=True)))
 

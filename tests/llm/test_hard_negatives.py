@@ -1,8 +1,10 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from ohlcflow.llm import hard_negatives as module
 from ohlcflow.llm.hard_negatives import hard_negatives
 
 
@@ -44,3 +46,24 @@ def test_odd_tables(spark):
     rows = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [1.0, 0.5], 0), (3, [1.0, 0.25], 1), (4, [1.0], 1), (5, [], 1), (6, [1e30, 1.0], 1)]
     table = spark.createDataFrame(rows, kind)
     assert [tuple(r) for r in hard_negatives(table, table.where("vec_id = 1")).select("positive_id", "negative_id", "negative_score").collect()] == [(2, 3, 65536)]
+
+
+def test_each_pair_is_scored_at_most_once(monkeypatch):
+    vectors = np.random.default_rng(3).normal(size=(200, 8))
+    directions = vectors[:4] / np.linalg.norm(vectors[:4], axis=1, keepdims=True)
+    batch = pa.record_batch([pa.array(range(200)), pa.array([i % 5 for i in range(200)]), module._lists(vectors)], ["id", "label", "vector"])
+    block = pa.Table.from_batches(module._placed(directions, 256)([batch]))
+    asked, scored, score = block.slice(0, 20), [], module._scores
+
+    def counted(asking, here, rows, overlap):
+        columns, *rest = score(asking, here, rows, overlap)
+        scored.append(len(asking.ids[here]) * len(columns))
+        return columns, *rest
+
+    monkeypatch.setattr(module, "_scores", counted)
+    found = module._matches(5)(asked, block).to_pylist()
+    assert sum(scored) <= 20 * 40  # rows of the anchor's own label only
+    matches = [[{"other": f["other"], "score": f["score"]} for f in found if f["id"] == i] for i in asked["id"].to_pylist()]
+    scored.clear()
+    assert module._negatives(5, 80)(asked.append_column("matches", pa.array(matches)), block).num_rows
+    assert sum(scored) <= 20 * 200  # not again for each positive
